@@ -66,6 +66,12 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, versions[-1]) if versions else None
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker of a folder assembled from several writes."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself (for example a spent stage)."""
     fs, p = _fs(spark, path)

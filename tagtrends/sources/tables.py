@@ -20,13 +20,39 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str,
+def read_stream_table(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file or folder of ``name`` rows as a file stream."""
+    """Table ``name`` of ``base_dir`` as a Parquet file stream.
+
+    A table stored as a folder is streamed as it grows; a table stored as one
+    file is picked out of its folder with a file-name filter, since a file
+    stream always watches a folder.
+    """
+    path = table_path(base_dir, name)
+    if _is_dir(spark, path):
+        return read_stream_folder(spark, path, name, max_files_per_trigger)
+    reader = _stream_reader(spark, name, max_files_per_trigger)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def read_stream_folder(spark: SparkSession, folder: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files holding ``name`` rows, as a file stream."""
+    return _stream_reader(spark, name, max_files_per_trigger).parquet(folder)
+
+
+def _stream_reader(spark, name, max_files_per_trigger):
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def posts(spark, base_dir):

@@ -6,6 +6,7 @@ import pytest
 
 from tagtrends.operators import cases_sql, counts_sql, posts_sql, regions_sql, stored_sql
 from tagtrends.plans import corpus_sql, jobs, regional_sql
+from tagtrends.sources import feed_sql
 from tests.conftest import data_root
 from tests.oracle import diff, duck, duck_rows, spark_rows
 
@@ -58,6 +59,8 @@ CASES = {
     "batch_top10_fused": corpus_sql.BATCH_TOP10_FUSED,
     "batch_top10_lenient": corpus_sql.BATCH_TOP10_LENIENT,
     "counts_ascending": corpus_sql.COUNTS_ASCENDING,
+    "decode_feed_messages": feed_sql.DECODE_FEED_MESSAGES,
+    "feed_message_quarantine": feed_sql.FEED_MESSAGE_QUARANTINE,
 }
 
 

@@ -448,13 +448,30 @@ def publish_report_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- table loads ------------------------------------------------------------
 
-def load_region_count_tables(spark: SparkSession, stage_path: str,
-                             table_path: str) -> DataFrame:
-    """Load a staged JSON folder of window counts into the count table.
+def load_region_count_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the stored window counts, load them into a region-partitioned
+    count table (which starts empty) and return the table's rows.
 
-    Returns the table's rows.  The stage is removed after a successful load.
+    The staging folder is made by this job and removed after the load.
     """
     _prep(spark)
-    file_sinks.load_staged_counts(spark, stage_path, table_path, schemas.TAG_WINDOW_COUNTS)
-    loaded = spark.read.parquet(table_path)
+    stage = file_sinks.CountStage.create(spark, schemas.TAG_WINDOW_COUNTS)
+    stage.write(t.tag_window_counts(spark, base_dir))
+    table = scratch_path(spark, "count_table")
+    stage.load_into(table)
+    loaded = spark.read.schema(schemas.TAG_WINDOW_COUNTS).parquet(table)
     return loaded.select("abbr", "window_start", "window_end", "hashtag", "cnt", "batch_id")
+
+
+# --- estimates --------------------------------------------------------------
+
+def approx_distinct_posters_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tagtrends.operators.approx import approx_distinct_posters
+    _prep(spark)
+    return approx_distinct_posters(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+def approx_top_hashtags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tagtrends.operators.approx import approx_top_hashtags
+    _prep(spark)
+    return approx_top_hashtags(t.posts(spark, base_dir), t.regions(spark, base_dir))

@@ -28,20 +28,40 @@ def write_count_table(df: DataFrame, path: str) -> None:
        .partitionBy("abbr").parquet(path))
 
 
-def load_staged_counts(spark: SparkSession, stage_path: str, table_path: str,
-                       schema, remove_stage: bool = True) -> bool:
-    """Load staged JSON counts into the region-partitioned table.
-
-    Repeated staged rows (a batch stored twice) load once.  Regions present
-    in the stage replace their partitions; other regions keep their rows.
-    The stage is removed only after the load has committed, and only when
-    this job created it.  Returns False when the stage was empty.
+class CountStage:
+    """A staging folder of window counts that this job creates, fills and,
+    once the counts are loaded, removes.
+
+    Stream runs stage their counts as JSON lines; the load moves them into
+    the region-partitioned table.  Only a folder made by ``create`` in this
+    run is ever removed.
     """
-    staged = spark.read.schema(schema).json(stage_path).distinct()
-    if staged.isEmpty():
-        return False
-    write_count_table(staged, table_path)
-    if remove_stage:
-        remove_own_path(spark, stage_path)
-    return True
 
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    @classmethod
+    def create(cls, spark: SparkSession, schema, purpose: str = "count_stage") -> "CountStage":
+        from tagtrends.session import scratch_path
+        return cls(spark, scratch_path(spark, purpose), schema)
+
+    def write(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("append").json(self.path)
+
+    def load_into(self, table_path: str) -> bool:
+        """Load the staged rows; repeated rows (a batch stored twice) load once.
+
+        Regions present in the stage replace their partitions, other regions
+        keep theirs, and an empty stage leaves the table as it was.  The
+        stage is removed after the load has committed.  Returns whether any
+        rows were loaded.
+        """
+        from tagtrends.streaming.common import path_exists
+        loaded = False
+        if path_exists(self.spark, self.path):
+            staged = self.spark.read.schema(self.schema).json(self.path).distinct()
+            if not staged.isEmpty():
+                write_count_table(staged, table_path)
+                loaded = True
+            remove_own_path(self.spark, self.path)
+        return loaded

@@ -113,7 +113,8 @@ def preview_top(counts: DataFrame, n: int = 10) -> DataFrame:
 
 def run_line_tag_windows(spark: SparkSession, stream: DataFrame, region: str, work: str,
                          length: str = "10 seconds",
-                         show_preview: bool = True, rules: CleanerRules = DEFAULT_RULES
+                         show_preview: bool = True, preview_rows: int = 200,
+                         rules: CleanerRules = DEFAULT_RULES
                          ) -> DataFrame:
     """Count hashtags of relayed text lines per window of arrival time.
 
@@ -133,7 +134,7 @@ def run_line_tag_windows(spark: SparkSession, stream: DataFrame, region: str, wo
         if not counts.isEmpty():
             write_batch(counts, out, batch_id, fmt="json")
             if show_preview:
-                preview_top(counts).show(truncate=False)
+                preview_top(counts).show(preview_rows, truncate=False)
         counts.unpersist()
 
     run_bounded(lines, f"{work}/checkpoint", on_batch)

@@ -140,8 +140,12 @@ def hashtag_counts_global(posts: DataFrame, profile: str = "standard",
 
 
 def language_filter(languages: Sequence[str] = ("en",)) -> Column:
-    """Exact, case-sensitive language match; null never matches."""
-    return F.coalesce(F.col("lang").isin(*languages), F.lit(False))
+    """Exact, case-sensitive language match for ``where``; null never matches.
+
+    Written as a plain ``IN`` so that it reaches the Parquet scan as a
+    pushed filter.
+    """
+    return F.col("lang").isin(*languages)
 
 
 def posts_by_language(posts: DataFrame, languages: Sequence[str] = ("en",)) -> DataFrame:

@@ -15,9 +15,36 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables large enough that every core should work on them, with the column
+# that identifies a copy of a row (None: no such column).
+_WIDE_TABLES = {"posts": "post_id", "feed_messages": None, "relay_lines": None}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table of ``base_dir`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    """One table of ``base_dir`` with its declared schema.
+
+    A Parquet file splits only at row-group boundaries, so a table written as
+    a few large row groups scans as a few tasks.  For the large tables, when
+    the scan yields fewer partitions than the session's parallelism, rows are
+    spread over that many partitions; column pruning and filters still reach
+    the scan below it.  Posts are spread by ``post_id``, so copies of a post
+    share a partition and the later de-duplication needs no shuffle of its
+    own.  On a large input the scan already has more splits than cores and
+    nothing is added.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    if name in _WIDE_TABLES:
+        df = spread(df, _WIDE_TABLES[name])
+    return df
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread ``df`` over the default parallelism when it has fewer partitions,
+    hashing on ``key`` when given, else round-robin."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str,

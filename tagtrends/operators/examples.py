@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
-from tagtrends.functions.hashtags import hashtag_array
+from tagtrends.operators.posts import post_hashtags
 
 
 def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
@@ -30,13 +30,23 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
     distinct_keys = keys.select("_key").distinct()
-    lowered = F.array_distinct(F.transform(hashtag_array("text", "standard", rules), F.lower))
-    sets = posts.where(F.col("text").contains("#")).select("post_id", "ts",
-                                                           lowered.alias("_tags"))
-    if require_tag is not None:
-        sets = sets.where(F.array_contains("_tags", require_tag.lower()))
-    hits = sets.select("post_id", "ts", F.explode("_tags").alias("_key")).join(
-        F.broadcast(distinct_keys), "_key", "inner")
+    rows = post_hashtags(posts, "standard", rules, keep=("ts",)).select(
+        "post_id", "ts", F.lower("hashtag").alias("_key"))
+    if require_tag is None:
+        hits = rows.join(F.broadcast(distinct_keys), "_key", "inner")
+    else:
+        # Keep only rows of a lead tag or the required tag (a key set bounded
+        # by the region count), then decide per post in one grouped pass.
+        required = require_tag.lower()
+        wanted = distinct_keys.unionByName(
+            distinct_keys.sparkSession.createDataFrame([(required,)], "_key string")).distinct()
+        candidates = rows.join(F.broadcast(wanted), "_key", "inner")
+        per_post = candidates.groupBy("post_id", "ts").agg(
+            F.collect_set("_key").alias("_keys"),
+            F.max(F.col("_key") == F.lit(required)).alias("_has_required"))
+        hits = per_post.where("_has_required").select(
+            "post_id", "ts", F.explode("_keys").alias("_key")).join(
+            F.broadcast(distinct_keys), "_key", "inner")
     # Copies of one post tie on (ts, post_id), so dense_rank keeps n distinct
     # posts; the distinct below drops the copies.
     w = Window.partitionBy("_key").orderBy(F.col("ts").desc(), F.col("post_id").desc())

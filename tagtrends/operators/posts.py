@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import (
     clean_hashtag,
-    hashtag_array,
     is_valid_hashtag,
     mentions_keyword,
     normalise_hashtag,
@@ -74,14 +73,13 @@ def post_tag_sets(posts: DataFrame, profile: str = "standard",
                   keep: Sequence[str] = ()) -> DataFrame:
     """One row per post with its distinct cleaned hashtags as a sorted array.
 
-    Posts without hashtags are dropped.  Columns: post_id, tags and ``keep``.
-    Computed per row with array functions, then de-duplicated, so no shuffle
-    is needed beyond the de-duplication itself.
+    Posts without hashtags are dropped.  Columns: post_id, ``keep``, tags.
+    Built from the exploded hashtag rows (generated code) and grouped on
+    ``post_id``; a post's set is bounded by its own text.
     """
-    with_tags = posts.where(F.col("text").contains("#")).select(
-        "post_id", *keep,
-        F.array_sort(F.array_distinct(hashtag_array("text", profile, rules))).alias("tags"))
-    return with_tags.where(F.size("tags") > 0).distinct()
+    rows = post_hashtags(posts, profile, rules, keep=keep)
+    return rows.groupBy("post_id", *keep).agg(
+        F.array_sort(F.collect_set("hashtag")).alias("tags"))
 
 
 def hashtag_rejections(posts: DataFrame, rules: CleanerRules = DEFAULT_RULES) -> DataFrame:

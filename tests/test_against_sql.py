@@ -4,8 +4,15 @@ import os
 
 import pytest
 
-from tagtrends.operators import cases_sql, counts_sql, posts_sql, regions_sql, stored_sql
-from tagtrends.plans import corpus_sql, jobs, regional_sql
+from tagtrends.operators import (
+    cases_sql,
+    counts_sql,
+    examples_sql,
+    posts_sql,
+    regions_sql,
+    stored_sql,
+)
+from tagtrends.plans import corpus_sql, jobs, regional_sql, report_sql
 from tagtrends.sources import feed_sql
 from tests.conftest import data_root
 from tests.oracle import diff, duck, duck_rows, spark_rows
@@ -59,6 +66,13 @@ CASES = {
     "batch_top10_fused": corpus_sql.BATCH_TOP10_FUSED,
     "batch_top10_lenient": corpus_sql.BATCH_TOP10_LENIENT,
     "counts_ascending": corpus_sql.COUNTS_ASCENDING,
+    "example_posts_per_region": examples_sql.EXAMPLE_POSTS_PER_REGION,
+    "example_posts_with_covid_tag": examples_sql.EXAMPLE_POSTS_WITH_COVID_TAG,
+    "rotating_example_sample": examples_sql.ROTATING_EXAMPLE_SAMPLE,
+    "map_region_mismatch": report_sql.MAP_REGION_MISMATCH,
+    "region_detail_lookup": report_sql.REGION_DETAIL_LOOKUP,
+    "regional_report": report_sql.REGIONAL_REPORT,
+    "regional_report_from_posts": report_sql.REGIONAL_REPORT_FROM_POSTS,
     "decode_feed_messages": feed_sql.DECODE_FEED_MESSAGES,
     "feed_message_quarantine": feed_sql.FEED_MESSAGE_QUARANTINE,
 }

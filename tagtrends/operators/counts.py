@@ -163,3 +163,22 @@ def region_post_volume(posts: DataFrame, regions: DataFrame,
     return per_author.groupBy("abbr", "day").agg(
         F.sum("_posts").alias("posts"), F.sum("_tagged").alias("tagged_posts"),
         F.count("user_id").alias("posters"))
+
+
+def rising_tags_per_region(posts: DataFrame, regions: DataFrame,
+                           languages: Sequence[str] = ("en",)) -> DataFrame:
+    """Each tag's count per region and UTC day beside the previous day's.
+
+    Columns: abbr, day, hashtag, cnt, prev_cnt (0 when the tag was not used
+    the day before), change.  The previous day is the calendar day before,
+    joined on the aggregated counts, so gaps are not bridged.
+    """
+    rows = regional_tag_rows(posts, regions, languages, keep=("ts",))
+    daily = rows.groupBy("abbr", F.to_date("ts").alias("day"), "hashtag").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    before = daily.select("abbr", "hashtag", F.date_add("day", 1).alias("day"),
+                          F.col("cnt").alias("prev_cnt"))
+    joined = daily.join(before, ["abbr", "day", "hashtag"], "left")
+    prev = F.coalesce(F.col("prev_cnt"), F.lit(0)).cast("bigint")
+    return joined.select("abbr", "day", "hashtag", "cnt", prev.alias("prev_cnt"),
+                         (F.col("cnt") - prev).alias("change"))

@@ -50,3 +50,9 @@ SELECT abbr, CAST(ts AS DATE) AS day, count(DISTINCT post_id)::BIGINT AS posts,
     AS tagged_posts,
   count(DISTINCT user_id)::BIGINT AS posters
 FROM rp GROUP BY abbr, CAST(ts AS DATE)"""
+
+RISING_TAGS_PER_REGION = f"""WITH {_regional('post_id, ts, lat, lon, text')},
+d AS (SELECT abbr, CAST(ts AS DATE) AS day, hashtag, count(*)::BIGINT AS cnt FROM rtags GROUP BY ALL)
+SELECT a.abbr, a.day, a.hashtag, a.cnt, coalesce(b.cnt, 0)::BIGINT AS prev_cnt,
+  (a.cnt - coalesce(b.cnt, 0))::BIGINT AS change
+FROM d a LEFT JOIN d b ON a.abbr = b.abbr AND a.hashtag = b.hashtag AND b.day = a.day - 1"""

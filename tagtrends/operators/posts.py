@@ -20,7 +20,7 @@ from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import (
     clean_hashtag,
     is_valid_hashtag,
-    mentions_keyword,
+    keyword_match,
     normalise_hashtag,
     post_token_array,
     rejection_reason,
@@ -164,9 +164,14 @@ def posts_in_box(posts: DataFrame, south: float, west: float, north: float,
 
 
 def keyword_posts(posts: DataFrame, rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
-    """Posts that mention a tracked keyword, one row per post_id."""
-    hits = posts.where(F.col("text").isNotNull()).where(mentions_keyword("text", rules))
-    return hits.select("post_id").distinct()
+    """Posts that mention a tracked keyword, one row per post_id.
+
+    Tokens are exploded and matched in generated code; only the ids of
+    matching tokens reach the de-duplicating shuffle.
+    """
+    tokens = posts.where(F.col("text").isNotNull()).select(
+        "post_id", F.explode(post_token_array("text")).alias("token"))
+    return tokens.where(keyword_match(F.col("token"), rules)).select("post_id").distinct()
 
 
 def duplicate_post_report(posts: DataFrame) -> DataFrame:

@@ -214,6 +214,11 @@ def region_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_ops.region_post_volume(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
+def rising_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prep(spark)
+    return count_ops.rising_tags_per_region(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
 # --- stored window counts ---------------------------------------------------
 
 def sum_stored_counts(spark: SparkSession, base_dir: str, regions=None) -> DataFrame:

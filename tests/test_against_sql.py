@@ -44,6 +44,7 @@ CASES = {
     "tags_alongside_covid": counts_sql.TAGS_ALONGSIDE_COVID,
     "tag_cooccurrence_pairs": counts_sql.TAG_COOCCURRENCE_PAIRS,
     "region_post_volume": counts_sql.REGION_POST_VOLUME,
+    "rising_tags_per_region": counts_sql.RISING_TAGS_PER_REGION,
     "regional_subtopics": regional_sql.REGIONAL_SUBTOPICS,
     "regional_subtopics_keyword_or_box": regional_sql.REGIONAL_SUBTOPICS_KEYWORD_OR_BOX,
     "sum_stored_counts": stored_sql.SUM_STORED_COUNTS,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
-from tagtrends.functions.hashtags import hashtag_array
+from tagtrends.functions.hashtags import is_valid_hashtag, post_token_array
 from tagtrends.operators.posts import language_filter, post_hashtags, post_tag_sets
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
@@ -155,8 +155,9 @@ def region_post_volume(posts: DataFrame, regions: DataFrame,
     """English posts, tagged posts and authors per region and UTC day."""
     located = _located(posts, languages).select(
         "post_id", "user_id", "lat", "lon", F.to_date("ts").alias("day"),
-        (F.coalesce(F.size(hashtag_array("text", "standard", rules)), F.lit(0)) > 0)
-        .cast("int").alias("_tagged"))
+        F.coalesce(F.exists(post_token_array("text"),
+                            lambda tok: is_valid_hashtag(tok, "standard", rules)),
+                   F.lit(False)).cast("int").alias("_tagged"))
     assigned = assign_regions(located.distinct(), regions)
     per_author = assigned.groupBy("abbr", "day", "user_id").agg(
         F.count(F.lit(1)).alias("_posts"), F.sum("_tagged").alias("_tagged"))

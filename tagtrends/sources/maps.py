@@ -14,7 +14,7 @@ _JSON_BODY = r"(?s)\{.*\}"
 
 def read_map_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole map files from a folder as (file_name, content) rows."""
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0).alias("file_name"),
                       F.col("value").alias("content"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import NO_DATA
 from tagtrends.functions.severity import severity_colour, severity_label, severity_level
+from tagtrends.operators.sizing import broadcast_checked
 
 CASE_COLUMNS = ("county_id", "county_name", "state", "date", "confirmed_cases", "deaths")
 
@@ -87,7 +88,7 @@ def region_detail_lookup(requests: DataFrame, features: DataFrame, regions: Data
     totals = latest.select(F.col("state").alias("abbr"), "confirmed_cases", "deaths")
     answers = by_name.join(totals, "abbr", "left").select("region_name", "confirmed_cases",
                                                           "deaths")
-    joined = requests.join(F.broadcast(answers), "region_name", "left")
+    joined = requests.join(broadcast_checked(answers), "region_name", "left")
 
     def text(c):
         return F.coalesce(F.col(c).cast("string"), F.lit(NO_DATA)).alias(c)

@@ -2,8 +2,8 @@
 
 A region's lead tag is searched over all posts, ignoring case, so regions
 that share a lead tag share examples.  The lead tags are one per region, so
-they are a small broadcast side; the post side never shuffles before the
-per-tag top-n, which runs as a ``WindowGroupLimit``: each task keeps its
+they are a small broadcast side (counted before it is broadcast); the post
+side never shuffles before the per-tag top-n, which runs as a ``WindowGroupLimit``: each task keeps its
 own newest n posts per tag and only those move.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.operators.posts import post_hashtags
+from tagtrends.operators.sizing import broadcast_checked
 
 
 def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
@@ -29,24 +30,24 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
     """
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
-    distinct_keys = keys.select("_key").distinct()
+    distinct_keys = broadcast_checked(keys.select("_key").distinct())
     rows = post_hashtags(posts, "standard", rules, keep=("ts",)).select(
         "post_id", "ts", F.lower("hashtag").alias("_key"))
     if require_tag is None:
-        hits = rows.join(F.broadcast(distinct_keys), "_key", "inner")
+        hits = rows.join(distinct_keys, "_key", "inner")
     else:
         # Keep only rows of a lead tag or the required tag (a key set bounded
         # by the region count), then decide per post in one grouped pass.
         required = require_tag.lower()
-        wanted = distinct_keys.unionByName(
-            distinct_keys.sparkSession.createDataFrame([(required,)], "_key string")).distinct()
-        candidates = rows.join(F.broadcast(wanted), "_key", "inner")
+        wanted = broadcast_checked(keys.select("_key").unionByName(
+            keys.sparkSession.createDataFrame([(required,)], "_key string")).distinct())
+        candidates = rows.join(wanted, "_key", "inner")
         per_post = candidates.groupBy("post_id", "ts").agg(
             F.collect_set("_key").alias("_keys"),
             F.max(F.col("_key") == F.lit(required)).alias("_has_required"))
         hits = per_post.where("_has_required").select(
             "post_id", "ts", F.explode("_keys").alias("_key")).join(
-            F.broadcast(distinct_keys), "_key", "inner")
+            distinct_keys, "_key", "inner")
     # Copies of one post tie on (ts, post_id), so dense_rank keeps n distinct
     # posts; the distinct below drops the copies.
     w = Window.partitionBy("_key").orderBy(F.col("ts").desc(), F.col("post_id").desc())

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtrends.operators.sizing import broadcast_checked
+
 MAX_BROADCAST_REGIONS = 10_000
 GRID_CELL_DEGREES = 1.0
 
@@ -117,7 +119,7 @@ def posts_to_regions(posts: DataFrame, regions: DataFrame, mode: str = "box",
         by_box = assign_regions(non_kw, regions).select("post_id", "abbr")
         # Every keyword post goes to every region: the output itself is that
         # product, and the region side is the small broadcast dimension.
-        everywhere = keyword_ids.join(F.broadcast(regions.select("abbr")), how="cross")
+        everywhere = keyword_ids.join(broadcast_checked(regions.select("abbr")), how="cross")
         return by_box.unionByName(everywhere)
     raise ValueError(f"unknown mode {mode!r}")
 
@@ -126,8 +128,8 @@ def overlapping_region_boxes(regions: DataFrame) -> DataFrame:
     """Unordered pairs of regions whose boxes overlap with positive area.
 
     Columns: abbr_a, abbr_b, overlap_deg2.  The region list is a small
-    dimension, so the self-join on ``abbr_a < abbr_b`` is a broadcast nested
-    loop over its own rows.
+    dimension (counted first), so the self-join on ``abbr_a < abbr_b`` is a
+    broadcast nested loop over its own rows.
     """
     a = regions.select(*[F.col(c).alias(f"a_{c}") for c in ("abbr", *_BOX)])
     b = regions.select(*[F.col(c).alias(f"b_{c}") for c in ("abbr", *_BOX)])
@@ -135,7 +137,7 @@ def overlapping_region_boxes(regions: DataFrame) -> DataFrame:
     hi_lat = F.least("a_north", "b_north")
     lo_lon = F.greatest("a_west", "b_west")
     hi_lon = F.least("a_east", "b_east")
-    pairs = a.join(F.broadcast(b), (F.col("a_abbr") < F.col("b_abbr"))
+    pairs = a.join(broadcast_checked(b), (F.col("a_abbr") < F.col("b_abbr"))
                    & (lo_lat < hi_lat) & (lo_lon < hi_lon))
     return pairs.select(F.col("a_abbr").alias("abbr_a"), F.col("b_abbr").alias("abbr_b"),
                         ((hi_lat - lo_lat) * (hi_lon - lo_lon)).alias("overlap_deg2"))

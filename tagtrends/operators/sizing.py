@@ -1,0 +1,22 @@
+"""Broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit for a broadcast side.  Dimensions here (regions, map features,
+# one lead tag per region) have tens of rows; the limit leaves room for much
+# larger region lists while keeping a broadcast well under executor memory.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    The count is one small job.  Beyond the limit the hint is left off and
+    Spark plans a shuffle join instead.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

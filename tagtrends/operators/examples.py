@@ -71,3 +71,30 @@ def rotating_sample(examples: DataFrame, start: int = 0, slots: int = 4) -> Data
     return exploded.select(
         "abbr", F.col("slot").cast("int").alias("slot"), pos.cast("int").alias("pos"),
         F.element_at("example_ids", pos + 1).alias("post_id"))
+
+
+def tag_example_index(posts: DataFrame, n: int = 10,
+                      rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+    """The ``n`` newest posts of every tag (lower case): _key, _r, post_id.
+
+    Built once for jobs that look up changing lead tags against posts that do
+    not change, so each lookup reads this index instead of all posts.  The
+    per-tag top-n runs as a ``WindowGroupLimit``, so the busiest tag sends at
+    most n rows per task.
+    """
+    rows = post_hashtags(posts, "standard", rules, keep=("ts",)).select(
+        "post_id", "ts", F.lower("hashtag").alias("_key"))
+    w = Window.partitionBy("_key").orderBy(F.col("ts").desc(), F.col("post_id").desc())
+    newest = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)
+    return newest.select("_key", "_r", "post_id").distinct()
+
+
+def examples_from_index(index: DataFrame, leads: DataFrame) -> DataFrame:
+    """Example ids per region from a ``tag_example_index``: abbr, example_ids."""
+    keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
+        "abbr", F.lower("lead_hashtag").alias("_key"))
+    wanted = broadcast_checked(keys.select("_key").distinct())
+    per_key = index.join(wanted, "_key").groupBy("_key").agg(
+        F.array_sort(F.collect_list(F.struct("_r", "post_id"))).alias("_ids"))
+    ids = F.transform("_ids", lambda x: x["post_id"].cast("string"))
+    return keys.join(per_key, "_key").select("abbr", ids.alias("example_ids"))

@@ -4,7 +4,8 @@ The stored counts are read as a stream.  Replayed stored batches are
 dropped by streaming de-duplication on (batch_id, hashtag).  Each
 micro-batch adds its counts to running sums per region and tag - a small
 table of one row per region and tag, versioned by micro-batch - rebuilds the
-report from those sums, and publishes the report as ``version=N`` through
+report from those sums and an index of the newest posts per tag (built once,
+since posts do not change during the run), and publishes the report as ``version=N`` through
 a staging folder and an atomic rename.  A replayed micro-batch finds its
 version published and does nothing.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtrends import schemas
-from tagtrends.operators.examples import example_posts
+from tagtrends.operators.examples import examples_from_index, tag_example_index
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.stored import lead_topics, topics_from_ranked
 from tagtrends.plans.report import REPORT_COLUMNS, assemble_report
@@ -50,6 +51,12 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
     """
     stream = stream.dropDuplicates(["batch_id", "hashtag"])
     root = f"{work}/reports"
+    # Posts do not change while the stream runs: index the newest posts of
+    # every tag once, so a refresh reads the index, not all posts.
+    index_path = f"{work}/example_index"
+    if not path_exists(spark, index_path):
+        tag_example_index(posts, 10).write.parquet(index_path)
+    index = spark.read.parquet(index_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -65,7 +72,7 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         sums.write.mode("overwrite").parquet(f"{stage}/sums")
         saved = spark.read.schema(SUMS_SCHEMA).parquet(f"{stage}/sums")
         topics = topics_from_sums(saved)
-        examples = example_posts(posts, lead_topics(regions, topics), 10)
+        examples = examples_from_index(index, lead_topics(regions, topics))
         frame = assemble_report(features, regions, topics, latest, examples).persist()
         frame.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{stage}/rows")
         geojson.collection_lines(geojson.feature_json(frame)).repartition(1) \

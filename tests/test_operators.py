@@ -118,3 +118,15 @@ def test_global_position_is_dense_and_ordered(spark):
     assert [r.pos for r in got] == list(range(1, 501))
     keys = [(r.cnt, r.hashtag) for r in got]
     assert keys == sorted(keys)
+
+
+def test_example_index_gives_the_same_examples(spark, sf_small):
+    from tagtrends.operators.examples import examples_from_index, tag_example_index
+    from tagtrends.operators.stored import lead_topics, region_topics_ordered
+    from tagtrends.sources import tables as t
+    posts = t.posts(spark, sf_small)
+    leads = lead_topics(t.regions(spark, sf_small),
+                        region_topics_ordered(t.tag_window_counts(spark, sf_small)))
+    direct = sorted(example_posts(posts, leads).collect())
+    indexed = sorted(examples_from_index(tag_example_index(posts), leads).collect())
+    assert direct == indexed

@@ -38,6 +38,24 @@ def latest_case_totals(cases: DataFrame) -> DataFrame:
     return daily_state_cases(on_latest).select("state", "date", "confirmed_cases", "deaths")
 
 
+def daily_new_cases(cases: DataFrame) -> DataFrame:
+    """Each state's daily totals beside the day before, and the change.
+
+    Totals are cumulative, so the change is the day's new cases and deaths.
+    The previous day is the calendar day before; when the state did not
+    report that day the change is null rather than bridged over the gap.
+    Columns: state, date, confirmed_cases, deaths, new_cases, new_deaths.
+    """
+    daily = daily_state_cases(cases)
+    before = daily.select("state", F.date_add("date", 1).alias("date"),
+                          F.col("confirmed_cases").alias("_prev_cases"),
+                          F.col("deaths").alias("_prev_deaths"))
+    joined = daily.join(before, ["state", "date"], "left")
+    return joined.select("state", "date", "confirmed_cases", "deaths",
+                         (F.col("confirmed_cases") - F.col("_prev_cases")).alias("new_cases"),
+                         (F.col("deaths") - F.col("_prev_deaths")).alias("new_deaths"))
+
+
 def case_report_conflicts(cases: DataFrame) -> DataFrame:
     """County-days reported with two or more different versions."""
     versions = distinct_reports(cases).groupBy("state", "county_id", "date").agg(

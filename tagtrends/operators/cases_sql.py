@@ -41,3 +41,10 @@ SELECT c.state, l.last_date, CAST(m.latest - l.last_date AS INTEGER) AS days_beh
   c.state IN (SELECT abbr FROM regions) AS is_region
 FROM codes c LEFT JOIN last l ON l.state = c.state CROSS JOIN m
 WHERE l.last_date IS NULL OR m.latest - l.last_date > 0"""
+
+DAILY_NEW_CASES = f"""WITH {_D},
+s AS (SELECT state, date, sum(confirmed_cases)::BIGINT AS confirmed_cases, sum(deaths)::BIGINT AS deaths
+      FROM d GROUP BY state, date)
+SELECT a.state, a.date, a.confirmed_cases, a.deaths,
+  (a.confirmed_cases - b.confirmed_cases)::BIGINT AS new_cases, (a.deaths - b.deaths)::BIGINT AS new_deaths
+FROM s a LEFT JOIN s b ON a.state = b.state AND b.date = a.date - 1"""

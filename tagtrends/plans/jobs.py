@@ -294,6 +294,11 @@ def latest_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_ops.latest_case_totals(t.case_reports(spark, base_dir))
 
 
+def daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prep(spark)
+    return case_ops.daily_new_cases(t.case_reports(spark, base_dir))
+
+
 def case_report_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     _prep(spark)
     return case_ops.case_report_conflicts(t.case_reports(spark, base_dir))

@@ -17,6 +17,7 @@ from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, sp
 from tagtrends.operators.posts import language_filter
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
+from tagtrends.sinks.files import write_region_json_snapshot
 from tagtrends.sources import feed
 from tagtrends.streaming.common import path_exists, read_batches, run_bounded, write_batch
 from tagtrends.streaming.counts import (
@@ -91,8 +92,7 @@ def run_latest_region_snapshot(spark: SparkSession, stream: DataFrame, regions:
         previous = read_snapshot(spark, snap)
         rows = latest_window_update(previous, inc, batch_id).checkpoint(eager=True)
         if not rows.isEmpty():
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("abbr").json(snap))
+            write_region_json_snapshot(rows, snap)
 
     run_bounded(posts, f"{work}/checkpoint", on_batch)
     return read_snapshot(spark, snap).drop("batch_id")

@@ -58,6 +58,7 @@ CASES = {
     "rename_stored_tags": stored_sql.RENAME_STORED_TAGS,
     "export_counts_csv": stored_sql.EXPORT_COUNTS_CSV,
     "daily_state_cases": cases_sql.DAILY_STATE_CASES,
+    "daily_new_cases": cases_sql.DAILY_NEW_CASES,
     "latest_case_totals": cases_sql.LATEST_CASE_TOTALS,
     "case_report_conflicts": cases_sql.CASE_REPORT_CONFLICTS,
     "region_case_join": cases_sql.REGION_CASE_JOIN,

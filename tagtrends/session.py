@@ -34,12 +34,25 @@ def build_session(master: str | None = None, app_name: str = "tagtrends",
     return spark
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def apply_streaming_conf(spark: SparkSession) -> None:
+    """Before a new streaming query: keep state in RocksDB unless the session
+    already chose a provider other than the heap-based default."""
+    apply_runtime_conf(spark)
+    if spark.conf.get(_STATE_STORE, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        spark.conf.set(_STATE_STORE, RECOMMENDED_CONF[_STATE_STORE])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrends.operators.cases import latest_case_totals
-from tagtrends.session import apply_runtime_conf, scratch_path
+from tagtrends.session import apply_streaming_conf, scratch_path
 from tagtrends.sources import maps
 from tagtrends.sources import tables as t
 from tagtrends.streaming import counts, heavy_hitters, regional, report_refresh
 
 
 def _start(spark: SparkSession, name: str) -> str:
-    apply_runtime_conf(spark)
+    apply_streaming_conf(spark)
     return scratch_path(spark, name)
 
 

@@ -26,10 +26,12 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_sql(spark, sf_small, name):
-    got = spark_rows(getattr(jobs, name)(spark, sf_small))
-    want = duck_rows(duck(sf_small), CASES[name])
+def test_stream_matches_sql(spark, name, folder):
+    base = os.path.join(data_root(), folder)
+    got = spark_rows(getattr(jobs, name)(spark, base))
+    want = duck_rows(duck(base), CASES[name])
     assert got == want, diff(got, want)
 
 

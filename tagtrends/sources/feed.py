@@ -3,7 +3,8 @@
 Each payload is parsed once with ``try_parse_json``, which yields null for
 anything that is not complete JSON (blank, truncated or free text) instead of
 failing the job.  Usable messages are JSON objects whose ``text`` is a string;
-their fields are then read with the declared message schema.  Decode and
+their fields are then read with the types of the declared message schema,
+each field on its own so that one malformed field does not hide the others.  Decode and
 quarantine are two filters over the same parsed column, so every input row
 lands in exactly one of them.
 """
@@ -18,7 +19,21 @@ from tagtrends import schemas
 # Feed time stamps look like ``Fri Apr 10 00:07:14 +0000 2020``.  Spark's
 # parser does not accept a weekday, so the first word is dropped first.
 _CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
-_MESSAGE_DDL = schemas.FEED_MESSAGE_JSON.simpleString()
+
+
+def _leaf_types(schema, prefix=""):
+    out = {}
+    for f in schema.fields:
+        path = f"{prefix}{f.name}"
+        if hasattr(f.dataType, "fields"):
+            out.update(_leaf_types(f.dataType, path + "."))
+        else:
+            out[path] = f.dataType.simpleString()
+    return out
+
+
+# Declared type of every message field, by JSON path.
+_MESSAGE_TYPES = _leaf_types(schemas.FEED_MESSAGE_JSON)
 
 
 def parse_created_at(text: Column) -> Column:
@@ -36,24 +51,28 @@ def _classified(messages: DataFrame) -> DataFrame:
     return messages.select("*", v.alias("_v"), reason.alias("_reason"))
 
 
+def _field(path: str) -> Column:
+    """One message field read with its declared type; a field that does not
+    fit its type becomes null on its own, leaving the other fields intact."""
+    return F.try_variant_get("_v", f"$.{path}", _MESSAGE_TYPES[path])
+
+
 def decode_feed_messages(messages: DataFrame) -> DataFrame:
     """Typed posts from the messages that carry text; repeats stay repeated.
 
     Columns: received_at, post_id, user_id, created_at, lang, lat, lon, text.
     """
     ok = _classified(messages).where(F.col("_reason").isNull())
-    m = F.try_variant_get("_v", "$", _MESSAGE_DDL)
-    typed = ok.select("received_at", m.alias("m"))
-    coords = F.col("m.coordinates.coordinates")
-    return typed.select(
+    coords = _field("coordinates.coordinates")
+    return ok.select(
         "received_at",
-        F.col("m.id_str").try_cast("bigint").alias("post_id"),
-        F.col("m.user.id_str").try_cast("bigint").alias("user_id"),
-        parse_created_at(F.col("m.created_at")).alias("created_at"),
-        F.col("m.lang").alias("lang"),
+        _field("id_str").try_cast("bigint").alias("post_id"),
+        _field("user.id_str").try_cast("bigint").alias("user_id"),
+        parse_created_at(_field("created_at")).alias("created_at"),
+        _field("lang").alias("lang"),
         F.try_element_at(coords, F.lit(2)).alias("lat"),
         F.try_element_at(coords, F.lit(1)).alias("lon"),
-        F.col("m.text").alias("text"))
+        _field("text").alias("text"))
 
 
 def feed_message_quarantine(messages: DataFrame) -> DataFrame:

@@ -88,3 +88,24 @@ def test_parse_box_text_reorders(spark):
     df = spark.createDataFrame([("24.5,-125.0,30.0,-118.0",), ("1,x,3,4",)], "s string")
     got = [r.b for r in df.select(region_list.parse_box_text(F.col("s")).alias("b")).collect()]
     assert got == [[-125.0, 24.5, -118.0, 30.0], [None, 1.0, 4.0, 3.0]]
+
+
+def test_malformed_field_nulls_only_itself(spark):
+    from tagtrends.sources import feed
+    # Made-up feed messages for the test: bad coordinates and user id; a
+    # truncated message; a delete notice; a JSON array.
+    rows = [
+        '{"id_str":"12","created_at":"Fri Apr 10 00:07:14 +0000 2020","lang":"en",'
+        '"text":"#a b","user":{"id_str":"x7"},"coordinates":{"type":"Point",'
+        '"coordinates":["a","b"]}}',
+        '{"id_str":"13","text":"cut',
+        '{"delete":{"status":{"id_str":"1"}}}',
+        '[{"text":"x"}]',
+    ]
+    df = spark.createDataFrame([(r,) for r in rows], "payload string").select(
+        F.current_timestamp().alias("received_at"), "payload")
+    good = feed.decode_feed_messages(df).collect()
+    assert [(r.post_id, r.user_id, r.lat, r.lon, r.text) for r in good] == [
+        (12, None, None, None, "#a b")]
+    bad = sorted(r.reason for r in feed.feed_message_quarantine(df).collect())
+    assert bad == ["no_text", "not_json", "not_json"]

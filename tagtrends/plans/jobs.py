@@ -38,56 +38,67 @@ def _prep(spark: SparkSession) -> None:
 # --- posts: tokens, hashtags, filters ---------------------------------------
 
 def post_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every space-separated token of each post, with its 0-based position."""
     _prep(spark)
     return post_ops.post_tokens(t.posts(spark, base_dir))
 
 
 def post_hashtags_standard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's hashtags under the standard cleaner."""
     _prep(spark)
     return post_ops.post_hashtags(t.posts(spark, base_dir), "standard")
 
 
 def post_hashtags_fused(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's hashtags under the fused cleaner (fold or strip, never both)."""
     _prep(spark)
     return post_ops.post_hashtags(t.posts(spark, base_dir), "fused")
 
 
 def post_hashtags_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's hashtags under the lenient cleaner (no suffix test, exact stop list)."""
     _prep(spark)
     return post_ops.post_hashtags(t.posts(spark, base_dir), "lenient")
 
 
 def hashtag_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The '#' tokens the standard cleaner drops, with the first rule each breaks."""
     _prep(spark)
     return post_ops.hashtag_rejections(t.posts(spark, base_dir))
 
 
 def cleaner_profile_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct '#' tokens on which the three cleaners disagree, with occurrences."""
     _prep(spark)
     return post_ops.cleaner_profile_differences(t.posts(spark, base_dir))
 
 
 def tag_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which raw tokens become each standard tag, and how often; audits folding."""
     _prep(spark)
     return post_ops.tag_spelling_variants(t.posts(spark, base_dir))
 
 
 def hashtag_counts_global(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every standard tag over all posts."""
     _prep(spark)
     return post_ops.hashtag_counts_global(t.posts(spark, base_dir))
 
 
 def posts_by_language(spark: SparkSession, base_dir: str, languages=("en",)) -> DataFrame:
+    """Rows whose language is one of ``languages`` (English by default)."""
     _prep(spark)
     return post_ops.posts_by_language(t.posts(spark, base_dir), languages)
 
 
 def keyword_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts mentioning a tracked keyword, as the feed's keyword filter keeps them."""
     _prep(spark)
     return post_ops.keyword_posts(t.posts(spark, base_dir))
 
 
 def posts_in_box(spark: SparkSession, base_dir: str, box=DEFAULT_BOX) -> DataFrame:
+    """Rows whose point lies in one box, edges included."""
     _prep(spark)
     south, west, north, east = box
     return post_ops.posts_in_box(t.posts(spark, base_dir), south, west, north, east)
@@ -111,6 +122,7 @@ def feed_filter_posts(spark: SparkSession, base_dir: str, languages=("en",),
 
 
 def duplicate_post_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts delivered more than once, with the number of deliveries."""
     _prep(spark)
     return post_ops.duplicate_post_report(t.posts(spark, base_dir))
 
@@ -118,11 +130,13 @@ def duplicate_post_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- regions ----------------------------------------------------------------
 
 def posts_to_regions_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post paired with every region whose box holds it."""
     _prep(spark)
     return region_ops.posts_to_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def posts_to_regions_box_or_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts by box, plus every keyword post in every region."""
     _prep(spark)
     posts = t.posts(spark, base_dir)
     return region_ops.posts_to_regions(posts, t.regions(spark, base_dir), "box_or_keyword",
@@ -130,6 +144,7 @@ def posts_to_regions_box_or_keyword(spark: SparkSession, base_dir: str) -> DataF
 
 
 def posts_to_regions_box_and_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword posts paired with the regions whose boxes hold them."""
     _prep(spark)
     posts = t.posts(spark, base_dir)
     return region_ops.posts_to_regions(posts, t.regions(spark, base_dir), "box_and_keyword",
@@ -137,27 +152,32 @@ def posts_to_regions_box_and_keyword(spark: SparkSession, base_dir: str) -> Data
 
 
 def posts_outside_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geotagged posts in no region box: located traffic the list misses."""
     _prep(spark)
     located = t.posts(spark, base_dir).select("post_id", "lat", "lon")
     return region_ops.outside_all_regions(located, t.regions(spark, base_dir)).distinct()
 
 
 def overlapping_region_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of regions whose boxes overlap, with the overlap's area."""
     _prep(spark)
     return region_ops.overlapping_region_boxes(t.regions(spark, base_dir))
 
 
 def region_list_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region ids as text, codes, names and feed boxes (west, south, east, north)."""
     _prep(spark)
     return region_list.region_list_parse(t.regions(spark, base_dir))
 
 
 def map_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per feature of each map file, geometry as JSON text."""
     _prep(spark)
     return maps.map_features(t.map_files(spark, base_dir)).drop("feature")
 
 
 def map_region_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map features without a region, regions without a feature, differing names."""
     _prep(spark)
     return maps.map_region_mismatch(maps.map_features(t.map_files(spark, base_dir)),
                                     t.regions(spark, base_dir))
@@ -166,16 +186,19 @@ def map_region_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- regional counts --------------------------------------------------------
 
 def region_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard tag occurrences of English posts per region."""
     _prep(spark)
     return count_ops.region_hashtag_counts(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def regional_subtopics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranks 2 to 11 of each region's tags from posts: the flagship job."""
     _prep(spark)
     return regional.regional_subtopics(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def regional_subtopics_keyword_or_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional sub-topics when keyword posts count in every region."""
     _prep(spark)
     posts = t.posts(spark, base_dir)
     return count_ops.regional_subtopics_keyword_or_box(
@@ -183,38 +206,45 @@ def regional_subtopics_keyword_or_box(spark: SparkSession, base_dir: str) -> Dat
 
 
 def tag_distinct_posters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct authors and occurrences per region and tag."""
     _prep(spark)
     return count_ops.tag_distinct_posters(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def tags_alongside_covid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, posts carrying each other tag together with the main tag."""
     _prep(spark)
     return count_ops.tags_alongside_covid(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def tag_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts holding each unordered pair of different tags."""
     _prep(spark)
     return count_ops.tag_cooccurrence_pairs(t.posts(spark, base_dir))
 
 
 def hourly_top_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most used tags of each region in every UTC hour."""
     _prep(spark)
     return count_ops.hourly_top_tags_per_region(t.posts(spark, base_dir),
                                                 t.regions(spark, base_dir))
 
 
 def tag_first_seen_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last appearance and occurrences of each tag per region."""
     _prep(spark)
     return count_ops.tag_first_seen_per_region(t.posts(spark, base_dir),
                                                t.regions(spark, base_dir))
 
 
 def region_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English posts, tagged posts and authors per region and UTC day."""
     _prep(spark)
     return count_ops.region_post_volume(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def rising_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each tag's daily count per region beside the previous day's."""
     _prep(spark)
     return count_ops.rising_tags_per_region(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
@@ -222,43 +252,51 @@ def rising_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- stored window counts ---------------------------------------------------
 
 def sum_stored_counts(spark: SparkSession, base_dir: str, regions=None) -> DataFrame:
+    """Stored window counts summed per region and tag, all regions or chosen ones."""
     _prep(spark)
     return stored_ops.sum_stored_counts(t.tag_window_counts(spark, base_dir), regions)
 
 
 def top11_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eleven tags of each region with the largest stored sums."""
     _prep(spark)
     return stored_ops.top_per_region(t.tag_window_counts(spark, base_dir), 11)
 
 
 def region_topics_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranks 2 to 11 of stored sums packed as an ordered topic list per region."""
     _prep(spark)
     return stored_ops.region_topics_ordered(t.tag_window_counts(spark, base_dir))
 
 
 def lead_topic_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's lead sub-topic (overall rank 2), or nulls."""
     _prep(spark)
     topics = stored_ops.region_topics_ordered(t.tag_window_counts(spark, base_dir))
     return stored_ops.lead_topics(t.regions(spark, base_dir), topics)
 
 
 def top5_topic_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five sub-topics of each region, numbered from 1."""
     _prep(spark)
     topics = stored_ops.region_topics_ordered(t.tag_window_counts(spark, base_dir))
     return stored_ops.top_topic_labels(topics, 5)
 
 
 def window_counts_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored region window's tags ranked by summed count."""
     _prep(spark)
     return stored_ops.window_counts_sorted(t.tag_window_counts(spark, base_dir))
 
 
 def window_preview_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest counts of each stored batch, as a console preview."""
     _prep(spark)
     return stored_ops.window_preview(t.tag_window_counts(spark, base_dir), 10)
 
 
 def replayed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored batches written more than once, which naive sums would double."""
     _prep(spark)
     return stored_ops.replayed_batches(t.tag_window_counts(spark, base_dir))
 
@@ -285,43 +323,51 @@ def export_counts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- case reports -----------------------------------------------------------
 
 def daily_state_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed cases and deaths per state and reporting day."""
     _prep(spark)
     return case_ops.daily_state_cases(t.case_reports(spark, base_dir))
 
 
 def latest_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's totals on the latest reporting day of the whole table."""
     _prep(spark)
     return case_ops.latest_case_totals(t.case_reports(spark, base_dir))
 
 
 def daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's daily totals beside the day before, with the day's change."""
     _prep(spark)
     return case_ops.daily_new_cases(t.case_reports(spark, base_dir))
 
 
 def case_report_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County-days reported with different numbers, for review."""
     _prep(spark)
     return case_ops.case_report_conflicts(t.case_reports(spark, base_dir))
 
 
 def region_case_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest totals attached to every region by code; unmatched regions empty."""
     _prep(spark)
     latest = case_ops.latest_case_totals(t.case_reports(spark, base_dir))
     return case_ops.region_case_join(t.regions(spark, base_dir), latest)
 
 
 def severity_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's map class, colour and range label from its latest cases."""
     _prep(spark)
     latest = case_ops.latest_case_totals(t.case_reports(spark, base_dir))
     return case_ops.severity_classes(t.regions(spark, base_dir), latest)
 
 
 def stale_case_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions and states whose reports stop early or never start."""
     _prep(spark)
     return case_ops.stale_case_states(t.case_reports(spark, base_dir), t.regions(spark, base_dir))
 
 
 def region_detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed region names answered with latest cases and deaths, or 'No Data'."""
     _prep(spark)
     latest = case_ops.latest_case_totals(t.case_reports(spark, base_dir))
     features = maps.map_features(t.map_files(spark, base_dir))
@@ -332,6 +378,7 @@ def region_detail_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- feed messages ----------------------------------------------------------
 
 def decode_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw feed messages decoded into typed posts; unusable ones dropped."""
     _prep(spark)
     return feed.decode_feed_messages(t.feed_messages(spark, base_dir))
 
@@ -348,21 +395,25 @@ def feed_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- text corpus ------------------------------------------------------------
 
 def batch_top10_standard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten tags of the relayed-line corpus under the standard cleaner."""
     _prep(spark)
     return corpus.batch_top_tags(t.relay_lines(spark, base_dir), "standard")
 
 
 def batch_top10_fused(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten tags of the relayed-line corpus under the fused cleaner."""
     _prep(spark)
     return corpus.batch_top_tags(t.relay_lines(spark, base_dir), "fused")
 
 
 def batch_top10_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten tags of the relayed-line corpus under the lenient cleaner."""
     _prep(spark)
     return corpus.batch_top_tags(t.relay_lines(spark, base_dir), "lenient")
 
 
 def counts_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All fused-cleaner tag counts of the corpus, least frequent first."""
     _prep(spark)
     return corpus.counts_ascending(t.relay_lines(spark, base_dir), "fused")
 
@@ -374,18 +425,21 @@ def _stored_topics(spark, base_dir):
 
 
 def example_posts_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten newest posts carrying each region's lead sub-topic."""
     _prep(spark)
     leads = stored_ops.lead_topics(t.regions(spark, base_dir), _stored_topics(spark, base_dir))
     return example_posts(t.posts(spark, base_dir), leads, 10)
 
 
 def example_posts_with_covid_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to twenty newest posts with the lead sub-topic and the main tag."""
     _prep(spark)
     leads = stored_ops.lead_topics(t.regions(spark, base_dir), _stored_topics(spark, base_dir))
     return example_posts(t.posts(spark, base_dir), leads, 20, require_tag="#covid19")
 
 
 def rotating_example_sample(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
+    """Four consecutive example ids per region from ``start``, wrapping round."""
     return rotating_sample(example_posts_per_region(spark, base_dir), start)
 
 
@@ -406,6 +460,7 @@ def regional_report_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regional_report_from_posts_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report with topics straight from posts, feature kept."""
     _prep(spark)
     posts = t.posts(spark, base_dir)
     regions = t.regions(spark, base_dir)
@@ -431,6 +486,7 @@ def regional_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regional_report_from_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build, write and publish the report with topics from posts."""
     frame = regional_report_from_posts_frame(spark, base_dir).persist()
     publish_report(spark, frame, scratch_path(spark, "regional_report_from_posts"), 1)
     return frame.select(*report.REPORT_COLUMNS)
@@ -476,12 +532,14 @@ def load_region_count_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_posters_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors per region and tag (HyperLogLog++)."""
     from tagtrends.operators.approx import approx_distinct_posters
     _prep(spark)
     return approx_distinct_posters(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
 def approx_top_hashtags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's ten most used tags, within the stated error."""
     from tagtrends.operators.approx import approx_top_hashtags
     _prep(spark)
     return approx_top_hashtags(t.posts(spark, base_dir), t.regions(spark, base_dir))

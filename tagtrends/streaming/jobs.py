@@ -28,6 +28,7 @@ def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_tumbling_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag counts per 10-second event-time window over the post stream."""
     work = _start(spark, "stream_tumbling")
     return counts.run_window_counts(spark, _stream(spark, base_dir, "posts"), work,
                                     "10 seconds").select("window_start", "window_end",
@@ -36,6 +37,7 @@ def stream_tumbling_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_sliding_tag_counts(spark: SparkSession, base_dir: str, length: str = "30 seconds",
                               slide: str = "10 seconds") -> DataFrame:
+    """Tag counts over sliding event-time windows (30 s every 10 s by default)."""
     work = _start(spark, "stream_sliding")
     return counts.run_window_counts(spark, _stream(spark, base_dir, "posts"), work, length,
                                     slide).select("window_start", "window_end", "hashtag",
@@ -43,22 +45,26 @@ def stream_sliding_tag_counts(spark: SparkSession, base_dir: str, length: str =
 
 
 def stream_running_tag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time totals per tag, updated after every micro-batch."""
     work = _start(spark, "stream_running")
     return counts.run_running_totals(spark, _stream(spark, base_dir, "posts"), work)
 
 
 def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post passes the stream once, however late a copy arrives."""
     work = _start(spark, "stream_dedup")
     return counts.run_dedup_posts(spark, _stream(spark, base_dir, "posts"), work)
 
 
 def stream_late_posts(spark: SparkSession, base_dir: str, delay: str = "10 minutes"
                       ) -> DataFrame:
+    """Posts too late for their window under a watermark of ``delay``."""
     work = _start(spark, "stream_late")
     return counts.run_late_posts(spark, _stream(spark, base_dir, "posts"), work, delay)
 
 
 def stream_latest_region_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's latest non-empty 10-second window, kept as JSON."""
     work = _start(spark, "stream_snapshot")
     return regional.run_latest_region_snapshot(spark, _stream(spark, base_dir, "posts"),
                                                t.regions(spark, base_dir), work)
@@ -66,12 +72,14 @@ def stream_latest_region_snapshot(spark: SparkSession, base_dir: str) -> DataFra
 
 def stream_line_tag_windows(spark: SparkSession, base_dir: str, region: str = "HQ"
                             ) -> DataFrame:
+    """Tag counts per 10-second arrival window of relayed lines for one region."""
     work = _start(spark, "stream_lines")
     return regional.run_line_tag_windows(spark, _stream(spark, base_dir, "relay_lines"), region,
                                          work)
 
 
 def stream_region_tag_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag counts per region and window straight from the raw feed."""
     work = _start(spark, "stream_feed")
     return regional.run_feed_region_windows(spark, _stream(spark, base_dir, "feed_messages"),
                                             _stream(spark, base_dir, "feed_messages"),
@@ -79,12 +87,14 @@ def stream_region_tag_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_stream_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags with at least 1% of a region's occurrences, in bounded memory."""
     work = _start(spark, "stream_heavy_hitters")
     return heavy_hitters.run_stream_heavy_hitters(spark, _stream(spark, base_dir, "posts"),
                                                   t.regions(spark, base_dir), work)
 
 
 def report_refresh_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regional report, republished after every micro-batch of counts."""
     work = _start(spark, "report_refresh")
     features = maps.map_features(t.map_files(spark, base_dir))
     latest = latest_case_totals(t.case_reports(spark, base_dir))

@@ -22,7 +22,6 @@ from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
 from tagtrends.session import apply_runtime_conf, scratch_path
 from tagtrends.sinks import files as file_sinks
-from tagtrends.sinks import geojson
 from tagtrends.sources import feed, maps, region_list
 from tagtrends.sources import tables as t
 
@@ -471,45 +470,40 @@ def regional_report_from_posts_frame(spark: SparkSession, base_dir: str) -> Data
 
 def publish_report(spark: SparkSession, report_frame: DataFrame, root: str,
                    version: int) -> str:
-    """Write the report as one GeoJSON FeatureCollection and publish it as
-    ``root/version=N``; returns the published folder."""
-    return geojson.write_feature_collection(spark, geojson.feature_json(report_frame), root,
-                                            version)
+    """Write the report (rows, feature JSON and one GeoJSON FeatureCollection)
+    and publish it as ``root/version=N``; returns the published folder."""
+    return report.write_report_version(report_frame, root, version)
 
 
 def regional_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build, write and publish the report; return its rows."""
-    frame = regional_report_frame(spark, base_dir).persist()
-    publish_report(spark, frame, scratch_path(spark, "regional_report"), 1)
-    out = frame.select(*report.REPORT_COLUMNS)
-    return out
+    """Build, write and publish the report; return the published rows."""
+    path = publish_report(spark, regional_report_frame(spark, base_dir),
+                          scratch_path(spark, "regional_report"), 1)
+    return spark.read.parquet(f"{path}/rows")
 
 
 def regional_report_from_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build, write and publish the report with topics from posts."""
-    frame = regional_report_from_posts_frame(spark, base_dir).persist()
-    publish_report(spark, frame, scratch_path(spark, "regional_report_from_posts"), 1)
-    return frame.select(*report.REPORT_COLUMNS)
+    path = publish_report(spark, regional_report_from_posts_frame(spark, base_dir),
+                          scratch_path(spark, "regional_report_from_posts"), 1)
+    return spark.read.parquet(f"{path}/rows")
 
 
 def export_report_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The report's GeoJSON features, also written and published as one file."""
-    frame = regional_report_frame(spark, base_dir)
-    features = geojson.feature_json(frame).persist()
-    geojson.write_feature_collection(spark, features, scratch_path(spark, "report_geojson"), 1)
-    return features
+    """The report's GeoJSON features, written and published with the report."""
+    path = publish_report(spark, regional_report_frame(spark, base_dir),
+                          scratch_path(spark, "report_geojson"), 1)
+    return spark.read.parquet(f"{path}/features")
 
 
 def publish_report_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish a new report version atomically and read the newest complete one."""
     from tagtrends.sinks.publish import latest_version_path, published_versions
     root = scratch_path(spark, "report_snapshots")
-    frame = regional_report_frame(spark, base_dir)
     version = (published_versions(spark, root) or [0])[-1] + 1
-    publish_report(spark, frame, root, version)
+    publish_report(spark, regional_report_frame(spark, base_dir), root, version)
     newest = latest_version_path(spark, root)
-    return spark.read.text(newest).select(F.lit(version).alias("version"),
-                                          F.col("value").alias("line"))
+    return spark.read.parquet(f"{newest}/rows").select(F.lit(version).alias("version"), "*")
 
 
 # --- table loads ------------------------------------------------------------

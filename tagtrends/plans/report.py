@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tagtrends.functions.severity import severity_level
 from tagtrends.operators.examples import example_posts
 from tagtrends.operators.stored import lead_topics, topics_from_ranked
+from tagtrends.sinks import geojson
+from tagtrends.sinks.publish import mark_complete, publish_version, staging_path
 
 REPORT_COLUMNS = ("region_id", "name", "abbr", "topics", "confirmed_cases", "deaths",
                   "severity", "example_ids")
@@ -56,3 +58,28 @@ def regional_report_from_posts(features: DataFrame, regions: DataFrame,
     leads = lead_topics(regions, topics)
     examples = example_posts(posts, leads, example_count)
     return assemble_report(features, regions, topics, latest, examples)
+
+
+def write_report_version(report: DataFrame, root: str, version: int) -> str:
+    """Write one complete report version and publish it as ``root/version=N``.
+
+    The version folder holds ``rows`` (the report table), ``features``
+    (region_id and feature JSON) and ``report.geojson`` (one FeatureCollection
+    file).  Everything is written to staging first and renamed into place,
+    so readers see either the whole version or none of it.  The frame is
+    cached only while its three outputs are written.
+    """
+    spark = report.sparkSession
+    stage = staging_path(root, version)
+    frame = report.persist()
+    try:
+        frame.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{stage}/rows")
+        features = geojson.feature_json(frame)
+        features.write.mode("overwrite").parquet(f"{stage}/features")
+        saved = spark.read.parquet(f"{stage}/features")
+        geojson.collection_lines(saved).repartition(1).sortWithinPartitions("_n") \
+            .select("value").write.mode("overwrite").text(f"{stage}/report.geojson")
+    finally:
+        frame.unpersist()
+    mark_complete(spark, stage)
+    return publish_version(spark, root, version)

@@ -20,15 +20,8 @@ from tagtrends import schemas
 from tagtrends.operators.examples import examples_from_index, tag_example_index
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.stored import lead_topics, topics_from_ranked
-from tagtrends.plans.report import REPORT_COLUMNS, assemble_report
-from tagtrends.sinks import geojson
-from tagtrends.sinks.publish import (
-    mark_complete,
-    publish_version,
-    published_versions,
-    staging_path,
-    version_path,
-)
+from tagtrends.plans.report import assemble_report, write_report_version
+from tagtrends.sinks.publish import published_versions, staging_path, version_path
 from tagtrends.streaming.common import path_exists, run_bounded
 
 SUMS_SCHEMA = T.StructType([
@@ -73,14 +66,8 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         saved = spark.read.schema(SUMS_SCHEMA).parquet(f"{stage}/sums")
         topics = topics_from_sums(saved)
         examples = examples_from_index(index, lead_topics(regions, topics))
-        frame = assemble_report(features, regions, topics, latest, examples).persist()
-        frame.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{stage}/rows")
-        geojson.collection_lines(geojson.feature_json(frame)).repartition(1) \
-            .sortWithinPartitions("_n").select("value").write.mode("overwrite") \
-            .text(f"{stage}/report.geojson")
-        frame.unpersist()
-        mark_complete(spark, stage)
-        publish_version(spark, root, version)
+        frame = assemble_report(features, regions, topics, latest, examples)
+        write_report_version(frame, root, version)
 
     run_bounded(stream, f"{work}/checkpoint", on_batch)
     versions = published_versions(spark, root)

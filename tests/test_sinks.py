@@ -20,7 +20,7 @@ def test_feature_collection_is_valid_and_keeps_order(spark, sf_small):
     root = tempfile.mkdtemp(prefix="tagtrends-geo-")
     path = jobs.publish_report(spark, frame, root, 3)
     assert published_versions(spark, root) == [3]
-    doc = json.loads(geojson.read_feature_collection(spark, path))
+    doc = json.loads(geojson.read_feature_collection(spark, f"{path}/report.geojson"))
     assert doc["type"] == "FeatureCollection"
     rows = {r.region_id: r for r in frame.collect()}
     assert len(doc["features"]) == len(rows)

@@ -426,15 +426,18 @@ def _stored_topics(spark, base_dir):
 def example_posts_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to ten newest posts carrying each region's lead sub-topic."""
     _prep(spark)
-    leads = stored_ops.lead_topics(t.regions(spark, base_dir), _stored_topics(spark, base_dir))
-    return example_posts(t.posts(spark, base_dir), leads, 10)
+    regions = t.regions(spark, base_dir)
+    leads = stored_ops.lead_topics(regions, _stored_topics(spark, base_dir))
+    return example_posts(t.posts(spark, base_dir), leads, 10, max_leads=regions.count())
 
 
 def example_posts_with_covid_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to twenty newest posts with the lead sub-topic and the main tag."""
     _prep(spark)
-    leads = stored_ops.lead_topics(t.regions(spark, base_dir), _stored_topics(spark, base_dir))
-    return example_posts(t.posts(spark, base_dir), leads, 20, require_tag="#covid19")
+    regions = t.regions(spark, base_dir)
+    leads = stored_ops.lead_topics(regions, _stored_topics(spark, base_dir))
+    return example_posts(t.posts(spark, base_dir), leads, 20, require_tag="#covid19",
+                         max_leads=regions.count())
 
 
 def rotating_example_sample(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:

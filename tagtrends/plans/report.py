@@ -4,7 +4,8 @@ One row per map feature: the feature's region (by id), its ordered
 sub-topics, the latest case totals and their map class, and example posts
 for the lead topic.  Every side joined to the features is keyed by region,
 so the joins are small; the heavy work is the topic counts and the example
-search, both aggregated before they meet the features.
+search, both aggregated before they meet the features.  Lead tags are one
+per region, so the counted region list bounds the broadcast of lead tags.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def regional_report(features: DataFrame, regions: DataFrame, topics: DataFrame,
                     latest: DataFrame, posts: DataFrame, example_count: int = 10) -> DataFrame:
     """The report with topics from stored counts (``topics`` as region_topics_ordered)."""
     leads = lead_topics(regions, topics)
-    examples = example_posts(posts, leads, example_count)
+    examples = example_posts(posts, leads, example_count, max_leads=regions.count())
     return assemble_report(features, regions, topics, latest, examples)
 
 
@@ -56,7 +57,7 @@ def regional_report_from_posts(features: DataFrame, regions: DataFrame,
     """The report with topics taken straight from posts (regional sub-topics)."""
     topics = topics_from_ranked(ranked_subtopics)
     leads = lead_topics(regions, topics)
-    examples = example_posts(posts, leads, example_count)
+    examples = example_posts(posts, leads, example_count, max_leads=regions.count())
     return assemble_report(features, regions, topics, latest, examples)
 
 

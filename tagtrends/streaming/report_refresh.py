@@ -50,6 +50,7 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
     if not path_exists(spark, index_path):
         tag_example_index(posts, 10).write.parquet(index_path)
     index = spark.read.parquet(index_path)
+    n_regions = regions.count()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -65,7 +66,7 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         sums.write.mode("overwrite").parquet(f"{stage}/sums")
         saved = spark.read.schema(SUMS_SCHEMA).parquet(f"{stage}/sums")
         topics = topics_from_sums(saved)
-        examples = examples_from_index(index, lead_topics(regions, topics))
+        examples = examples_from_index(index, lead_topics(regions, topics), n_regions)
         frame = assemble_report(features, regions, topics, latest, examples)
         write_report_version(frame, root, version)
 

@@ -35,7 +35,7 @@ STOP_TAGS = ("#breaking", "#watch")
 REJECT_SUBSTRINGS = ("…", "@")
 
 # A token ending in this suffix, in any case, is rejected by the standard and
-# fused cleaners.  It catches a retweet marker fused onto the previous word.
+# fused cleaners.  It catches an 'RT' repost marker fused onto the previous word.
 REJECT_SUFFIX = "rt"
 
 # Severity classes of the map: strict lower bounds of levels 1..7.

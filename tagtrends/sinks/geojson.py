@@ -65,8 +65,3 @@ def write_feature_collection(spark: SparkSession, features: DataFrame, root: str
         "overwrite").text(stage)
     return publish_version(spark, root, version)
 
-
-def read_feature_collection(spark: SparkSession, path: str) -> str:
-    """The text of a published FeatureCollection (for checks and readers)."""
-    rows = spark.read.text(path, wholetext=True).collect()
-    return "".join(r.value for r in rows if r.value.strip())

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from tagtrends import schemas
 from tagtrends.operators.stored import counts_as_csv_lines
 from tagtrends.plans import jobs
-from tagtrends.sinks import files, geojson
+from tagtrends.sinks import files
 from tagtrends.sinks.publish import published_versions
 from tagtrends.sources import maps, region_list
 from tagtrends.sources import tables as t
 
 
+def _read_text(spark, path):
+    rows = spark.read.text(path, wholetext=True).collect()
+    return "".join(r.value for r in rows if r.value.strip())
+
+
 def test_feature_collection_is_valid_and_keeps_order(spark, sf_small):
     frame = jobs.regional_report_frame(spark, sf_small).persist()
     root = tempfile.mkdtemp(prefix="tagtrends-geo-")
     path = jobs.publish_report(spark, frame, root, 3)
     assert published_versions(spark, root) == [3]
-    doc = json.loads(geojson.read_feature_collection(spark, f"{path}/report.geojson"))
+    doc = json.loads(_read_text(spark, f"{path}/report.geojson"))
     assert doc["type"] == "FeatureCollection"
     rows = {r.region_id: r for r in frame.collect()}
     assert len(doc["features"]) == len(rows)

@@ -22,3 +22,14 @@ def read_text_line_stream(spark: SparkSession, path: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.col("value").alias("line"),
                                     F.current_timestamp().alias("arrived_at"))
+
+
+def read_socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines relayed over a TCP socket, stamped on arrival: line, arrived_at.
+
+    The socket source keeps no replayable offsets, so a restart may miss
+    lines sent while the query was down; prefer a folder of line files when
+    every line must count.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.col("value").alias("line"), F.current_timestamp().alias("arrived_at"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagtrends.functions.severity import severity_level
 from tagtrends.operators.examples import example_posts
 from tagtrends.operators.stored import lead_topics, topics_from_ranked
+from tagtrends.session import materialize
 from tagtrends.sinks import geojson
 from tagtrends.sinks.publish import mark_complete, publish_version, staging_path
 
@@ -46,6 +47,7 @@ def assemble_report(features: DataFrame, regions: DataFrame, topics: DataFrame,
 def regional_report(features: DataFrame, regions: DataFrame, topics: DataFrame,
                     latest: DataFrame, posts: DataFrame, example_count: int = 10) -> DataFrame:
     """The report with topics from stored counts (``topics`` as region_topics_ordered)."""
+    topics = materialize(topics)
     leads = lead_topics(regions, topics)
     examples = example_posts(posts, leads, example_count, max_leads=regions.count())
     return assemble_report(features, regions, topics, latest, examples)
@@ -55,7 +57,7 @@ def regional_report_from_posts(features: DataFrame, regions: DataFrame,
                                ranked_subtopics: DataFrame, latest: DataFrame,
                                posts: DataFrame, example_count: int = 10) -> DataFrame:
     """The report with topics taken straight from posts (regional sub-topics)."""
-    topics = topics_from_ranked(ranked_subtopics)
+    topics = materialize(topics_from_ranked(ranked_subtopics))
     leads = lead_topics(regions, topics)
     examples = example_posts(posts, leads, example_count, max_leads=regions.count())
     return assemble_report(features, regions, topics, latest, examples)

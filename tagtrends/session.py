@@ -76,3 +76,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tagtrends/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small results that a plan reads several times (a region's
+    topics feed the report, the lead tags and the example search), so the
+    large input behind them is aggregated once, and a lost executor does not
+    send the job back to that input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -21,6 +21,7 @@ from tagtrends.operators.examples import examples_from_index, tag_example_index
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.stored import lead_topics, topics_from_ranked
 from tagtrends.plans.report import assemble_report, write_report_version
+from tagtrends.session import materialize
 from tagtrends.sinks.publish import published_versions, staging_path, version_path
 from tagtrends.streaming.common import path_exists, run_bounded
 
@@ -65,7 +66,7 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         stage = staging_path(root, version)
         sums.write.mode("overwrite").parquet(f"{stage}/sums")
         saved = spark.read.schema(SUMS_SCHEMA).parquet(f"{stage}/sums")
-        topics = topics_from_sums(saved)
+        topics = materialize(topics_from_sums(saved))
         examples = examples_from_index(index, lead_topics(regions, topics), n_regions)
         frame = assemble_report(features, regions, topics, latest, examples)
         write_report_version(frame, root, version)

@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
-from tagtrends.functions.hashtags import is_valid_hashtag, post_token_array
+from tagtrends.functions.hashtags import (
+    clean_hashtag,
+    is_valid_hashtag,
+    keyword_match,
+    post_token_array,
+)
 from tagtrends.operators.posts import language_filter, post_hashtags, post_tag_sets
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
+from tagtrends.operators.sizing import broadcast_checked
+from tagtrends.session import materialize
 
 
 def _located(posts: DataFrame, languages: Sequence[str] | None) -> DataFrame:
@@ -57,36 +64,78 @@ def subtopics(counts: DataFrame, skip: int = 1, k: int = 10) -> DataFrame:
 
 
 def regional_subtopics_keyword_or_box(posts: DataFrame, regions: DataFrame,
-                                      keyword_ids: DataFrame,
                                       languages: Sequence[str] = ("en",),
                                       skip: int = 1, k: int = 10,
                                       rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """Sub-topics when keyword posts count in every region and others by box.
 
     Rather than copying each keyword post to every region, keyword posts are
-    counted once (``K``) and other posts per region by box (``B``).  A region's
-    count is ``B + K``.  Its top ``skip+k`` can only hold tags it has in ``B``
-    or tags among the overall top ``skip+k`` of ``K``: any other tag has at
-    least ``skip+k`` tags ranked above it in ``K``, and each of those counts at
-    least as much in the region.  So the candidates are ``B`` joined to ``K``
-    plus the small top of ``K`` for every region.
+    counted once (``K``) and other posts per region by box (``B``); a
+    region's count is ``B + K``.  Both come from one pass: each post's tokens
+    are exploded once, giving its hashtags and whether it is a keyword post,
+    and its hashtag rows are joined
+    to the broadcast boxes plus one sentinel row with a null code, which only
+    keyword posts match.  One count per (code, tag) then holds ``B`` and, under
+    the null code, ``K``; no join on post ids and no shuffle of post text.
+
+    A region's top ``skip+k`` can only hold tags it has in ``B`` or tags among
+    the overall top ``skip+k`` of ``K``: any other tag has at least ``skip+k``
+    tags ranked above it in ``K``, and each of those counts at least as much
+    in the region.  So the candidates are ``B`` joined to ``K`` plus the small
+    top of ``K`` for every region.
     """
-    english = posts.where(language_filter(languages))
-    kw_posts = english.join(keyword_ids, "post_id", "left_semi")
-    other_posts = english.join(keyword_ids, "post_id", "left_anti")
-    k_counts = post_hashtags(kw_posts, "standard", rules).groupBy("hashtag").agg(
-        F.count(F.lit(1)).alias("k_cnt"))
-    b_counts = region_hashtag_counts(other_posts, regions, None, "standard", rules)
+    rows = _tag_rows_with_keyword_flag(posts.where(language_filter(languages)), rules)
+    box_cols = ("south", "west", "north", "east")
+    sentinel = regions.sparkSession.createDataFrame(
+        [(None, None, None, None, None)],
+        "abbr string, south double, west double, north double, east double")
+    boxes = broadcast_checked(regions.select("abbr", *box_cols).unionByName(sentinel))
+    in_box = (F.col("lat").between(F.col("south"), F.col("north"))
+              & F.col("lon").between(F.col("west"), F.col("east")))
+    matched = rows.join(boxes, (F.col("_kw") & F.col("abbr").isNull())
+                        | (~F.col("_kw") & F.col("abbr").isNotNull() & in_box))
+    counts = materialize(matched.groupBy("abbr", "hashtag").agg(
+        F.count(F.lit(1)).alias("cnt")))
+    k_counts = counts.where(F.col("abbr").isNull()).select(
+        "hashtag", F.col("cnt").alias("k_cnt"))
+    b_counts = counts.where(F.col("abbr").isNotNull())
     depth = skip + k
     top_k = rank_within(k_counts, [], by_count_then_tag("k_cnt"), "_r", 1, depth).drop("_r")
     in_b = b_counts.join(k_counts, "hashtag", "left").select(
         "abbr", "hashtag", (F.col("cnt") + F.coalesce(F.col("k_cnt"), F.lit(0))).alias("cnt"))
     # Regions x the top of K: both sides are bounded (region list, depth rows).
-    top_everywhere = regions.select("abbr").join(F.broadcast(top_k), how="cross")
-    only_k = top_everywhere.join(b_counts.select("abbr", "hashtag"), ["abbr", "hashtag"],
-                                 "left_anti").select("abbr", "hashtag",
-                                                     F.col("k_cnt").alias("cnt"))
-    return subtopics(in_b.unionByName(only_k), skip, k)
+    # A tag present in B already carries B + K there, which is at least K, so
+    # the larger of the two candidates per (region, tag) is its count.
+    top_everywhere = regions.select("abbr").join(F.broadcast(top_k), how="cross").select(
+        "abbr", "hashtag", F.col("k_cnt").alias("cnt"))
+    candidates = in_b.unionByName(top_everywhere).groupBy("abbr", "hashtag").agg(
+        F.max("cnt").alias("cnt"))
+    return subtopics(candidates, skip, k)
+
+
+def _tag_rows_with_keyword_flag(posts: DataFrame, rules: CleanerRules) -> DataFrame:
+    """Hashtag rows (post_id, lat, lon, _kw, pos, hashtag) with each post's
+    keyword flag.
+
+    Tokens are exploded once; those that are hashtags or keywords are grouped
+    per post, which also merges re-delivered copies.  A post's group is
+    bounded by its own text.
+    """
+    tokens = posts.where(F.col("text").contains("#")).select(
+        "post_id", "lat", "lon", F.posexplode(post_token_array("text")).alias("pos", "token"))
+    tok = F.col("token")
+    marked = tokens.select(
+        "post_id", "lat", "lon", "pos",
+        clean_hashtag(tok, "standard", rules).alias("hashtag"),
+        keyword_match(tok, rules).alias("_kw_token"))
+    relevant = marked.where(F.col("hashtag").isNotNull() | F.col("_kw_token"))
+    per_post = relevant.groupBy("post_id", "lat", "lon").agg(
+        F.max("_kw_token").alias("_kw"),
+        F.collect_set(F.when(F.col("hashtag").isNotNull(),
+                             F.struct("pos", "hashtag"))).alias("_tags"))
+    exploded = per_post.select("post_id", "lat", "lon", "_kw", F.explode("_tags").alias("_t"))
+    return exploded.select("post_id", "lat", "lon", "_kw", F.col("_t.pos").alias("pos"),
+                           F.col("_t.hashtag").alias("hashtag"))
 
 
 def tag_distinct_posters(posts: DataFrame, regions: DataFrame,

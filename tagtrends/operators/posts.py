@@ -166,8 +166,9 @@ def posts_in_box(posts: DataFrame, south: float, west: float, north: float,
 def keyword_posts(posts: DataFrame, rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """Posts that mention a tracked keyword, one row per post_id.
 
-    Tokens are exploded and matched in generated code; only the ids of
-    matching tokens reach the de-duplicating shuffle.
+    Tokens are exploded and matched in generated code (faster than one regex
+    over long texts); only the ids of matching tokens reach the
+    de-duplicating shuffle.
     """
     tokens = posts.where(F.col("text").isNotNull()).select(
         "post_id", F.explode(post_token_array("text")).alias("token"))

@@ -20,7 +20,7 @@ from tagtrends.operators import regions as region_ops
 from tagtrends.operators import stored as stored_ops
 from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
-from tagtrends.session import apply_runtime_conf, scratch_path
+from tagtrends.session import apply_runtime_conf, materialize, scratch_path
 from tagtrends.sinks import files as file_sinks
 from tagtrends.sources import feed, maps, region_list
 from tagtrends.sources import tables as t
@@ -199,9 +199,8 @@ def regional_subtopics(spark: SparkSession, base_dir: str) -> DataFrame:
 def regional_subtopics_keyword_or_box(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional sub-topics when keyword posts count in every region."""
     _prep(spark)
-    posts = t.posts(spark, base_dir)
-    return count_ops.regional_subtopics_keyword_or_box(
-        posts, t.regions(spark, base_dir), post_ops.keyword_posts(posts))
+    return count_ops.regional_subtopics_keyword_or_box(t.posts(spark, base_dir),
+                                                       t.regions(spark, base_dir))
 
 
 def tag_distinct_posters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,7 +419,9 @@ def counts_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- examples and the report ------------------------------------------------
 
 def _stored_topics(spark, base_dir):
-    return stored_ops.region_topics_ordered(t.tag_window_counts(spark, base_dir))
+    # Read several times per job (topics, lead tags, their examples), so it
+    # is computed once.
+    return materialize(stored_ops.region_topics_ordered(t.tag_window_counts(spark, base_dir)))
 
 
 def example_posts_per_region(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,19 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged outputs and lineage cuts all live below it,
-    so that every executor sees them and they survive executor loss.
+    so that every executor sees them and they survive executor loss.  When
+    the setting is absent, the context's checkpoint folder is used, and
+    failing that a folder below the warehouse (shared storage on a cluster)
+    becomes the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # Unset: fall back to a folder below the warehouse, which a cluster
-        # keeps on shared storage, and record it so later jobs agree.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_tagtrends_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(f"{warehouse}/_tagtrends_checkpoints")
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

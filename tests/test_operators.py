@@ -130,3 +130,15 @@ def test_example_index_gives_the_same_examples(spark, sf_small):
     direct = sorted(example_posts(posts, leads).collect())
     indexed = sorted(examples_from_index(tag_example_index(posts), leads).collect())
     assert direct == indexed
+
+
+def test_grid_join_equals_broadcast_join_on_real_posts(spark, sf_small):
+    from tagtrends.sources import tables as t
+    posts = t.posts(spark, sf_small).select("post_id", "lat", "lon").distinct()
+    regs = t.regions(spark, sf_small)
+    by_broadcast = sorted(regions.assign_regions(posts, regs).collect())
+    by_grid = sorted(regions.assign_regions(posts, regs, max_broadcast_regions=0).collect())
+    assert by_broadcast == by_grid
+    coarse = sorted(regions.assign_regions(posts, regs, max_broadcast_regions=0,
+                                           cell_degrees=7.5).collect())
+    assert coarse == by_broadcast

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtrends import schemas
 from tagtrends.operators.ranking import rank_within
 from tagtrends.streaming.common import path_exists, run_bounded
 from tagtrends.streaming.counts import dedup_posts

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtrends import schemas
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, split_tokens
 from tagtrends.operators.posts import language_filter

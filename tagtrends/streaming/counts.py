@@ -120,13 +120,17 @@ def run_running_totals(spark: SparkSession, stream: DataFrame, work: str,
 
 
 def run_late_posts(spark: SparkSession, stream: DataFrame, work: str, delay: str = "10 minutes",
+                   lag: int = 1,
                    length: str = "10 seconds") -> DataFrame:
     """Posts that come too late for their window under an event-time watermark.
 
     The watermark follows Spark's rule: after each batch it becomes the
-    greatest event time seen so far minus ``delay``, and a windowed job
-    drops a row whose window ended at or before the watermark in force when
-    the row arrives.  Each batch writes its late rows and the watermark it
+    greatest event time seen so far minus ``delay``.  A windowed aggregation
+    drops a row whose window ended at or before the watermark used for late
+    rows, which is the watermark of ``lag`` batches before (Spark judges late
+    rows one batch behind, so that chained stateful operators agree).  With
+    the default the late rows are exactly those a windowed count with the same
+    watermark drops.  Each batch writes its late rows and the watermark it
     applied.  Columns: post_id, ts, window_start, window_end, watermark.
     """
     posts = dedup_posts(stream.select("post_id", "ts"))
@@ -136,7 +140,7 @@ def run_late_posts(spark: SparkSession, stream: DataFrame, work: str, delay: str
     delay_expr = F.expr(f"INTERVAL {delay}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, marks, mark_schema).where(F.col("batch_id") < batch_id)
+        seen = read_batches(spark, marks, mark_schema).where(F.col("batch_id") < batch_id - lag)
         wm = seen.agg((F.max("max_ts") - delay_expr).alias("watermark"))
         w = F.window("ts", length)
         rows = batch.select("post_id", "ts", w.start.alias("window_start"),

@@ -87,16 +87,29 @@ def test_resume_after_stop_counts_each_file_once(spark, sf_small):
     assert got == want, diff(got, want)
 
 
-def test_late_posts_are_older_than_the_watermark(spark, sf_small):
+def test_late_posts_are_what_a_windowed_count_drops(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="tagtrends-late-")
-    files = _split_posts(spark, sf_small, folder, 4)
+    files = _split_posts(spark, sf_small, folder, 20)
     incoming = os.path.join(folder, "incoming")
     os.makedirs(incoming)
-    for f in files:
-        os.link(f, os.path.join(incoming, os.path.basename(f)))
-    stream = t.read_stream_folder(spark, incoming, "posts", max_files_per_trigger=1)
-    late = stream_counts.run_late_posts(spark, stream, os.path.join(folder, "work"), "10 minutes")
-    rows = late.collect()
-    assert rows, "the split input has posts hours late"
-    assert all(r.window_end <= r.watermark for r in rows)
-    assert all(r.batch_id >= 1 for r in rows)
+    for i, f in enumerate(files):
+        target = os.path.join(incoming, os.path.basename(f))
+        os.link(f, target)
+        # The file stream takes files in modification-time order: arrival order.
+        os.utime(target, (1_600_000_000 + 10 * i, 1_600_000_000 + 10 * i))
+
+    def stream():
+        return t.read_stream_folder(spark, incoming, "posts", max_files_per_trigger=1)
+
+    late = stream_counts.run_late_posts(spark, stream(), os.path.join(folder, "work"),
+                                        "10 minutes").collect()
+    assert all(r.window_end <= r.watermark for r in late)
+    query = (stream_counts.dedup_posts(stream().select("post_id", "ts"))
+             .withWatermark("ts", "10 minutes").groupBy(F.window("ts", "10 seconds")).count()
+             .writeStream.outputMode("append").format("noop")
+             .option("checkpointLocation", os.path.join(folder, "native"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for p in query.recentProgress for op in p["stateOperators"])
+    assert len(late) == dropped

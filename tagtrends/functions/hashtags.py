@@ -16,8 +16,6 @@ stays in whole-stage code generation with no Python worker involved.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,17 +109,6 @@ def rejection_reason(tok: Column, rules: CleanerRules = DEFAULT_RULES) -> Column
             .when(lowered.isin(*rules.stop_tags), F.lit("stop_word")))
 
 
-def hashtag_array(text: Column | str, profile: str = "standard",
-                  rules: CleanerRules = DEFAULT_RULES, *, post_text: bool = True) -> Column:
-    """All cleaned hashtags of one text, in token order, repeats kept.
-
-    Used where a per-post set of tags is needed without exploding rows.
-    """
-    tokens = post_token_array(text) if post_text else split_tokens(text)
-    kept = F.filter(tokens, lambda t: is_valid_hashtag(t, profile, rules))
-    return F.transform(kept, lambda t: normalise_hashtag(t, profile, rules))
-
-
 def keyword_match(tok: Column, rules: CleanerRules = DEFAULT_RULES) -> Column:
     """True when a token, lower-cased, is a tracked keyword, before or after
     removing one final punctuation mark."""
@@ -130,29 +117,6 @@ def keyword_match(tok: Column, rules: CleanerRules = DEFAULT_RULES) -> Column:
         *rules.aliases)
 
 
-def keyword_pattern(rules: CleanerRules = DEFAULT_RULES) -> str:
-    """Java regex for "some space-separated token is a keyword", on lower-cased
-    text whose line breaks are already spaces.
-
-    A token starts at the text start or after a space and ends at a space or
-    the very end (``\\z``, since ``$`` would also match before a final line
-    terminator); it may carry one trailing punctuation mark.
-    """
-    words = "|".join(re.escape(k) for k in sorted(rules.aliases, key=len, reverse=True))
-    marks = "".join(re.escape(p) for p in rules.punctuation)
-    return f"(?:^| )(?:{words})[{marks}]?(?= |\\z)"
-
-
-def mentions_keyword(text: Column | str, rules: CleanerRules = DEFAULT_RULES) -> Column:
-    """True when any token of a post text matches a tracked keyword.
-
-    One compiled regex over the lower-cased text, evaluated in generated
-    code; null text gives false.
-    """
-    lowered = F.lower(line_breaks_to_spaces(text))
-    return F.coalesce(lowered.rlike(keyword_pattern(rules)), F.lit(False))
-
-
 def _check_profile(profile: str) -> None:
     if profile not in PROFILES:
         raise ValueError(f"unknown cleaner profile {profile!r}; expected one of {PROFILES}")

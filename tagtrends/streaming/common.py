@@ -65,3 +65,45 @@ def read_batches(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(path)
+
+
+def read_compacted_log(spark: SparkSession, out: str, root: str, schema,
+                       combine: Callable[[DataFrame], DataFrame],
+                       upto: int | None = None) -> DataFrame:
+    """A batch log read through its newest compaction.
+
+    ``combine`` folds log rows (with their ``batch_id``) into the result.
+    The newest compacted version (written by ``compact_log``) replaces every
+    batch up to its number; only later batches are read, and the filter on
+    ``batch_id`` prunes the older partitions.
+    """
+    from tagtrends.sinks.publish import published_versions, version_path
+    versions = [v for v in published_versions(spark, root) if upto is None or v <= upto]
+    recent = read_batches(spark, out, schema)
+    if versions:
+        v = versions[-1]
+        base = spark.read.schema(schema).parquet(version_path(root, v))
+        recent = recent.where(F.col("batch_id") > v)
+        rows = base.unionByName(recent)
+    else:
+        rows = recent
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    return combine(rows)
+
+
+def compact_log(spark: SparkSession, out: str, root: str, schema,
+                combine: Callable[[DataFrame], DataFrame], batch_id: int, every: int) -> None:
+    """Every ``every`` batches, fold the log up to ``batch_id`` into
+    ``root/version=batch_id`` (published atomically; a replay finds it done)."""
+    from tagtrends.sinks.publish import mark_complete, publish_version, staging_path, version_path
+    if every <= 0 or (batch_id + 1) % every != 0:
+        return
+    if path_exists(spark, version_path(root, batch_id)):
+        return
+    folded = read_compacted_log(spark, out, root, schema, combine, upto=batch_id)
+    stage = staging_path(root, batch_id)
+    folded.withColumn("batch_id", F.lit(batch_id).cast("long")).select(
+        *schema.fieldNames()).write.mode("overwrite").parquet(stage)
+    mark_complete(spark, stage)
+    publish_version(spark, root, batch_id)

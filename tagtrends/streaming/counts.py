@@ -21,7 +21,13 @@ from pyspark.sql import types as T
 from tagtrends import schemas
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, post_token_array
-from tagtrends.streaming.common import read_batches, run_bounded, write_batch
+from tagtrends.streaming.common import (
+    compact_log,
+    read_batches,
+    read_compacted_log,
+    run_bounded,
+    write_batch,
+)
 
 WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -63,23 +69,34 @@ def summed_increments(increments: DataFrame, keys: tuple[str, ...] = ()) -> Data
         F.sum("cnt").alias("cnt"))
 
 
+def _sum_log(rows: DataFrame) -> DataFrame:
+    return summed_increments(rows).withColumn("batch_id", F.lit(None).cast("long"))
+
+
 def run_window_counts(spark: SparkSession, stream: DataFrame, work: str,
                       length: str = "10 seconds", slide: str | None = None,
-                      rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+                      rules: CleanerRules = DEFAULT_RULES,
+                      compact_every: int = 100) -> DataFrame:
     """One bounded run of the windowed count over a Parquet post stream.
 
     ``work`` holds the checkpoint and the increments; calling again with the
-    same ``work`` resumes.  Returns the counts over everything seen so far.
+    same ``work`` resumes.  Every ``compact_every`` batches the increments so
+    far are folded into one compacted version, so the final read does not
+    grow with the number of batches.  Returns the counts over everything
+    seen so far.
     """
     posts = dedup_posts(stream.select("post_id", "ts", "text"))
-    out = f"{work}/increments"
+    out, compacted = f"{work}/increments", f"{work}/compacted"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = window_counts(tag_occurrences(batch, rules), length, slide)
         write_batch(counts, out, batch_id)
+        compact_log(spark, out, compacted, WINDOW_COUNT_SCHEMA, _sum_log, batch_id,
+                    compact_every)
 
     run_bounded(posts, f"{work}/checkpoint", on_batch)
-    return summed_increments(read_batches(spark, out, WINDOW_COUNT_SCHEMA))
+    return read_compacted_log(spark, out, compacted, WINDOW_COUNT_SCHEMA,
+                              _sum_log).drop("batch_id")
 
 
 def run_dedup_posts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -95,28 +112,33 @@ def run_dedup_posts(spark: SparkSession, stream: DataFrame, work: str) -> DataFr
     return read_batches(spark, out, schema).drop("batch_id")
 
 
+def _newest_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hashtag").agg(F.max_by("cnt", "batch_id").alias("cnt"),
+                                       F.max("batch_id").alias("batch_id"))
+
+
 def run_running_totals(spark: SparkSession, stream: DataFrame, work: str,
-                       rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+                       rules: CleanerRules = DEFAULT_RULES,
+                       compact_every: int = 100) -> DataFrame:
     """All-time totals per tag; each batch writes the totals it changed.
 
-    Returns the newest total of every tag.
+    Every ``compact_every`` batches the newest totals so far are folded into
+    one compacted version.  Returns the newest total of every tag.
     """
     posts = dedup_posts(stream.select("post_id", "ts", "text"))
     totals = tag_occurrences(posts, rules, keep=()).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("cnt"))
-    out = f"{work}/updates"
+    out, compacted = f"{work}/updates", f"{work}/compacted"
+    schema = T.StructType([T.StructField("hashtag", T.StringType()),
+                           T.StructField("cnt", T.LongType()),
+                           T.StructField("batch_id", T.LongType())])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
+        compact_log(spark, out, compacted, schema, _newest_totals, batch_id, compact_every)
 
     run_bounded(totals, f"{work}/checkpoint", on_batch, output_mode="update")
-    schema = T.StructType([T.StructField("hashtag", T.StringType()),
-                           T.StructField("cnt", T.LongType()),
-                           T.StructField("batch_id", T.LongType())])
-    updates = read_batches(spark, out, schema)
-    newest = updates.groupBy("hashtag").agg(
-        F.max_by("cnt", "batch_id").alias("cnt"))
-    return newest
+    return read_compacted_log(spark, out, compacted, schema, _newest_totals).drop("batch_id")
 
 
 def run_late_posts(spark: SparkSession, stream: DataFrame, work: str, delay: str = "10 minutes",

@@ -113,3 +113,26 @@ def test_late_posts_are_what_a_windowed_count_drops(spark, sf_small):
     dropped = sum(op.get("numRowsDroppedByWatermark", 0)
                   for p in query.recentProgress for op in p["stateOperators"])
     assert len(late) == dropped
+
+
+def test_compacted_logs_give_the_same_results(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="tagtrends-compact-")
+    files = _split_posts(spark, sf_small, folder, 5)
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    for i, f in enumerate(files):
+        target = os.path.join(incoming, os.path.basename(f))
+        os.link(f, target)
+        os.utime(target, (1_600_000_000 + 10 * i, 1_600_000_000 + 10 * i))
+
+    def stream():
+        return t.read_stream_folder(spark, incoming, "posts", max_files_per_trigger=1)
+
+    work = os.path.join(folder, "windows")
+    windows = stream_counts.run_window_counts(spark, stream(), work, compact_every=2)
+    assert len(os.listdir(os.path.join(work, "compacted"))) >= 2
+    con = duck(sf_small)
+    assert spark_rows(windows) == duck_rows(con, streaming_sql.STREAM_TUMBLING_TAG_COUNTS)
+    totals = stream_counts.run_running_totals(spark, stream(), os.path.join(folder, "totals"),
+                                              compact_every=2)
+    assert spark_rows(totals) == duck_rows(con, streaming_sql.STREAM_RUNNING_TAG_TOTALS)

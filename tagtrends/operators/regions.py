@@ -41,14 +41,16 @@ def assign_regions(points: DataFrame, regions: DataFrame,
                    region_cols: Sequence[str] = ("abbr",),
                    lat: str = "lat", lon: str = "lon",
                    max_broadcast_regions: int = MAX_BROADCAST_REGIONS,
-                   cell_degrees: float = GRID_CELL_DEGREES) -> DataFrame:
+                   cell_degrees: float = GRID_CELL_DEGREES,
+                   region_count: int | None = None) -> DataFrame:
     """Rows of ``points`` paired with each region whose box holds them.
 
     Adds ``region_cols`` to each row; rows in no box, or with a null
-    coordinate, are dropped.
+    coordinate, are dropped.  ``region_count``, when known (a stream counts
+    its static region list once), saves counting it again.
     """
     boxes = _boxes(regions, region_cols)
-    n_boxes = boxes.count()
+    n_boxes = boxes.count() if region_count is None else region_count
     plat, plon = F.col(lat), F.col(lon)
     if n_boxes <= max_broadcast_regions:
         joined = points.join(F.broadcast(boxes), _in_box(plat, plon), "inner")

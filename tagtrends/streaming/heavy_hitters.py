@@ -72,6 +72,7 @@ def run_stream_heavy_hitters(spark: SparkSession, stream: DataFrame, regions: Da
                                          version_path)
     posts = dedup_posts(stream)
     root = f"{work}/summaries"
+    n_regions = regions.count()
 
     def load(version):
         if version is None:
@@ -87,7 +88,8 @@ def run_stream_heavy_hitters(spark: SparkSession, stream: DataFrame, regions: Da
             return
         done = [v for v in _versions(spark, root) if v < version]
         summary, totals = load(done[-1] if done else None)
-        counts = regional_occurrences(batch, regions).groupBy("abbr", "hashtag").agg(
+        counts = regional_occurrences(batch, regions, region_count=n_regions).groupBy(
+            "abbr", "hashtag").agg(
             F.count(F.lit(1)).alias("cnt")).persist()
         new_summary = merge_summaries(summary, counts, k)
         new_totals = totals.unionByName(counts.groupBy("abbr").agg(

@@ -37,20 +37,22 @@ REGION_WINDOW_SCHEMA = T.StructType([
 
 
 def regional_occurrences(posts: DataFrame, regions: DataFrame, languages=("en",),
-                         rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+                         rules: CleanerRules = DEFAULT_RULES,
+                         region_count: int | None = None) -> DataFrame:
     """(abbr, ts, hashtag) for each standard tag of de-duplicated posts, per
     region whose box holds the post."""
     chosen = posts.where(language_filter(languages)).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
     tags = tag_occurrences(chosen, rules, keep=("ts", "lat", "lon"))
-    return assign_regions(tags, regions).drop("lat", "lon")
+    return assign_regions(tags, regions, region_count=region_count).drop("lat", "lon")
 
 
 def regional_window_counts(posts: DataFrame, regions: DataFrame, length: str = "10 seconds",
-                           languages=("en",), rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+                           languages=("en",), rules: CleanerRules = DEFAULT_RULES,
+                           region_count: int | None = None) -> DataFrame:
     """Counts per region, window and tag of de-duplicated posts."""
-    return window_counts(regional_occurrences(posts, regions, languages, rules), length,
-                         keys=("abbr",))
+    return window_counts(regional_occurrences(posts, regions, languages, rules, region_count),
+                         length, keys=("abbr",))
 
 
 def latest_window_update(previous: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
@@ -85,9 +87,10 @@ def run_latest_region_snapshot(spark: SparkSession, stream: DataFrame, regions:
     """
     posts = dedup_posts(stream)
     snap = f"{work}/snapshot"
+    n_regions = regions.count()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = regional_window_counts(batch, regions, length)
+        inc = regional_window_counts(batch, regions, length, region_count=n_regions)
         previous = read_snapshot(spark, snap)
         rows = latest_window_update(previous, inc, batch_id).checkpoint(eager=True)
         if not rows.isEmpty():
@@ -159,8 +162,11 @@ def run_feed_region_windows(spark: SparkSession, stream: DataFrame, quarantine_s
     table = f"{work}/region_counts"
     quarantine = f"{work}/quarantine"
 
+    n_regions = regions.count()
+
     def on_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = regional_window_counts(batch.where(F.col("ts").isNotNull()), regions, length)
+        counts = regional_window_counts(batch.where(F.col("ts").isNotNull()), regions, length,
+                                        region_count=n_regions)
         write_batch(counts, table, batch_id, partition_cols=("abbr",))
 
     def on_bad(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,9 @@
 """Example posts for each region's lead topic, and the rotating sample.
 
 A region's lead tag is searched over all posts, ignoring case, so regions
-that share a lead tag share examples.  The lead tags are one per region, so
+that share a lead tag share examples.  Hashtag rows are not de-duplicated up
+front: the join to the lead tags keeps only a sliver of them, and copies of
+a post tie in the ranking and are dropped after it.  The lead tags are one per region, so
 they are a small broadcast side (counted before it is broadcast); the post
 side never shuffles before the per-tag top-n, which runs as a ``WindowGroupLimit``: each task keeps its
 own newest n posts per tag and only those move.
@@ -36,7 +38,7 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
     distinct_keys = _small(keys.select("_key").distinct(), max_leads)
-    rows = post_hashtags(posts, "standard", rules, keep=("ts",)).select(
+    rows = post_hashtags(posts, "standard", rules, keep=("ts",), dedup=False).select(
         "post_id", "ts", F.lower("hashtag").alias("_key"))
     if require_tag is None:
         hits = rows.join(distinct_keys, "_key", "inner")
@@ -94,7 +96,7 @@ def tag_example_index(posts: DataFrame, n: int = 10,
     per-tag top-n runs as a ``WindowGroupLimit``, so the busiest tag sends at
     most n rows per task.
     """
-    rows = post_hashtags(posts, "standard", rules, keep=("ts",)).select(
+    rows = post_hashtags(posts, "standard", rules, keep=("ts",), dedup=False).select(
         "post_id", "ts", F.lower("hashtag").alias("_key"))
     w = Window.partitionBy("_key").orderBy(F.col("ts").desc(), F.col("post_id").desc())
     newest = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)

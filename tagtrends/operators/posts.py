@@ -55,17 +55,18 @@ def _hash_tokens(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def post_hashtags(posts: DataFrame, profile: str = "standard",
                   rules: CleanerRules = DEFAULT_RULES,
-                  keep: Sequence[str] = ()) -> DataFrame:
+                  keep: Sequence[str] = (), dedup: bool = True) -> DataFrame:
     """Each kept hashtag of each post under ``profile``, one row per occurrence.
 
     Columns: post_id, pos, hashtag and the ``keep`` columns.  Copies of a post
-    count once.
+    count once; with ``dedup=False`` they are left in, for callers that drop
+    them later on far fewer rows.
     """
     tokens = _hash_tokens(posts, keep)
     kept = tokens.where(is_valid_hashtag(F.col("token"), profile, rules)).select(
         "post_id", "pos", normalise_hashtag(F.col("token"), profile, rules).alias("hashtag"),
         *keep)
-    return kept.distinct()
+    return kept.distinct() if dedup else kept
 
 
 def post_tag_sets(posts: DataFrame, profile: str = "standard",

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import bpe, decontamination, fingerprints, language, quality, shards, token_counts, url_filter
+from tagtrends.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    language,
+    near_duplicates,
+    passages,
+    quality,
+    shards,
+    token_counts,
+    url_filter,
+)
 
 LONGEST_SEQUENCE = 512
 SHARDS = 40
@@ -29,6 +40,18 @@ def fold(parts: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """List every passage of 50 words or more that an earlier document already has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return passages.repeats(docs).drop("row_key")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of near duplicates, and the one that stands for it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.classes(docs).drop("row_key")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language from prototypes of three quarters of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold(4) == 2)

@@ -46,10 +46,11 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """Powers of a fixed odd number modulo 2^64, or of its inverse, from 1 on."""
+    steps = np.full(n, pow(_BASE, -1, 2**64) if inverse else _BASE, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -69,8 +70,8 @@ def split_words(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     # a polynomial over the bytes, shifted back to the word's own start
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * _powers(n, _BASE), out=total[1:])
-    back = _powers(n, pow(_BASE, -1, 2**64))
+    np.cumsum(values * powers(n), out=total[1:])
+    back = powers(n, inverse=True)
     hashes = mix((total[end] - total[start]) * back[start])
     return Words(hashes, start, end, np.searchsorted(start, offsets), offsets)
 

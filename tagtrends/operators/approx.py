@@ -24,11 +24,14 @@ from tagtrends.operators.ranking import by_count_then_tag, rank_within
 
 
 def approx_distinct_posters(posts: DataFrame, regions: DataFrame,
-                            languages: Sequence[str] = ("en",), rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per region and tag: abbr, hashtag, est_posters."""
+                            languages: Sequence[str] = ("en",), lg_k: int = 14) -> DataFrame:
+    """Estimated distinct authors per region and tag: abbr, hashtag, est_posters.
+
+    The sketch counts small groups exactly; its relative error is about 0.8%.
+    """
     rows = regional_tag_rows(posts, regions, languages, keep=("user_id",))
     return rows.groupBy("abbr", "hashtag").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_posters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("est_posters"))
 
 
 def approx_top_hashtags(posts: DataFrame, regions: DataFrame, k: int = 10,

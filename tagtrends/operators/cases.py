@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import NO_DATA
 from tagtrends.functions.severity import severity_colour, severity_label, severity_level
-from tagtrends.operators.sizing import broadcast_checked
 
 CASE_COLUMNS = ("county_id", "county_name", "state", "date", "confirmed_cases", "deaths")
 
@@ -99,14 +98,15 @@ def region_detail_lookup(requests: DataFrame, features: DataFrame, regions: Data
     """Typed region names answered with latest cases and deaths, or 'No Data'.
 
     A name matches a map feature by exact equality; the feature's region is
-    the one with ``region_id = id``.  Everything missing becomes 'No Data'.
+    the one with ``region_id = id``; of features with
+    one name the smallest id counts.  Everything missing becomes 'No Data'.
     """
-    names = features.select(F.col("name").alias("region_name"), F.col("id").alias("region_id"))
+    names = features.groupBy(F.col("name").alias("region_name")).agg(F.min("id").alias("region_id"))
     by_name = names.join(regions.select("region_id", "abbr"), "region_id", "left")
     totals = latest.select(F.col("state").alias("abbr"), "confirmed_cases", "deaths")
     answers = by_name.join(totals, "abbr", "left").select("region_name", "confirmed_cases",
                                                           "deaths")
-    joined = requests.join(broadcast_checked(answers), "region_name", "left")
+    joined = requests.join(answers, "region_name", "left")
 
     def text(c):
         return F.coalesce(F.col(c).cast("string"), F.lit(NO_DATA)).alias(c)

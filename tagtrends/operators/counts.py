@@ -23,7 +23,6 @@ from tagtrends.functions.hashtags import (
 from tagtrends.operators.posts import language_filter, post_hashtags, post_tag_sets
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
-from tagtrends.operators.sizing import broadcast_checked
 from tagtrends.session import materialize
 
 
@@ -71,12 +70,8 @@ def regional_subtopics_keyword_or_box(posts: DataFrame, regions: DataFrame,
 
     Rather than copying each keyword post to every region, keyword posts are
     counted once (``K``) and other posts per region by box (``B``); a
-    region's count is ``B + K``.  Both come from one pass: each post's tokens
-    are exploded once, giving its hashtags and whether it is a keyword post,
-    and its hashtag rows are joined
-    to the broadcast boxes plus one sentinel row with a null code, which only
-    keyword posts match.  One count per (code, tag) then holds ``B`` and, under
-    the null code, ``K``; no join on post ids and no shuffle of post text.
+    region's count is ``B + K``.  Each post's tokens are exploded once, giving its
+    hashtags and whether it is a keyword post; no shuffle carries post text.
 
     A region's top ``skip+k`` can only hold tags it has in ``B`` or tags among
     the overall top ``skip+k`` of ``K``: any other tag has at least ``skip+k``
@@ -85,16 +80,9 @@ def regional_subtopics_keyword_or_box(posts: DataFrame, regions: DataFrame,
     top of ``K`` for every region.
     """
     rows = _tag_rows_with_keyword_flag(posts.where(language_filter(languages)), rules)
-    box_cols = ("south", "west", "north", "east")
-    sentinel = regions.sparkSession.createDataFrame(
-        [(None, None, None, None, None)],
-        "abbr string, south double, west double, north double, east double")
-    boxes = broadcast_checked(regions.select("abbr", *box_cols).unionByName(sentinel))
-    in_box = (F.col("lat").between(F.col("south"), F.col("north"))
-              & F.col("lon").between(F.col("west"), F.col("east")))
-    matched = rows.join(boxes, (F.col("_kw") & F.col("abbr").isNull())
-                        | (~F.col("_kw") & F.col("abbr").isNotNull() & in_box))
-    counts = materialize(matched.groupBy("abbr", "hashtag").agg(
+    by_box = assign_regions(rows.where(~F.col("_kw")), regions).select("abbr", "hashtag")
+    everywhere = rows.where("_kw").select(F.lit(None).cast("string").alias("abbr"), "hashtag")
+    counts = materialize(by_box.unionByName(everywhere).groupBy("abbr", "hashtag").agg(
         F.count(F.lit(1)).alias("cnt")))
     k_counts = counts.where(F.col("abbr").isNull()).select(
         "hashtag", F.col("cnt").alias("k_cnt"))

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.operators.posts import post_hashtags
-from tagtrends.operators.sizing import MAX_BROADCAST_ROWS, broadcast_checked
 
 
 def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
                   require_tag: str | None = None,
-                  rules: CleanerRules = DEFAULT_RULES,
-                  max_leads: int | None = None) -> DataFrame:
+                  rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """Up to ``n`` newest posts carrying each region's lead tag.
 
     ``leads`` has abbr and lead_hashtag.  A post matches when one of its
@@ -30,14 +28,10 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
     often it repeats the tag or was delivered.  With ``require_tag`` a match
     must also carry that tag (compared in lower case).  Order is ts then
     post_id, both descending.  Columns: abbr, example_ids (decimal strings).
-
-    ``max_leads`` is a known bound on the rows of ``leads`` (one per region
-    when they come from ``lead_topics``); without it the lead tags are
-    counted before they are broadcast.
     """
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
-    distinct_keys = _small(keys.select("_key").distinct(), max_leads)
+    distinct_keys = keys.select("_key").distinct()
     rows = post_hashtags(posts, "standard", rules, keep=("ts",), dedup=False).select(
         "post_id", "ts", F.lower("hashtag").alias("_key"))
     if require_tag is None:
@@ -46,9 +40,8 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
         # Keep only rows of a lead tag or the required tag (a key set bounded
         # by the region count), then decide per post in one grouped pass.
         required = require_tag.lower()
-        wanted = _small(keys.select("_key").unionByName(
-            keys.sparkSession.createDataFrame([(required,)], "_key string")).distinct(),
-            None if max_leads is None else max_leads + 1)
+        wanted = keys.select("_key").unionByName(
+            keys.sparkSession.createDataFrame([(required,)], "_key string")).distinct()
         candidates = rows.join(wanted, "_key", "inner")
         per_post = candidates.groupBy("post_id", "ts").agg(
             F.collect_set("_key").alias("_keys"),
@@ -66,12 +59,6 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
     return keys.join(per_key, "_key").select("abbr", ids.alias("example_ids"))
 
 
-def _small(df: DataFrame, bound: int | None) -> DataFrame:
-    if bound is not None and bound <= MAX_BROADCAST_ROWS:
-        return F.broadcast(df)
-    return broadcast_checked(df)
-
-
 def rotating_sample(examples: DataFrame, start: int = 0, slots: int = 4) -> DataFrame:
     """``slots`` consecutive ids per region from ``start``, wrapping round.
 
@@ -103,12 +90,11 @@ def tag_example_index(posts: DataFrame, n: int = 10,
     return newest.select("_key", "_r", "post_id").distinct()
 
 
-def examples_from_index(index: DataFrame, leads: DataFrame,
-                        max_leads: int | None = None) -> DataFrame:
+def examples_from_index(index: DataFrame, leads: DataFrame) -> DataFrame:
     """Example ids per region from a ``tag_example_index``: abbr, example_ids."""
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
-    wanted = _small(keys.select("_key").distinct(), max_leads)
+    wanted = keys.select("_key").distinct()
     per_key = index.join(wanted, "_key").groupBy("_key").agg(
         F.array_sort(F.collect_list(F.struct("_r", "post_id"))).alias("_ids"))
     ids = F.transform("_ids", lambda x: x["post_id"].cast("string"))

@@ -1,16 +1,10 @@
 """Assigning posts to regions by bounding box, and checks on the region list.
 
 A post belongs to every region whose box holds it, edges included, so
-overlapping boxes both count it.  Region assignment is a range join:
-
-* the region list is a small dimension (tens of rows), so it is broadcast
-  and the join runs as a broadcast nested loop on the posts' own partitions,
-  with no shuffle of posts;
-* the broadcast is taken only after counting the list.  Above
-  ``max_broadcast_regions`` boxes the join switches to an equi-join on grid
-  cells: each box is expanded to the cells it touches, each point falls in
-  one cell, and the box test runs on the matched pairs.  That plan shuffles
-  on the cell and lets adaptive execution split a hot cell.
+overlapping boxes both count it.  Every box is expanded to the grid cells that it
+touches, and every point lies in one cell, so posts meet only the boxes of their
+cell in an equi-join.  Spark broadcasts the cells while they are small and
+otherwise shuffles on the cell and can split a hot one.
 """
 
 from __future__ import annotations
@@ -20,92 +14,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.operators.sizing import broadcast_checked
-
-MAX_BROADCAST_REGIONS = 10_000
 GRID_CELL_DEGREES = 1.0
 
 _BOX = ("south", "west", "north", "east")
 
 
-def _boxes(regions: DataFrame, region_cols: Sequence[str]) -> DataFrame:
-    return regions.select(*region_cols, *[F.col(c).alias(f"_r_{c}") for c in _BOX])
+def _cells(regions: DataFrame, region_cols: Sequence[str], cell: float) -> DataFrame:
+    """The boxes, one row per grid cell that they touch."""
+    def span(low, high):
+        return F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+    boxes = regions.where(F.col("south") <= F.col("north")).where(F.col("west") <= F.col("east")).select(
+        *region_cols, *[F.col(c).alias(f"_r_{c}") for c in _BOX])
+    return boxes.select("*", span("_r_south", "_r_north").alias("_cy")).select(
+        "*", span("_r_west", "_r_east").alias("_cx"))
 
 
-def _in_box(lat: Column, lon: Column) -> Column:
-    return (lat.between(F.col("_r_south"), F.col("_r_north"))
+def _holds(lat: Column, lon: Column, cell: float) -> Column:
+    """Whether a row of ``_cells`` is the point's cell and its box holds the point."""
+    return ((F.floor(lat / cell) == F.col("_cy")) & (F.floor(lon / cell) == F.col("_cx"))
+            & lat.between(F.col("_r_south"), F.col("_r_north"))
             & lon.between(F.col("_r_west"), F.col("_r_east")))
 
 
 def assign_regions(points: DataFrame, regions: DataFrame,
                    region_cols: Sequence[str] = ("abbr",),
                    lat: str = "lat", lon: str = "lon",
-                   max_broadcast_regions: int = MAX_BROADCAST_REGIONS,
-                   cell_degrees: float = GRID_CELL_DEGREES,
-                   region_count: int | None = None) -> DataFrame:
+                   cell_degrees: float = GRID_CELL_DEGREES) -> DataFrame:
     """Rows of ``points`` paired with each region whose box holds them.
 
     Adds ``region_cols`` to each row; rows in no box, or with a null
-    coordinate, are dropped.  ``region_count``, when known (a stream counts
-    its static region list once), saves counting it again.
+    coordinate, are dropped.
     """
-    boxes = _boxes(regions, region_cols)
-    n_boxes = boxes.count() if region_count is None else region_count
-    plat, plon = F.col(lat), F.col(lon)
-    if n_boxes <= max_broadcast_regions:
-        joined = points.join(F.broadcast(boxes), _in_box(plat, plon), "inner")
-    else:
-        joined = _grid_join(points, boxes, plat, plon, cell_degrees)
-    return joined.drop(*[f"_r_{c}" for c in _BOX])
-
-
-def _grid_join(points: DataFrame, boxes: DataFrame, plat: Column, plon: Column,
-               cell: float) -> DataFrame:
-    cells = boxes.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_r_south") / cell),
-                             F.floor(F.col("_r_north") / cell))).alias("_cy"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_r_west") / cell),
-                             F.floor(F.col("_r_east") / cell))).alias("_cx"),
-    )
-    located = points.where(plat.isNotNull() & plon.isNotNull()).select(
-        "*", F.floor(plat / cell).alias("_py"), F.floor(plon / cell).alias("_px"))
-    joined = located.join(cells, (F.col("_py") == F.col("_cy")) & (F.col("_px") == F.col("_cx")))
-    return joined.where(_in_box(plat, plon)).drop("_py", "_px", "_cy", "_cx")
+    cells = _cells(regions, region_cols, cell_degrees)
+    joined = points.join(cells, _holds(F.col(lat), F.col(lon), cell_degrees))
+    return joined.drop("_cy", "_cx", *[f"_r_{c}" for c in _BOX])
 
 
 def in_any_region(points: DataFrame, regions: DataFrame, lat: str = "lat",
                   lon: str = "lon") -> DataFrame:
     """Rows of ``points`` lying in at least one box (each row once)."""
-    boxes = _boxes(regions, ())
-    if boxes.count() <= MAX_BROADCAST_REGIONS:
-        return points.join(F.broadcast(boxes), _in_box(F.col(lat), F.col(lon)), "left_semi")
-    hit = assign_regions(points.select("post_id", lat, lon), regions.withColumn(
-        "_any", F.lit(1)), region_cols=("_any",)).select("post_id").distinct()
-    return points.join(hit, "post_id", "left_semi")
+    return points.join(_cells(regions, (), GRID_CELL_DEGREES),
+                       _holds(F.col(lat), F.col(lon), GRID_CELL_DEGREES), "left_semi")
 
 
 def outside_all_regions(points: DataFrame, regions: DataFrame, lat: str = "lat",
                         lon: str = "lon") -> DataFrame:
     """Rows of ``points`` with both coordinates and in no box."""
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    boxes = _boxes(regions, ())
-    if boxes.count() <= MAX_BROADCAST_REGIONS:
-        return located.join(F.broadcast(boxes), _in_box(F.col(lat), F.col(lon)), "left_anti")
-    inside = in_any_region(located, regions, lat, lon).select("post_id").distinct()
-    return located.join(inside, "post_id", "left_anti")
+    return located.join(_cells(regions, (), GRID_CELL_DEGREES),
+                        _holds(F.col(lat), F.col(lon), GRID_CELL_DEGREES), "left_anti")
 
 
 def posts_to_regions(posts: DataFrame, regions: DataFrame, mode: str = "box",
                      keyword_ids: DataFrame | None = None) -> DataFrame:
     """(post_id, abbr) for every post and region it belongs to.
 
-    ``mode``: ``box`` (box holds the point), ``box_and_keyword`` (keyword posts
-    only, by box) or ``box_or_keyword`` (by box, and every keyword post to
-    every region).  ``keyword_ids`` is the one-column post_id frame of
-    keyword posts, needed by the two keyword modes.
+    ``mode``: ``box`` (box holds the point) or ``box_and_keyword`` (keyword posts
+    only, by box).  ``keyword_ids`` is the one-column post_id frame of keyword
+    posts, needed by the second.
     """
     located = posts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "post_id", "lat", "lon").distinct()
@@ -116,30 +82,20 @@ def posts_to_regions(posts: DataFrame, regions: DataFrame, mode: str = "box",
     if mode == "box_and_keyword":
         kw_located = located.join(keyword_ids, "post_id", "left_semi")
         return assign_regions(kw_located, regions).select("post_id", "abbr")
-    if mode == "box_or_keyword":
-        non_kw = located.join(keyword_ids, "post_id", "left_anti")
-        by_box = assign_regions(non_kw, regions).select("post_id", "abbr")
-        # Every keyword post goes to every region: the output itself is that
-        # product, and the region side is the small broadcast dimension.
-        everywhere = keyword_ids.join(broadcast_checked(regions.select("abbr")), how="cross")
-        return by_box.unionByName(everywhere)
     raise ValueError(f"unknown mode {mode!r}")
 
 
 def overlapping_region_boxes(regions: DataFrame) -> DataFrame:
     """Unordered pairs of regions whose boxes overlap with positive area.
 
-    Columns: abbr_a, abbr_b, overlap_deg2.  The region list is a small
-    dimension (counted first), so the self-join on ``abbr_a < abbr_b`` is a
-    broadcast nested loop over its own rows.
+    Columns: abbr_a, abbr_b, overlap_deg2.  Only boxes that share a grid cell meet.
     """
-    a = regions.select(*[F.col(c).alias(f"a_{c}") for c in ("abbr", *_BOX)])
-    b = regions.select(*[F.col(c).alias(f"b_{c}") for c in ("abbr", *_BOX)])
-    lo_lat = F.greatest("a_south", "b_south")
-    hi_lat = F.least("a_north", "b_north")
-    lo_lon = F.greatest("a_west", "b_west")
-    hi_lon = F.least("a_east", "b_east")
-    pairs = a.join(broadcast_checked(b), (F.col("a_abbr") < F.col("b_abbr"))
-                   & (lo_lat < hi_lat) & (lo_lon < hi_lon))
-    return pairs.select(F.col("a_abbr").alias("abbr_a"), F.col("b_abbr").alias("abbr_b"),
-                        ((hi_lat - lo_lat) * (hi_lon - lo_lon)).alias("overlap_deg2"))
+    cells = _cells(regions, ("abbr",), GRID_CELL_DEGREES)
+    a = cells.select(*[F.col(c).alias(f"a{c}") for c in cells.columns])
+    b = cells.select(*[F.col(c).alias(f"b{c}") for c in cells.columns])
+    height = F.least("a_r_north", "b_r_north") - F.greatest("a_r_south", "b_r_south")
+    width = F.least("a_r_east", "b_r_east") - F.greatest("a_r_west", "b_r_west")
+    met = a.join(b, (F.col("a_cy") == F.col("b_cy")) & (F.col("a_cx") == F.col("b_cx"))
+                 & (F.col("aabbr") < F.col("babbr")) & (height > 0) & (width > 0))
+    return met.select(F.col("aabbr").alias("abbr_a"), F.col("babbr").alias("abbr_b"),
+                      (height * width).alias("overlap_deg2")).distinct()

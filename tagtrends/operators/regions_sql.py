@@ -12,11 +12,6 @@ POSTS_TO_REGIONS_BOX_AND_KEYWORD = f"""WITH {_KW}
 SELECT DISTINCT p.post_id, r.abbr FROM posts p JOIN regions r ON {IN_BOX}
 WHERE p.post_id IN (SELECT post_id FROM kw)"""
 
-POSTS_TO_REGIONS_BOX_OR_KEYWORD = f"""WITH {_KW}
-SELECT DISTINCT p.post_id, r.abbr FROM posts p JOIN regions r ON {IN_BOX}
-UNION
-SELECT kw.post_id, r.abbr FROM kw CROSS JOIN regions r"""
-
 POSTS_OUTSIDE_REGIONS = f"""SELECT DISTINCT post_id, lat, lon FROM posts p
 WHERE lat IS NOT NULL AND lon IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM regions r WHERE {IN_BOX})"""

@@ -134,13 +134,6 @@ def posts_to_regions_box(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_ops.posts_to_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
-def posts_to_regions_box_or_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts by box, plus every keyword post in every region."""
-    _prep(spark)
-    posts = t.posts(spark, base_dir)
-    return region_ops.posts_to_regions(posts, t.regions(spark, base_dir), "box_or_keyword",
-                                       post_ops.keyword_posts(posts))
-
 
 def posts_to_regions_box_and_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword posts paired with the regions whose boxes hold them."""
@@ -315,7 +308,7 @@ def export_counts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = stored_ops.counts_as_csv_lines(t.tag_window_counts(spark, base_dir))
     out = scratch_path(spark, "counts_csv")
     file_sinks.write_lines(lines, out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return lines.toDF("line")  # a tag may hold a line break, so the file can't be read back row by row
 
 
 # --- case reports -----------------------------------------------------------
@@ -429,7 +422,7 @@ def example_posts_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     _prep(spark)
     regions = t.regions(spark, base_dir)
     leads = stored_ops.lead_topics(regions, _stored_topics(spark, base_dir))
-    return example_posts(t.posts(spark, base_dir), leads, 10, max_leads=regions.count())
+    return example_posts(t.posts(spark, base_dir), leads, 10)
 
 
 def example_posts_with_covid_tag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,8 +430,7 @@ def example_posts_with_covid_tag(spark: SparkSession, base_dir: str) -> DataFram
     _prep(spark)
     regions = t.regions(spark, base_dir)
     leads = stored_ops.lead_topics(regions, _stored_topics(spark, base_dir))
-    return example_posts(t.posts(spark, base_dir), leads, 20, require_tag="#covid19",
-                         max_leads=regions.count())
+    return example_posts(t.posts(spark, base_dir), leads, 20, require_tag="#covid19")
 
 
 def rotating_example_sample(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:

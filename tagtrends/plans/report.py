@@ -46,10 +46,12 @@ def assemble_report(features: DataFrame, regions: DataFrame, topics: DataFrame,
 
 def regional_report(features: DataFrame, regions: DataFrame, topics: DataFrame,
                     latest: DataFrame, posts: DataFrame, example_count: int = 10) -> DataFrame:
-    """The report with topics from stored counts (``topics`` as region_topics_ordered)."""
-    topics = materialize(topics)
+    """The report with topics from stored counts (``topics`` as region_topics_ordered).
+
+    Topics are read three times, so the caller materializes them.
+    """
     leads = lead_topics(regions, topics)
-    examples = example_posts(posts, leads, example_count, max_leads=regions.count())
+    examples = example_posts(posts, leads, example_count)
     return assemble_report(features, regions, topics, latest, examples)
 
 
@@ -59,7 +61,7 @@ def regional_report_from_posts(features: DataFrame, regions: DataFrame,
     """The report with topics taken straight from posts (regional sub-topics)."""
     topics = materialize(topics_from_ranked(ranked_subtopics))
     leads = lead_topics(regions, topics)
-    examples = example_posts(posts, leads, example_count, max_leads=regions.count())
+    examples = example_posts(posts, leads, example_count)
     return assemble_report(features, regions, topics, latest, examples)
 
 

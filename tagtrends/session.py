@@ -43,6 +43,7 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of repeated JSON keys the last counts
 
 
 def apply_streaming_conf(spark: SparkSession) -> None:

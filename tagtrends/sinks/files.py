@@ -24,10 +24,14 @@ def write_region_json_snapshot(df: DataFrame, path: str, mode: str = "overwrite"
 
 def write_count_table(df: DataFrame, path: str) -> None:
     """Replace the staged regions' partitions of a Parquet count table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "abbr").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("abbr").parquet(path))
 
 
+# Keeps the microseconds that the JSON default drops.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class CountStage:
     """A staging folder of window counts that this job creates, fills and,
     once the counts are loaded, removes.
@@ -46,7 +50,8 @@ class CountStage:
         return cls(spark, scratch_path(spark, purpose), schema)
 
     def write(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").json(self.path)
+        rows.select(*self.schema.fieldNames()).write.mode("append").json(
+            self.path, timestampFormat=TIMESTAMP_FORMAT)
 
     def load_into(self, table_path: str) -> bool:
         """Load the staged rows; repeated rows (a batch stored twice) load once.
@@ -59,7 +64,8 @@ class CountStage:
         from tagtrends.streaming.common import path_exists
         loaded = False
         if path_exists(self.spark, self.path):
-            staged = self.spark.read.schema(self.schema).json(self.path).distinct()
+            staged = self.spark.read.schema(self.schema).json(
+                self.path, timestampFormat=TIMESTAMP_FORMAT).distinct()
             if not staged.isEmpty():
                 write_count_table(staged, table_path)
                 loaded = True

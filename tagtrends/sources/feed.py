@@ -44,7 +44,11 @@ def parse_created_at(text: Column) -> Column:
 
 def _classified(messages: DataFrame) -> DataFrame:
     v = F.try_parse_json("payload")
-    is_object = v.isNotNull() & F.col("payload").rlike(r"^\s*\{")
+    # The parser stops at the end of the first value.  Text behind it shows when the
+    # payload stands inside an array and inside an object: one of the two then breaks.
+    alone = (F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"m":'), "payload", F.lit("}"))).isNotNull())
+    is_object = v.isNotNull() & F.col("payload").rlike(r"^\s*\{") & alone
     text_type = F.schema_of_variant(F.variant_get(v, "$.text", "variant"))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
               .when(F.coalesce(text_type, F.lit("VOID")) != F.lit("STRING"), F.lit("no_text")))
@@ -81,7 +85,13 @@ def feed_message_quarantine(messages: DataFrame) -> DataFrame:
     return bad.select("received_at", "payload", F.col("_reason").alias("reason"))
 
 
-def feed_posts(decoded: DataFrame) -> DataFrame:
-    """Decoded messages in the posts layout: post_id, ts, user_id, lang, lat, lon, text."""
-    return decoded.select("post_id", F.col("created_at").alias("ts"), "user_id", "lang", "lat",
-                          "lon", "text")
+def feed_posts(messages: DataFrame) -> DataFrame:
+    """Messages with text in the posts layout: post_id, ts, lang, lat, lon, text.
+
+    The id stays text as the feed sends it, and is null for messages without one.
+    """
+    coords = _field("coordinates.coordinates")
+    return _classified(messages).where(F.col("_reason").isNull()).select(
+        _field("id_str").alias("post_id"), parse_created_at(_field("created_at")).alias("ts"),
+        _field("lang").alias("lang"), F.try_element_at(coords, F.lit(2)).alias("lat"),
+        F.try_element_at(coords, F.lit(1)).alias("lon"), _field("text").alias("text"))

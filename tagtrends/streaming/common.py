@@ -49,8 +49,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     """Write one micro-batch under ``batch_id=N``, replacing an earlier attempt."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if partition_cols:
-        # One file per partition value and batch instead of one per task.
-        out = out.repartition(*partition_cols)
+        # Few files per partition value and batch; a large partition is split.
+        out = out.hint("rebalance", *partition_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", *partition_cols).format(fmt).save(path))
 

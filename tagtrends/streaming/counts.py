@@ -85,7 +85,7 @@ def run_window_counts(spark: SparkSession, stream: DataFrame, work: str,
     grow with the number of batches.  Returns the counts over everything
     seen so far.
     """
-    posts = dedup_posts(stream.select("post_id", "ts", "text"))
+    posts = dedup_posts(stream.where(F.col("text").contains("#")).select("post_id", "ts", "text"))
     out, compacted = f"{work}/increments", f"{work}/compacted"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +125,7 @@ def run_running_totals(spark: SparkSession, stream: DataFrame, work: str,
     Every ``compact_every`` batches the newest totals so far are folded into
     one compacted version.  Returns the newest total of every tag.
     """
-    posts = dedup_posts(stream.select("post_id", "ts", "text"))
+    posts = dedup_posts(stream.where(F.col("text").contains("#")).select("post_id", "ts", "text"))
     totals = tag_occurrences(posts, rules, keep=()).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("cnt"))
     out, compacted = f"{work}/updates", f"{work}/compacted"
@@ -139,43 +139,3 @@ def run_running_totals(spark: SparkSession, stream: DataFrame, work: str,
 
     run_bounded(totals, f"{work}/checkpoint", on_batch, output_mode="update")
     return read_compacted_log(spark, out, compacted, schema, _newest_totals).drop("batch_id")
-
-
-def run_late_posts(spark: SparkSession, stream: DataFrame, work: str, delay: str = "10 minutes",
-                   lag: int = 1,
-                   length: str = "10 seconds") -> DataFrame:
-    """Posts that come too late for their window under an event-time watermark.
-
-    The watermark follows Spark's rule: after each batch it becomes the
-    greatest event time seen so far minus ``delay``.  A windowed aggregation
-    drops a row whose window ended at or before the watermark used for late
-    rows, which is the watermark of ``lag`` batches before (Spark judges late
-    rows one batch behind, so that chained stateful operators agree).  With
-    the default the late rows are exactly those a windowed count with the same
-    watermark drops.  Each batch writes its late rows and the watermark it
-    applied.  Columns: post_id, ts, window_start, window_end, watermark.
-    """
-    posts = dedup_posts(stream.select("post_id", "ts"))
-    late_out, marks = f"{work}/late", f"{work}/max_event_time"
-    mark_schema = T.StructType([T.StructField("max_ts", T.TimestampType()),
-                                T.StructField("batch_id", T.LongType())])
-    delay_expr = F.expr(f"INTERVAL {delay}")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, marks, mark_schema).where(F.col("batch_id") < batch_id - lag)
-        wm = seen.agg((F.max("max_ts") - delay_expr).alias("watermark"))
-        w = F.window("ts", length)
-        rows = batch.select("post_id", "ts", w.start.alias("window_start"),
-                            w.end.alias("window_end"))
-        late = rows.crossJoin(F.broadcast(wm)).where(F.col("window_end") <= F.col("watermark"))
-        write_batch(late, late_out, batch_id)
-        write_batch(batch.agg(F.max("ts").alias("max_ts")), marks, batch_id)
-
-    run_bounded(posts, f"{work}/checkpoint", on_batch)
-    schema = T.StructType([T.StructField("post_id", T.LongType()),
-                           T.StructField("ts", T.TimestampType()),
-                           T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("watermark", T.TimestampType()),
-                           T.StructField("batch_id", T.LongType())])
-    return read_batches(spark, late_out, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tagtrends.operators.ranking import rank_within
 from tagtrends.streaming.common import path_exists, run_bounded
 from tagtrends.streaming.counts import dedup_posts
-from tagtrends.streaming.regional import regional_occurrences
+from tagtrends.streaming.regional import countable_posts, regional_occurrences
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("abbr", T.StringType()),
@@ -70,9 +70,9 @@ def run_stream_heavy_hitters(spark: SparkSession, stream: DataFrame, regions: Da
     """
     from tagtrends.sinks.publish import (mark_complete, publish_version, staging_path,
                                          version_path)
-    posts = dedup_posts(stream)
+    # The summaries are bounded; the ids of countable posts are kept to drop copies.
+    posts = dedup_posts(countable_posts(stream))
     root = f"{work}/summaries"
-    n_regions = regions.count()
 
     def load(version):
         if version is None:
@@ -88,7 +88,7 @@ def run_stream_heavy_hitters(spark: SparkSession, stream: DataFrame, regions: Da
             return
         done = [v for v in _versions(spark, root) if v < version]
         summary, totals = load(done[-1] if done else None)
-        counts = regional_occurrences(batch, regions, region_count=n_regions).groupBy(
+        counts = regional_occurrences(batch, regions).groupBy(
             "abbr", "hashtag").agg(
             F.count(F.lit(1)).alias("cnt")).persist()
         new_summary = merge_summaries(summary, counts, k)

@@ -56,13 +56,6 @@ def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.run_dedup_posts(spark, _stream(spark, base_dir, "posts"), work)
 
 
-def stream_late_posts(spark: SparkSession, base_dir: str, delay: str = "10 minutes"
-                      ) -> DataFrame:
-    """Posts too late for their window under a watermark of ``delay``."""
-    work = _start(spark, "stream_late")
-    return counts.run_late_posts(spark, _stream(spark, base_dir, "posts"), work, delay)
-
-
 def stream_latest_region_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each region's latest non-empty 10-second window, kept as JSON."""
     work = _start(spark, "stream_snapshot")

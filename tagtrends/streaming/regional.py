@@ -36,22 +36,29 @@ REGION_WINDOW_SCHEMA = T.StructType([
 ])
 
 
+def countable_posts(posts: DataFrame, languages=("en",)) -> DataFrame:
+    """The posts that can count in a region, with the columns that this takes.
+
+    Streams choose them before they remove copies: copies are equal, and the
+    state then holds no ids of posts that never count.
+    """
+    return posts.where(language_filter(languages)).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("ts").isNotNull()
+        & F.col("text").contains("#")).select("post_id", "ts", "lang", "lat", "lon", "text")
+
+
 def regional_occurrences(posts: DataFrame, regions: DataFrame, languages=("en",),
-                         rules: CleanerRules = DEFAULT_RULES,
-                         region_count: int | None = None) -> DataFrame:
+                         rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """(abbr, ts, hashtag) for each standard tag of de-duplicated posts, per
     region whose box holds the post."""
-    chosen = posts.where(language_filter(languages)).where(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    tags = tag_occurrences(chosen, rules, keep=("ts", "lat", "lon"))
-    return assign_regions(tags, regions, region_count=region_count).drop("lat", "lon")
+    tags = tag_occurrences(countable_posts(posts, languages), rules, keep=("ts", "lat", "lon"))
+    return assign_regions(tags, regions).drop("lat", "lon")
 
 
 def regional_window_counts(posts: DataFrame, regions: DataFrame, length: str = "10 seconds",
-                           languages=("en",), rules: CleanerRules = DEFAULT_RULES,
-                           region_count: int | None = None) -> DataFrame:
+                           languages=("en",), rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """Counts per region, window and tag of de-duplicated posts."""
-    return window_counts(regional_occurrences(posts, regions, languages, rules, region_count),
+    return window_counts(regional_occurrences(posts, regions, languages, rules),
                          length, keys=("abbr",))
 
 
@@ -85,12 +92,11 @@ def run_latest_region_snapshot(spark: SparkSession, stream: DataFrame, regions:
     Each batch overwrites only the regions it touched; a batch with no tags
     for a region leaves that region's snapshot alone.
     """
-    posts = dedup_posts(stream)
+    posts = dedup_posts(countable_posts(stream))
     snap = f"{work}/snapshot"
-    n_regions = regions.count()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = regional_window_counts(batch, regions, length, region_count=n_regions)
+        inc = regional_window_counts(batch, regions, length)
         previous = read_snapshot(spark, snap)
         rows = latest_window_update(previous, inc, batch_id).checkpoint(eager=True)
         if not rows.isEmpty():
@@ -115,14 +121,13 @@ def preview_top(counts: DataFrame, n: int = 10) -> DataFrame:
 
 def run_line_tag_windows(spark: SparkSession, stream: DataFrame, region: str, work: str,
                          length: str = "10 seconds",
-                         show_preview: bool = True, preview_rows: int = 200,
                          rules: CleanerRules = DEFAULT_RULES
                          ) -> DataFrame:
     """Count hashtags of relayed text lines per window of arrival time.
 
     Lines split on single spaces only.  Each non-empty batch is written as
-    JSON under ``work/counts/region=<region>/batch_id=N``, and its top ten
-    per window is shown on the console.
+    JSON under ``work/counts/region=<region>/batch_id=N``, and the top ten of each
+    of its windows under ``work/preview/region=<region>/batch_id=N``.
     """
     lines = stream
     out = f"{work}/counts/region={region}"
@@ -135,8 +140,7 @@ def run_line_tag_windows(spark: SparkSession, stream: DataFrame, region: str, wo
         counts = window_counts(tags, length, time_col="arrived_at").persist()
         if not counts.isEmpty():
             write_batch(counts, out, batch_id, fmt="json")
-            if show_preview:
-                preview_top(counts).show(preview_rows, truncate=False)
+            write_batch(preview_top(counts), f"{work}/preview/region={region}", batch_id, fmt="json")
         counts.unpersist()
 
     run_bounded(lines, f"{work}/checkpoint", on_batch)
@@ -152,21 +156,20 @@ def run_feed_region_windows(spark: SparkSession, stream: DataFrame, quarantine_s
     """Count hashtags per region and window straight from raw feed messages.
 
     Two queries read the feed folder: one decodes, de-duplicates on the post
-    id and appends per-batch counts to a table partitioned by region; the
+    id (messages without one all count) and appends per-batch counts to a table partitioned by region; the
     other sets aside undecodable messages in a quarantine table.  Both resume
     from their own checkpoints.
     """
 
-    decoded = feed.feed_posts(feed.decode_feed_messages(stream))
-    posts = dedup_posts(decoded.where(F.col("post_id").isNotNull()))
+    decoded = countable_posts(feed.feed_posts(stream))
+    posts = dedup_posts(decoded.where(F.col("post_id").isNotNull())).unionByName(
+        decoded.where(F.col("post_id").isNull()))
     table = f"{work}/region_counts"
     quarantine = f"{work}/quarantine"
 
-    n_regions = regions.count()
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = regional_window_counts(batch.where(F.col("ts").isNotNull()), regions, length,
-                                        region_count=n_regions)
+        counts = regional_window_counts(batch, regions, length)
         write_batch(counts, table, batch_id, partition_cols=("abbr",))
 
     def on_bad(batch: DataFrame, batch_id: int) -> None:

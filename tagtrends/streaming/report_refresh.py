@@ -48,10 +48,9 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
     # Posts do not change while the stream runs: index the newest posts of
     # every tag once, so a refresh reads the index, not all posts.
     index_path = f"{work}/example_index"
-    if not path_exists(spark, index_path):
-        tag_example_index(posts, 10).write.parquet(index_path)
+    if not path_exists(spark, f"{index_path}/_SUCCESS"):  # missing, or left half-made by a crash
+        tag_example_index(posts, 10).write.mode("overwrite").parquet(index_path)
     index = spark.read.parquet(index_path)
-    n_regions = regions.count()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -67,7 +66,7 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         sums.write.mode("overwrite").parquet(f"{stage}/sums")
         saved = spark.read.schema(SUMS_SCHEMA).parquet(f"{stage}/sums")
         topics = materialize(topics_from_sums(saved))
-        examples = examples_from_index(index, lead_topics(regions, topics), n_regions)
+        examples = examples_from_index(index, lead_topics(regions, topics))
         frame = assemble_report(features, regions, topics, latest, examples)
         write_report_version(frame, root, version)
 

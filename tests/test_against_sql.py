@@ -33,7 +33,6 @@ CASES = {
     "duplicate_post_report": posts_sql.DUPLICATE_POST_REPORT,
     "posts_to_regions_box": regions_sql.POSTS_TO_REGIONS_BOX,
     "posts_to_regions_box_and_keyword": regions_sql.POSTS_TO_REGIONS_BOX_AND_KEYWORD,
-    "posts_to_regions_box_or_keyword": regions_sql.POSTS_TO_REGIONS_BOX_OR_KEYWORD,
     "posts_outside_regions": regions_sql.POSTS_OUTSIDE_REGIONS,
     "overlapping_region_boxes": regions_sql.OVERLAPPING_REGION_BOXES,
     "region_list_parse": regions_sql.REGION_LIST_PARSE,

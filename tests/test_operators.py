@@ -29,9 +29,9 @@ def _regions(spark):
 def test_shared_edge_counts_in_both_and_null_in_none(spark):
     pts = spark.createDataFrame([(1, 5.0, 10.0), (2, None, 5.0), (3, 5.0, 25.0), (4, 0.0, 0.0)],
                                 "post_id long, lat double, lon double")
-    for limit in (10_000, 0):
+    for cell in (1.0, 7.5):
         got = sorted((r.post_id, r.abbr) for r in regions.assign_regions(
-            pts, _regions(spark), max_broadcast_regions=limit).collect())
+            pts, _regions(spark), cell_degrees=cell).collect())
         assert got == [(1, "AA"), (1, "BB"), (4, "AA")]
 
 
@@ -132,13 +132,23 @@ def test_example_index_gives_the_same_examples(spark, sf_small):
     assert direct == indexed
 
 
-def test_grid_join_equals_broadcast_join_on_real_posts(spark, sf_small):
+def test_cell_join_equals_a_test_of_every_box(spark, sf_small):
     from tagtrends.sources import tables as t
     posts = t.posts(spark, sf_small).select("post_id", "lat", "lon").distinct()
     regs = t.regions(spark, sf_small)
-    by_broadcast = sorted(regions.assign_regions(posts, regs).collect())
-    by_grid = sorted(regions.assign_regions(posts, regs, max_broadcast_regions=0).collect())
-    assert by_broadcast == by_grid
-    coarse = sorted(regions.assign_regions(posts, regs, max_broadcast_regions=0,
-                                           cell_degrees=7.5).collect())
-    assert coarse == by_broadcast
+    boxes = regs.collect()
+    want = sorted((p.post_id, r.abbr) for p in posts.collect() for r in boxes
+                  if p.lat is not None and p.lon is not None
+                  and r.south <= p.lat <= r.north and r.west <= p.lon <= r.east)
+    for cell in (1.0, 7.5):
+        got = regions.assign_regions(posts, regs, cell_degrees=cell)
+        assert sorted((r.post_id, r.abbr) for r in got.collect()) == want
+
+
+def test_features_with_one_name_answer_once(spark):
+    from tagtrends.operators.cases import region_detail_lookup
+    features = spark.createDataFrame([("02", "West"), ("01", "West")], "id string, name string")
+    latest = spark.createDataFrame([("AA", 5, 1)], "state string, confirmed_cases long, deaths long")
+    asked = spark.createDataFrame([(1, "West")], "request_id long, region_name string")
+    got = region_detail_lookup(asked, features, _regions(spark), latest).collect()
+    assert [tuple(r) for r in got] == [(1, "West", "5", "1")]

@@ -25,7 +25,7 @@ def test_no_python_evaluation(spark, sf_small, name):
 def test_flagship_plan(spark, sf_small):
     df = jobs.regional_subtopics(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
     assert "WindowGroupLimit" in plan
     scan = df._jdf.queryExecution().sparkPlan().toString()
     assert "EqualTo(lang,en)" in scan.replace(" ", "")

@@ -114,3 +114,24 @@ def test_malformed_field_nulls_only_itself(spark):
         (12, None, None, None, "#a b")]
     bad = sorted(r.reason for r in feed.feed_message_quarantine(df).collect())
     assert bad == ["no_text", "not_json", "not_json"]
+
+
+def test_staged_counts_keep_microseconds(spark, sf_small):
+    from tagtrends import schemas
+    from tagtrends.session import scratch_path
+    from tagtrends.sinks.files import CountStage
+    from tagtrends.sources import tables as t
+    rows = t.tag_window_counts(spark, sf_small)
+    stage, table = CountStage.create(spark, schemas.TAG_WINDOW_COUNTS), scratch_path(spark, "micro")
+    stage.write(rows)
+    assert stage.load_into(table)
+    loaded = spark.read.schema(schemas.TAG_WINDOW_COUNTS).parquet(table).select(rows.columns)
+    assert loaded.exceptAll(rows.distinct()).count() == 0 and loaded.count() == rows.distinct().count()
+
+
+def test_csv_lines_keep_tags_with_line_breaks(spark, tmp_path):
+    from tagtrends import schemas
+    from tagtrends.plans import jobs
+    spark.createDataFrame([("AA", None, None, "#a\rb", 1, 1, None)], schemas.TAG_WINDOW_COUNTS).write.parquet(
+        str(tmp_path / "tag_window_counts.parquet"))
+    assert jobs.export_counts_csv(spark, str(tmp_path)).count() == 1

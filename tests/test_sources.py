@@ -40,7 +40,7 @@ def test_text_folder_stream_counts_every_line_once(spark, sf_small):
     for n in names:
         os.link(os.path.join(staged, n), os.path.join(incoming, n))
         stream = lines.read_text_line_stream(spark, incoming)
-        result = run_line_tag_windows(spark, stream, "HQ", work, show_preview=False)
+        result = run_line_tag_windows(spark, stream, "HQ", work)
     total = result.agg(F.sum("cnt")).first()[0]
     want = corpus_hashtag_counts(relay, "standard").agg(F.sum("cnt")).first()[0]
     assert total == want
@@ -66,3 +66,16 @@ def test_region_filter_prunes_partitions(spark, sf_small):
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[abbr#\d+ IN \(HQ,LH\)\]", plan), plan
     assert {r.abbr for r in chosen.collect()} <= {"HQ", "LH"}
+
+
+def test_feed_payload_must_be_one_object(spark):
+    from tagtrends.session import apply_runtime_conf
+    from tagtrends.sources import feed
+    apply_runtime_conf(spark)
+    # made-up messages, some deliberately broken
+    good = ['{"text": "a"}', ' {"text": "a", "text": "b"} ']
+    bad = ['{"text": "a"} trailing', '{"text": "a"}{"text": "b"}', '{"text": "a"}, 1', '{"text": "a"}]', '[{"text": "a"}]']
+    rows = spark.createDataFrame([(p,) for p in good + bad], "payload string").selectExpr(
+        "timestamp'2020-04-10' as received_at", "payload")
+    assert sorted(r.text for r in feed.decode_feed_messages(rows).collect()) == ["a", "b"]
+    assert {r.payload for r in feed.feed_message_quarantine(rows).collect()} == set(bad)

@@ -87,32 +87,43 @@ def test_resume_after_stop_counts_each_file_once(spark, sf_small):
     assert got == want, diff(got, want)
 
 
-def test_late_posts_are_what_a_windowed_count_drops(spark, sf_small):
-    folder = tempfile.mkdtemp(prefix="tagtrends-late-")
-    files = _split_posts(spark, sf_small, folder, 20)
-    incoming = os.path.join(folder, "incoming")
-    os.makedirs(incoming)
-    for i, f in enumerate(files):
-        target = os.path.join(incoming, os.path.basename(f))
-        os.link(f, target)
-        # The file stream takes files in modification-time order: arrival order.
-        os.utime(target, (1_600_000_000 + 10 * i, 1_600_000_000 + 10 * i))
-
-    def stream():
-        return t.read_stream_folder(spark, incoming, "posts", max_files_per_trigger=1)
-
-    late = stream_counts.run_late_posts(spark, stream(), os.path.join(folder, "work"),
-                                        "10 minutes").collect()
-    assert all(r.window_end <= r.watermark for r in late)
-    query = (stream_counts.dedup_posts(stream().select("post_id", "ts"))
-             .withWatermark("ts", "10 minutes").groupBy(F.window("ts", "10 seconds")).count()
-             .writeStream.outputMode("append").format("noop")
-             .option("checkpointLocation", os.path.join(folder, "native"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in query.recentProgress for op in p["stateOperators"])
-    assert len(late) == dropped
+def test_report_refresh_restarts_after_a_half_made_index(spark, sf_small):
+    from tagtrends.operators.cases import latest_case_totals
+    from tagtrends.plans import report_sql
+    from tagtrends.sources import maps
+    from tagtrends.streaming.report_refresh import run_report_refresh
+    work = tempfile.mkdtemp(prefix="tagtrends-refresh-")
+    os.makedirs(os.path.join(work, "example_index", "_temporary"))
+    args = (maps.map_features(t.map_files(spark, sf_small)), t.regions(spark, sf_small),
+            latest_case_totals(t.case_reports(spark, sf_small)), t.posts(spark, sf_small), work)
+    for _ in range(2):  # the second run finds nothing new and returns the same report
+        got = run_report_refresh(spark, t.read_stream_table(spark, sf_small, "tag_window_counts"), *args)
+        assert spark_rows(got) == duck_rows(duck(sf_small), report_sql.REGIONAL_REPORT)
+
+
+def test_every_window_has_its_preview(spark, sf_small):
+    from tagtrends.streaming.regional import run_line_tag_windows
+    work = tempfile.mkdtemp(prefix="tagtrends-preview-")
+    counts = run_line_tag_windows(spark, t.read_stream_table(spark, sf_small, "relay_lines"), "HQ", work)
+    shown = spark.read.json(os.path.join(work, "preview"))
+    assert shown.select("window_start").distinct().count() == counts.select("window_start").distinct().count()
+    assert shown.groupBy("window_start").count().where("count > 10").count() == 0
+
+
+def test_messages_without_an_id_all_count(spark):
+    from tagtrends.streaming.regional import run_feed_region_windows
+    # made-up messages: two without an id, and one delivered twice
+    body = ('"created_at": "Fri Apr 10 00:07:14 +0000 2020", "lang": "en", "text": "#mask",'
+            ' "coordinates": {"type": "Point", "coordinates": [5.0, 5.0]}}')
+    rows = [f"{{{body}", f"{{{body}", f'{{"id_str": "x1", {body}', f'{{"id_str": "x1", {body}']
+    folder = tempfile.mkdtemp(prefix="tagtrends-feed-")
+    spark.createDataFrame([(r,) for r in rows], "payload string").selectExpr(
+        "timestamp'2020-04-10 00:08:00' as received_at", "payload").write.parquet(f"{folder}/in")
+    regions = spark.createDataFrame([("AA", 0.0, 0.0, 9.0, 9.0)],
+                                    "abbr string, south double, west double, north double, east double")
+    feed = t.read_stream_folder(spark, f"{folder}/in", "feed_messages")
+    got = run_feed_region_windows(spark, feed, feed, regions, f"{folder}/work").collect()
+    assert [(r.abbr, r.hashtag, r.cnt) for r in got] == [("AA", "#mask", 3)]
 
 
 def test_compacted_logs_give_the_same_results(spark, sf_small):

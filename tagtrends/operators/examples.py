@@ -19,15 +19,17 @@ from tagtrends.operators.posts import post_hashtags
 
 
 def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
-                  require_tag: str | None = None,
-                  rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+                  require_tag: str | None = None, rules: CleanerRules = DEFAULT_RULES,
+                  differing_copies: bool = False) -> DataFrame:
     """Up to ``n`` newest posts carrying each region's lead tag.
 
     ``leads`` has abbr and lead_hashtag.  A post matches when one of its
     standard tags equals the lead tag in lower case; it counts once however
     often it repeats the tag or was delivered.  With ``require_tag`` a match
     must also carry that tag (compared in lower case).  Order is ts then
-    post_id, both descending.  Columns: abbr, example_ids (decimal strings).
+    post_id, both descending.  If copies of a post may differ in ``ts``, say so with
+    ``differing_copies``; the latest match then counts.  Columns: abbr, example_ids
+    (decimal strings).
     """
     keys = leads.where(F.col("lead_hashtag").isNotNull()).select(
         "abbr", F.lower("lead_hashtag").alias("_key"))
@@ -49,6 +51,8 @@ def example_posts(posts: DataFrame, leads: DataFrame, n: int = 10,
         hits = per_post.where("_has_required").select(
             "post_id", "ts", F.explode("_keys").alias("_key")).join(
             distinct_keys, "_key", "inner")
+    if differing_copies:
+        hits = hits.groupBy("_key", "post_id").agg(F.max("ts").alias("ts"))
     # Copies of one post tie on (ts, post_id), so dense_rank keeps n distinct
     # posts; the distinct below drops the copies.
     w = Window.partitionBy("_key").orderBy(F.col("ts").desc(), F.col("post_id").desc())

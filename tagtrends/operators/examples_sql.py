@@ -11,8 +11,8 @@ def examples_sql(n: int, require: str | None, lead_sql: str = LEAD_TOPIC_PER_REG
     return f"""WITH {tag_rows_ctes('post_id, ts, text')},
 lead AS ({lead_sql}),
 keys AS (SELECT DISTINCT lower(lead_hashtag) AS k FROM lead WHERE lead_hashtag IS NOT NULL),
-m AS (SELECT DISTINCT lower(hashtag) AS k, post_id, ts FROM tags
-      WHERE lower(hashtag) IN (SELECT k FROM keys){need}),
+m AS (SELECT lower(hashtag) AS k, post_id, max(ts) AS ts FROM tags
+      WHERE lower(hashtag) IN (SELECT k FROM keys){need} GROUP BY ALL),
 r AS (SELECT k, post_id, row_number() OVER (PARTITION BY k ORDER BY ts DESC, post_id DESC) AS rn
       FROM m)
 SELECT l.abbr, list(CAST(r.post_id AS VARCHAR) ORDER BY r.rn) AS example_ids

@@ -18,6 +18,7 @@ from tagtrends.operators import counts as count_ops
 from tagtrends.operators import posts as post_ops
 from tagtrends.operators import regions as region_ops
 from tagtrends.operators import stored as stored_ops
+from tagtrends.operators import trends
 from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
 from tagtrends.session import apply_runtime_conf, materialize, scratch_path
@@ -240,6 +241,18 @@ def rising_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_ops.rising_tags_per_region(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
+def tag_trend_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each tag's rank in a region moved since the day before."""
+    _prep(spark)
+    return trends.tag_trend_changes(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+def distinctive_tags_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tags that set each region apart from the others."""
+    _prep(spark)
+    return trends.distinctive_tags_per_region(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
 # --- stored window counts ---------------------------------------------------
 
 def sum_stored_counts(spark: SparkSession, base_dir: str, regions=None) -> DataFrame:
@@ -351,6 +364,11 @@ def severity_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_ops.severity_classes(t.regions(spark, base_dir), latest)
 
 
+def topics_by_severity_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sub-topics of each severity class, to compare hard-hit and lightly hit regions."""
+    return trends.topics_by_severity_class(t.tag_window_counts(spark, base_dir), severity_classes(spark, base_dir))
+
+
 def stale_case_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regions and states whose reports stop early or never start."""
     _prep(spark)
@@ -374,6 +392,12 @@ def decode_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.decode_feed_messages(t.feed_messages(spark, base_dir))
 
 
+def feed_coverage_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour by hour, how completely the feed delivered."""
+    _prep(spark)
+    return feed.feed_coverage_hours(t.feed_messages(spark, base_dir))
+
+
 def feed_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined messages, written to their own table and read back."""
     _prep(spark)
@@ -519,6 +543,23 @@ def load_region_count_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded.select("abbr", "window_start", "window_end", "hashtag", "cnt", "batch_id")
 
 
+def backfill_missing_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored window counts with the gaps of a stopped stream filled from posts.
+
+    Stored rows go into the region-partitioned count table as they are (replays once),
+    and the filled windows are added to it.
+    """
+    _prep(spark)
+    stored = stored_ops.distinct_stored(t.tag_window_counts(spark, base_dir))
+    filled = trends.missing_windows(stored, t.posts(spark, base_dir), t.regions(spark, base_dir))
+    rows = stored.withColumn("filled", F.lit(False)).unionByName(
+        filled.withColumns({"filled": F.lit(True), "written_at": F.current_timestamp()}), allowMissingColumns=True)
+    table = scratch_path(spark, "backfilled_counts")
+    file_sinks.write_count_table(rows, table)
+    return spark.read.schema(rows.schema).parquet(table).select(
+        "abbr", "window_start", "window_end", "hashtag", "cnt", "filled")
+
+
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_posters_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ SELECT q.request_id, q.region_name,
 FROM detail_requests q LEFT JOIN answers a ON a.region_name = q.region_name"""
 
 
-def _report(topics_sql: str, examples_sql: str) -> str:
+def report_sql(topics_sql: str, examples_sql: str) -> str:
     return f"""WITH {MAP_FEATURE_ROWS},
 topics AS ({topics_sql}),
 latest AS ({LATEST_CASE_TOTALS}),
@@ -49,11 +49,11 @@ LEFT JOIN latest l ON l.state = r.abbr
 LEFT JOIN examples e ON e.abbr = r.abbr"""
 
 
-REGIONAL_REPORT = _report(REGION_TOPICS_ORDERED, EXAMPLE_POSTS_PER_REGION)
+REGIONAL_REPORT = report_sql(REGION_TOPICS_ORDERED, EXAMPLE_POSTS_PER_REGION)
 
 _POST_TOPICS = f"""SELECT abbr, list({{'hashtag': hashtag, 'cnt': cnt}} ORDER BY rank) AS topics
 FROM ({REGIONAL_SUBTOPICS}) GROUP BY abbr"""
 
 _POST_LEADS = f"""SELECT abbr, hashtag AS lead_hashtag FROM ({REGIONAL_SUBTOPICS}) WHERE rank = 2"""
 
-REGIONAL_REPORT_FROM_POSTS = _report(_POST_TOPICS, examples_sql(10, None, _POST_LEADS))
+REGIONAL_REPORT_FROM_POSTS = report_sql(_POST_TOPICS, examples_sql(10, None, _POST_LEADS))

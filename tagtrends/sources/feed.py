@@ -11,7 +11,7 @@ lands in exactly one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrends import schemas
@@ -95,3 +95,37 @@ def feed_posts(messages: DataFrame) -> DataFrame:
         _field("id_str").alias("post_id"), parse_created_at(_field("created_at")).alias("ts"),
         _field("lang").alias("lang"), F.try_element_at(coords, F.lit(2)).alias("lat"),
         F.try_element_at(coords, F.lit(1)).alias("lon"), _field("text").alias("text"))
+
+
+def feed_coverage_hours(messages: DataFrame) -> DataFrame:
+    """What the feed delivered in each hour, from its first message's to its last one's.
+
+    Columns: hour_start, messages, posts, limit_notices (messages by which the feed says
+    that it withheld posts), unreadable, and longest_silence, the longest stretch of the
+    hour without a message, in seconds.  Gaps are measured within each second first, then between
+    seconds, so a busy hour is never sorted whole.
+    """
+    limit = F.schema_of_variant(F.variant_get("_v", "$.limit", "variant"))
+    parts = {"messages": F.lit(True), "posts": F.col("_reason").isNull(),
+             "limit_notices": (F.col("_reason") == "no_text") & (F.coalesce(limit, F.lit("VOID")) != "VOID"),
+             "unreadable": F.col("_reason") == "not_json"}
+    sums = [F.sum(c).alias(c) for c in parts]
+    at = F.unix_micros("received_at")
+    stamps = _classified(messages).where("received_at is not null").groupBy(at.alias("at")).agg(
+        *(F.count_if(test).alias(c) for c, test in parts.items()))
+    second = Window.partitionBy("second").orderBy("at")
+    seconds = (stamps.withColumn("second", F.expr("at div 1000000"))
+               .withColumn("gap", F.col("at") - F.lag("at").over(second))
+               .groupBy("second").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap"), *sums))
+    hour = Window.partitionBy("hour").orderBy("second")
+    hours = (seconds.withColumn("hour", F.expr("second div 3600"))
+             .withColumn("gap", F.greatest("gap", F.col("first") - F.lag("last").over(hour)))
+             .groupBy("hour").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("gap"), *sums))
+    every = hours.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("hour"))
+    start = F.col("hour") * 3_600_000_000
+    silence = F.greatest("gap", F.col("first") - start, start + 3_600_000_000 - F.col("last")) / 1e6
+    return every.join(hours, "hour", "left").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in parts),
+        F.coalesce(silence, F.lit(3600.0)).alias("longest_silence"))

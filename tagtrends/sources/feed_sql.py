@@ -19,3 +19,16 @@ FROM c WHERE reason IS NULL"""
 
 FEED_MESSAGE_QUARANTINE = f"""WITH {_CLASSIFIED}
 SELECT received_at, payload, reason FROM c WHERE reason IS NOT NULL"""
+
+FEED_COVERAGE_HOURS = f"""WITH {_CLASSIFIED},
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(received_at)), date_trunc('hour', max(received_at)),
+                                    INTERVAL 1 HOUR)) AS hour_start FROM feed_messages),
+s AS (SELECT date_trunc('hour', received_at) AS hour_start, received_at AS heard FROM feed_messages
+      UNION ALL SELECT hour_start, hour_start FROM h
+      UNION ALL SELECT hour_start, hour_start + INTERVAL 1 HOUR FROM h),
+g AS (SELECT hour_start, epoch_us(heard) - lag(epoch_us(heard)) OVER (PARTITION BY hour_start ORDER BY heard) AS gap FROM s),
+silence AS (SELECT hour_start, max(gap) / 1e6 AS longest_silence FROM g GROUP BY hour_start)
+SELECT hour_start, count(received_at) AS messages, count(*) FILTER (received_at IS NOT NULL AND reason IS NULL) AS posts,
+  count(CASE WHEN reason = 'no_text' THEN nullif(json_type(payload, '$.limit'), 'NULL') END) AS limit_notices,
+  count(*) FILTER (reason = 'not_json') AS unreadable, any_value(longest_silence) AS longest_silence
+FROM silence LEFT JOIN c ON date_trunc('hour', received_at) = hour_start GROUP BY hour_start"""

@@ -10,6 +10,7 @@ executor loss.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +22,30 @@ from tagtrends.sinks.publish import _fs
 def run_bounded(stream: DataFrame, checkpoint: str,
                 on_batch: Callable[[DataFrame, int], None],
                 output_mode: str = "append", name: str | None = None,
-                processing_time: str | None = None, timeout_s: float | None = None) -> None:
+                every_s: float | None = None, for_s: float = 0) -> None:
     """Run a streaming query through ``on_batch``.
 
     By default it processes everything available now and stops gracefully; a
     later call with the same checkpoint resumes where it stopped.  With
-    ``processing_time`` it runs continuously on that trigger until
-    ``timeout_s`` elapses, then stops.
+    ``every_s`` it does so again every so many seconds, until ``for_s`` seconds
+    have passed.  Each turn ends with a finished batch, so no stop interrupts one.
+    The source must keep its input between turns, as folders do.
     """
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).option(
         "checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    if processing_time:
-        query = writer.trigger(processingTime=processing_time).start()
-        query.awaitTermination(timeout_s)
-        query.stop()
-    else:
+    turn = time.monotonic()
+    end = turn + for_s
+    while True:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+        if every_s is None or turn + every_s > end:
+            return
+        turn = max(turn + every_s, time.monotonic())
+        time.sleep(max(0, turn - time.monotonic()))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",

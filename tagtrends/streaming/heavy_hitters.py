@@ -86,8 +86,8 @@ def run_stream_heavy_hitters(spark: SparkSession, stream: DataFrame, regions: Da
         version = batch_id + 1
         if path_exists(spark, version_path(root, version)):
             return
-        done = [v for v in _versions(spark, root) if v < version]
-        summary, totals = load(done[-1] if done else None)
+        # every earlier batch has published its version
+        summary, totals = load(version - 1 if batch_id else None)
         counts = regional_occurrences(batch, regions).groupBy(
             "abbr", "hashtag").agg(
             F.count(F.lit(1)).alias("cnt")).persist()

@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrends.operators.cases import latest_case_totals
-from tagtrends.session import apply_streaming_conf, scratch_path
-from tagtrends.sources import maps
+from tagtrends.operators.examples import example_posts
+from tagtrends.operators.stored import lead_topics, region_topics_ordered
+from tagtrends.plans.report import assemble_report, write_report_version
+from tagtrends.session import apply_streaming_conf, materialize, scratch_path
+from tagtrends.sources import feed, maps
 from tagtrends.sources import tables as t
 from tagtrends.streaming import counts, heavy_hitters, regional, report_refresh
 
@@ -94,3 +97,23 @@ def report_refresh_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_refresh.run_report_refresh(
         spark, _stream(spark, base_dir, "tag_window_counts"), features,
         t.regions(spark, base_dir), latest, t.posts(spark, base_dir), work)
+
+
+def stream_feed_to_report(spark: SparkSession, base_dir: str, every_s: float = 1,
+                          for_s: float = 1) -> DataFrame:
+    """From the raw feed to the published report: the feed is counted as a stream for
+    a set time, its counts are loaded into the count table, and the topics and their
+    example posts come from there and from the feed's own messages."""
+    work = _start(spark, "feed_to_report")
+    regions = t.regions(spark, base_dir)
+    regional.run_feed_region_windows(spark, _stream(spark, base_dir, "feed_messages"),
+                                     _stream(spark, base_dir, "feed_messages"), regions, work,
+                                     every_s=every_s, for_s=for_s)
+    topics = materialize(region_topics_ordered(regional.load_streamed_counts(spark, work)))
+    messages = feed.decode_feed_messages(t.feed_messages(spark, base_dir)).where(
+        "post_id is not null").withColumnRenamed("created_at", "ts")
+    examples = example_posts(messages, lead_topics(regions, topics), 10, differing_copies=True)
+    report = assemble_report(maps.map_features(t.map_files(spark, base_dir)), regions, topics,
+                             latest_case_totals(t.case_reports(spark, base_dir)), examples)
+    path = write_report_version(report, f"{work}/reports", 1)
+    return spark.read.parquet(f"{path}/rows")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtrends import schemas
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, split_tokens
 from tagtrends.operators.posts import language_filter
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
-from tagtrends.sinks.files import write_region_json_snapshot
+from tagtrends.sinks.files import write_count_table, write_region_json_snapshot
 from tagtrends.sources import feed
 from tagtrends.streaming.common import path_exists, read_batches, run_bounded, write_batch
 from tagtrends.streaming.counts import (
@@ -151,32 +152,46 @@ def run_line_tag_windows(spark: SparkSession, stream: DataFrame, region: str, wo
 
 
 def run_feed_region_windows(spark: SparkSession, stream: DataFrame, quarantine_stream: DataFrame,
-                            regions: DataFrame, work: str,
-                            length: str = "10 seconds") -> DataFrame:
+                            regions: DataFrame, work: str, length: str = "10 seconds",
+                            every_s: float | None = None, for_s: float = 0) -> DataFrame:
     """Count hashtags per region and window straight from raw feed messages.
 
     Two queries read the feed folder: one decodes, de-duplicates on the post
     id (messages without one all count) and appends per-batch counts to a table partitioned by region; the
     other sets aside undecodable messages in a quarantine table.  Both resume
-    from their own checkpoints.
+    from their own checkpoints, and run for ``for_s`` seconds if ``every_s`` is given.
     """
-
     decoded = countable_posts(feed.feed_posts(stream))
     posts = dedup_posts(decoded.where(F.col("post_id").isNotNull())).unionByName(
         decoded.where(F.col("post_id").isNull()))
     table = f"{work}/region_counts"
     quarantine = f"{work}/quarantine"
 
-
     def on_counts(batch: DataFrame, batch_id: int) -> None:
         counts = regional_window_counts(batch, regions, length)
-        write_batch(counts, table, batch_id, partition_cols=("abbr",))
+        write_batch(counts.withColumn("written_at", F.current_timestamp()), table, batch_id,
+                    partition_cols=("abbr",))
 
     def on_bad(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, quarantine, batch_id)
 
-    run_bounded(posts, f"{work}/checkpoint_counts", on_counts)
+    run_bounded(posts, f"{work}/checkpoint_counts", on_counts, every_s=every_s, for_s=for_s)
     run_bounded(feed.feed_message_quarantine(quarantine_stream), f"{work}/checkpoint_quarantine",
-                on_bad)
+                on_bad, every_s=every_s, for_s=for_s)
     counts = read_batches(spark, table, REGION_WINDOW_SCHEMA)
     return summed_increments(counts, keys=("abbr",))
+
+
+def load_streamed_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Load the counts that ``run_feed_region_windows`` staged into a table partitioned by region.
+
+    Counts of one window from several batches are added up.  A region's partition is
+    replaced whole, so loading again after more batches, or after a crash, is safe.
+    """
+    staged = read_batches(spark, f"{work}/region_counts", schemas.TAG_WINDOW_COUNTS)
+    stored = staged.groupBy("abbr", "window_start", "window_end", "hashtag").agg(
+        F.sum("cnt").alias("cnt"), F.max("batch_id").alias("batch_id"),
+        F.max("written_at").alias("written_at"))
+    table = f"{work}/count_table"
+    write_count_table(stored, table)
+    return read_batches(spark, table, schemas.TAG_WINDOW_COUNTS)

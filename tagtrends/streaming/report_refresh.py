@@ -56,9 +56,9 @@ def run_report_refresh(spark: SparkSession, stream: DataFrame, features: DataFra
         version = batch_id + 1
         if path_exists(spark, version_path(root, version)):
             return
-        done = [v for v in published_versions(spark, root) if v < version]
-        previous = (spark.read.schema(SUMS_SCHEMA).parquet(f"{version_path(root, done[-1])}/sums")
-                    if done else spark.createDataFrame([], SUMS_SCHEMA))
+        # every earlier batch has published its version
+        previous = (spark.read.schema(SUMS_SCHEMA).parquet(f"{version_path(root, version - 1)}/sums")
+                    if batch_id else spark.createDataFrame([], SUMS_SCHEMA))
         delta = batch.groupBy("abbr", "hashtag").agg(F.sum("cnt").alias("cnt"))
         sums = previous.unionByName(delta).groupBy("abbr", "hashtag").agg(
             F.sum("cnt").alias("cnt"))

@@ -4,7 +4,10 @@ A stream that has consumed a whole table must end with these rows.
 """
 
 from tagtrends.functions.hashtags_sql import clean_sql, tag_rows_ctes
+from tagtrends.operators.examples_sql import examples_sql
 from tagtrends.operators.posts_sql import HASHTAG_COUNTS_GLOBAL
+from tagtrends.plans.report_sql import report_sql
+from tagtrends.sources.feed_sql import DECODE_FEED_MESSAGES
 
 _BUCKET = "(epoch_us(ts) // 10000000) * 10000000"
 
@@ -60,3 +63,16 @@ STREAM_REGION_TAG_WINDOWS = f"""WITH {_FEED_POSTS},
 posts AS (SELECT post_id, ts, CAST(NULL AS BIGINT) AS user_id, lang, lat, lon, text FROM feed_posts),
 {_REGIONAL}
 SELECT abbr, window_start, window_end, hashtag, cnt FROM counts WHERE window_start IS NOT NULL"""
+
+_FEED_RANKED = f"""SELECT abbr, hashtag, sum(cnt)::BIGINT AS cnt,
+  row_number() OVER (PARTITION BY abbr ORDER BY sum(cnt) DESC, hashtag) AS rank
+FROM ({STREAM_REGION_TAG_WINDOWS}) GROUP BY abbr, hashtag"""
+
+_FEED_TOPICS = f"""SELECT abbr, list({{'hashtag': hashtag, 'cnt': cnt}} ORDER BY rank) AS topics
+FROM ({_FEED_RANKED}) WHERE rank BETWEEN 2 AND 11 GROUP BY abbr"""
+
+_FEED_LEADS = f"SELECT abbr, hashtag AS lead_hashtag FROM ({_FEED_RANKED}) WHERE rank = 2"
+
+STREAM_FEED_TO_REPORT = report_sql(_FEED_TOPICS, f"""WITH posts AS (
+  SELECT post_id, created_at AS ts, text FROM ({DECODE_FEED_MESSAGES}) WHERE post_id IS NOT NULL)
+SELECT * FROM ({examples_sql(10, None, _FEED_LEADS)})""")

@@ -11,6 +11,7 @@ from tagtrends.operators import (
     posts_sql,
     regions_sql,
     stored_sql,
+    trends_sql,
 )
 from tagtrends.plans import corpus_sql, jobs, regional_sql, report_sql
 from tagtrends.sources import feed_sql
@@ -76,6 +77,11 @@ CASES = {
     "regional_report_from_posts": report_sql.REGIONAL_REPORT_FROM_POSTS,
     "decode_feed_messages": feed_sql.DECODE_FEED_MESSAGES,
     "feed_message_quarantine": feed_sql.FEED_MESSAGE_QUARANTINE,
+    "feed_coverage_hours": feed_sql.FEED_COVERAGE_HOURS,
+    "tag_trend_changes": trends_sql.TAG_TREND_CHANGES,
+    "distinctive_tags_per_region": trends_sql.DISTINCTIVE_TAGS_PER_REGION,
+    "topics_by_severity_class": trends_sql.TOPICS_BY_SEVERITY_CLASS,
+    "backfill_missing_windows": trends_sql.BACKFILL_MISSING_WINDOWS,
 }
 
 

@@ -135,3 +135,15 @@ def test_csv_lines_keep_tags_with_line_breaks(spark, tmp_path):
     spark.createDataFrame([("AA", None, None, "#a\rb", 1, 1, None)], schemas.TAG_WINDOW_COUNTS).write.parquet(
         str(tmp_path / "tag_window_counts.parquet"))
     assert jobs.export_counts_csv(spark, str(tmp_path)).count() == 1
+
+
+def test_readers_get_the_newest_complete_report(spark, sf_small):
+    from tagtrends.sinks.publish import latest_version_path
+    root = tempfile.mkdtemp(prefix="tagtrends-versions-")
+    frame = jobs.regional_report_frame(spark, sf_small)
+    jobs.publish_report(spark, frame, root, 1)
+    jobs.publish_report(spark, frame.where("abbr is not null").limit(2), root, 2)
+    os.makedirs(os.path.join(root, "version=3", "rows"))  # left by a run that broke off
+    newest = latest_version_path(spark, root)
+    assert newest.endswith("version=2")
+    assert spark.read.parquet(f"{newest}/rows").count() == 2

@@ -23,6 +23,7 @@ CASES = {
     "stream_latest_region_snapshot": streaming_sql.STREAM_LATEST_REGION_SNAPSHOT,
     "stream_line_tag_windows": streaming_sql.STREAM_LINE_TAG_WINDOWS,
     "stream_region_tag_windows": streaming_sql.STREAM_REGION_TAG_WINDOWS,
+    "stream_feed_to_report": streaming_sql.STREAM_FEED_TO_REPORT,
 }
 
 
@@ -147,3 +148,49 @@ def test_compacted_logs_give_the_same_results(spark, sf_small):
     totals = stream_counts.run_running_totals(spark, stream(), os.path.join(folder, "totals"),
                                               compact_every=2)
     assert spark_rows(totals) == duck_rows(con, streaming_sql.STREAM_RUNNING_TAG_TOTALS)
+
+
+def test_timed_run_takes_later_files_in_later_turns(spark, sf_small):
+    from tagtrends.streaming.common import run_bounded
+    folder = tempfile.mkdtemp(prefix="tagtrends-timed-")
+    files = _split_posts(spark, sf_small, folder, 3)
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    waiting, finished = list(files), []
+
+    def deliver():
+        if waiting:
+            f = waiting.pop(0)
+            os.link(f, os.path.join(incoming, os.path.basename(f)))
+
+    def on_batch(batch, batch_id):
+        deliver()  # arrives while this batch runs
+        finished.append((batch_id, batch.count()))
+
+    deliver()
+    run_bounded(t.read_stream_folder(spark, incoming, "posts"), os.path.join(folder, "checkpoint"),
+                on_batch, every_s=0.2, for_s=10)
+    assert [b for b, _ in finished] == [0, 1, 2]
+    assert sum(n for _, n in finished) == t.posts(spark, sf_small).count()
+
+
+def test_streamed_counts_load_again_without_doubling(spark, sf_small):
+    from tagtrends.streaming.regional import load_streamed_counts, run_feed_region_windows
+    work = tempfile.mkdtemp(prefix="tagtrends-load-")
+    want = duck_rows(duck(sf_small), streaming_sql.STREAM_REGION_TAG_WINDOWS)
+    for _ in range(2):  # the second run resumes, finds nothing new and loads the same counts
+        feed = t.read_stream_table(spark, sf_small, "feed_messages")
+        run_feed_region_windows(spark, feed, feed, t.regions(spark, sf_small), work)
+        got = load_streamed_counts(spark, work)
+        assert spark_rows(got.select("abbr", "window_start", "window_end", "hashtag", "cnt")) == want
+        assert got.where("written_at is null").count() == 0
+
+
+def test_examples_take_the_latest_match_of_differing_copies(spark):
+    from tagtrends.operators.examples import example_posts
+    posts = spark.createDataFrame(
+        [(1, "2020-04-10 00:00:00", "#mask"), (1, "2020-04-10 03:00:00", "#mask"),
+         (1, "2020-04-10 09:00:00", "none"), (2, "2020-04-10 02:00:00", "#Mask"), (3, None, "#mask")],
+        "post_id long, ts string, text string").withColumn("ts", F.to_timestamp("ts"))
+    leads = spark.createDataFrame([("AA", "#mask")], "abbr string, lead_hashtag string")
+    assert example_posts(posts, leads, differing_copies=True).first().example_ids == ["1", "2", "3"]

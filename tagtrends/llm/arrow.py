@@ -43,11 +43,11 @@ def slices(batch: pa.RecordBatch, name: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def with_columns(df: DataFrame, text_col: str, new: dict[str, DataType],
-                 compute: Callable[[pa.Array], list]) -> DataFrame:
+                 compute: Callable[[pa.Array], list], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns computed from the texts of ``text_col``.
 
-    ``compute`` gets a run of texts without nulls and returns one value list or
-    array per new column.  A column of ``df`` with a new column's name (in any
+    ``compute`` gets a run of texts without nulls, of about ``slice_bytes``, and returns
+    one value list or array per new column.  A column of ``df`` with a new column's name (in any
     letter case) is replaced.
     """
     taken = {c.lower() for c in new}
@@ -58,7 +58,7 @@ def with_columns(df: DataFrame, text_col: str, new: dict[str, DataType],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, text_col):
+            for part, texts in slices(batch, text_col, slice_bytes):
                 columns = [part.column(part.schema.get_field_index(c)) for c in names]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(compute(texts), types)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *new])

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tagtrends.llm.arrow import with_columns
 from tagtrends.llm.tokenizer_files import PieceReader, Tokenizer, read_tokenizer
 
+SLICE_BYTES = 4 << 20  # more text at a time has more words that share a trie
 _END = -1  # the trie's key for "a word ends here"
 
 
@@ -124,7 +125,7 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
         return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))]
 
-    return with_columns(df, text_col, {ids_col: ArrayType(IntegerType())}, compute)
+    return with_columns(df, text_col, {ids_col: ArrayType(IntegerType())}, compute, SLICE_BYTES)
 
 
 def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:

@@ -18,7 +18,7 @@ from tagtrends.operators import counts as count_ops
 from tagtrends.operators import posts as post_ops
 from tagtrends.operators import regions as region_ops
 from tagtrends.operators import stored as stored_ops
-from tagtrends.operators import trends
+from tagtrends.operators import shapes, trends
 from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
 from tagtrends.session import apply_runtime_conf, materialize, scratch_path
@@ -135,6 +135,12 @@ def posts_to_regions_box(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_ops.posts_to_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))
 
 
+def posts_to_region_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post paired with each map feature whose outline holds it."""
+    _prep(spark)
+    return shapes.posts_to_region_shapes(t.posts(spark, base_dir),
+                                         maps.map_features(t.map_files(spark, base_dir)))
+
 
 def posts_to_regions_box_and_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword posts paired with the regions whose boxes hold them."""

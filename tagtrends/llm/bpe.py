@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from tagtrends.llm.arrow import with_columns
-from tagtrends.llm.tokenizer_files import PieceReader, Tokenizer, read_tokenizer
+from tagtrends.llm.tokenizer_files import PieceReader, SharedReader, Tokenizer, read_tokenizer
 
 SLICE_BYTES = 4 << 20  # more text at a time has more words that share a trie
 _END = -1  # the trie's key for "a word ends here"
@@ -57,7 +57,7 @@ class TrieEncoder:
                 until, x = (left[0], 0), left[2]
             else:
                 until, y = (right[0], 2), right[1]
-        if len(self.fitting) >= 1_000_000:
+        if len(self.fitting) >= 300_000:
             self.fitting.clear()
         self.fitting[a, b] = result
         return result
@@ -89,12 +89,12 @@ class TrieEncoder:
 
     def last_token(self, path: bytearray, last: list[int]) -> int:
         """The last token of the path's encoding, given those of its prefixes."""
-        n = len(path)
+        n, read, tokens = len(path), bytes(path), self.tokens
         for start in range(max(0, n - self.longest), n):
-            token = self.tokens.get(bytes(path[start:]))
+            token = tokens.get(read[start:])
             if token is not None and (not start or self.fits(last[start - 1], token)):
                 return token
-        raise ValueError(f"no token ends {bytes(path)!r}")
+        raise ValueError(f"no token ends {read!r}")
 
 
 def text_encoder(tokenizer: Tokenizer) -> PieceReader:
@@ -115,13 +115,10 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
     text is cut or padded.  A null or empty text has an empty array.  Repeated
     rows are each encoded.  A column already named ``ids_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    made: list[PieceReader] = []
+    shared = df.sparkSession.sparkContext.broadcast(SharedReader(text_encoder, read_tokenizer(tokenizer_path)))
 
     def compute(texts: pa.Array) -> list:
-        if not made:
-            made.append(text_encoder(shared.value))
-        ids = made[0].read(texts.to_pylist())
+        ids = shared.value.reader.read(texts.to_pylist())
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
         return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))]
 

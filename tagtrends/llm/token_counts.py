@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
 from tagtrends.llm.arrow import with_columns
-from tagtrends.llm.tokenizer_files import PieceReader, Tokenizer, read_tokenizer
+from tagtrends.llm.tokenizer_files import PieceReader, SharedReader, Tokenizer, read_tokenizer
 
 
 def count_after_merges(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
@@ -62,12 +62,9 @@ def count_tokens(df: DataFrame, tokenizer_path: str, text_col: str = "text") ->
     A null or empty text has 0 of both.  Repeated rows are each counted.  Columns
     already named ``n_bytes`` or ``n_tokens`` are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    made: list[PieceReader] = []
+    shared = df.sparkSession.sparkContext.broadcast(SharedReader(piece_counter, read_tokenizer(tokenizer_path)))
 
     def compute(texts):
-        if not made:
-            made.append(piece_counter(shared.value))
-        return [pc.binary_length(texts), np.array(made[0].read(texts.to_pylist()), np.int64)]
+        return [pc.binary_length(texts), np.array(shared.value.reader.read(texts.to_pylist()), np.int64)]
 
     return with_columns(df, text_col, {"n_bytes": LongType(), "n_tokens": LongType()}, compute)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from functools import cached_property
 from typing import NamedTuple
 
 import regex
@@ -105,3 +106,15 @@ class PieceReader:
         self.learn_pieces({p for part, ps in zip(parts, cut) if part not in self.special for p in ps})
         return self.join([self.special[part] if part in self.special else self.pieces[p]
                           for part, ps in zip(parts, cut) for p in ps])
+
+
+class SharedReader:
+    """A reader to broadcast.  Every Python worker makes it at its first text and
+    keeps it, so later tasks in that worker start with the words already learned."""
+
+    def __init__(self, make: Callable[[Tokenizer], PieceReader], tokenizer: Tokenizer):
+        self.make, self.tokenizer = make, tokenizer
+
+    @cached_property
+    def reader(self) -> PieceReader:
+        return self.make(self.tokenizer)

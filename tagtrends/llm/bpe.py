@@ -22,6 +22,7 @@ from tagtrends.llm.tokenizer_files import PieceReader, SharedReader, Tokenizer,
 
 SLICE_BYTES = 4 << 20  # more text at a time has more words that share a trie
 _END = -1  # the trie's key for "a word ends here"
+_BYTES = [bytes([b]) for b in range(256)]
 
 
 class TrieEncoder:
@@ -68,33 +69,43 @@ class TrieEncoder:
         for word in words:
             node = root
             for byte in word:
-                node = node.setdefault(byte, {})
+                after = node.get(byte)
+                if after is None:
+                    after = node[byte] = {}
+                node = after
             node[_END] = word
         found: dict[bytes, list[int]] = {}
-        path, last = bytearray(), []
-        todo = [(0, byte, node) for byte, node in root.items() if byte != _END]
+        last: list[int] = []
+        todo = [(_BYTES[byte], node) for byte, node in root.items() if byte != _END]
         while todo:
-            depth, byte, node = todo.pop()
-            del path[depth:], last[depth:]
-            path.append(byte)
+            path, node = todo.pop()
+            del last[len(path) - 1:]
             last.append(self.last_token(path, last))
-            if _END in node:
-                ids, at = [], depth + 1
+            for byte, after in node.items():
+                if byte != _END:
+                    todo.append((path + _BYTES[byte], after))
+                    continue
+                ids, at = [], len(path)
                 while at:
                     ids.append(last[at - 1])
                     at -= self.size[ids[-1]]
-                found[node[_END]] = ids[::-1]
-            todo += [(depth + 1, b, n) for b, n in node.items() if b != _END]
+                found[path] = ids[::-1]
         return found
 
-    def last_token(self, path: bytearray, last: list[int]) -> int:
-        """The last token of the path's encoding, given those of its prefixes."""
-        n, read, tokens = len(path), bytes(path), self.tokens
-        for start in range(max(0, n - self.longest), n):
-            token = tokens.get(read[start:])
-            if token is not None and (not start or self.fits(last[start - 1], token)):
+    def last_token(self, path: bytes, last: list[int]) -> int:
+        """The last token of the path's encoding, given those of its prefixes.
+
+        Only one token fits, and most are short, so the shortest is tried first.
+        """
+        n, tokens, fitting = len(path), self.tokens, self.fitting
+        for start in range(n - 1, max(0, n - self.longest) - 1, -1):
+            token = tokens.get(path[start:])
+            if token is None:
+                continue
+            fits = not start or fitting.get((last[start - 1], token))
+            if fits or fits is None and self.fits(last[start - 1], token):
                 return token
-        raise ValueError(f"no token ends {read!r}")
+        raise ValueError(f"no token ends {path!r}")
 
 
 def text_encoder(tokenizer: Tokenizer) -> PieceReader:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tagtrends.llm.arrow import with_columns
+from tagtrends.llm.storage import store
 
 CHARS_PER_EDIT = 20
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20  # a search for 1 MB of items takes 55 MB of memory in each Python worker
 
 
 def plain(text: str) -> str:
@@ -93,7 +94,8 @@ def find_items(df: DataFrame, items: DataFrame, text_col: str = "text", item_id_
     of edits and the place where they end in the text as compared.
 
     An item may differ by one edit for every 20 characters.  Items are broadcast
-    in blocks of about 32 MB, and every block meets every text.  Null, empty or blank
+    in blocks of about 8 MB, and every block meets every text.  The rows are stored
+    between two blocks, so that only one is in memory at a time.  Null, empty or blank
     texts and items match nothing; items with equal texts are all reported.  A
     column already named ``leaks`` is replaced.
     """
@@ -104,6 +106,7 @@ def find_items(df: DataFrame, items: DataFrame, text_col: str = "text", item_id_
                        StructField("edits", IntegerType()), StructField("ends_at", IntegerType())])
     names = [f"_leaks_{b}" for b in range(blocks)]
     for b, name in enumerate(names):
+        df = store(df) if b else df
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()
         df = with_columns(df, text_col, {name: ArrayType(leak)}, _search(df, sorted(map(tuple, block), key=str)))
     return df.withColumn("leaks", F.concat(*names)).drop(*names)

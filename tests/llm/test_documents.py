@@ -58,7 +58,7 @@ def test_nearest_end_matches_the_full_table():
         assert decontamination.nearest_end(item, text)[0] == best
 
 
-def test_items_are_found_with_edits(spark):
+def test_items_are_found_with_edits(spark, monkeypatch):
     r, items = random.Random(6), [prose(300 + k, 40) for k in range(20)]
     texts = []
     for k, item in enumerate(items):
@@ -71,6 +71,10 @@ def test_items_are_found_with_edits(spark):
     table = spark.createDataFrame([*enumerate(items), (98, None), (99, " ")], "item_id long, text string")
     got = {d.doc_id: [x.item_id for x in d.leaks] for d in decontamination.find_items(documents(spark, texts), table).collect()}
     assert got == {i: [i] if i < 20 else [] for i in range(40)}
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_000)  # several blocks
+    again = decontamination.find_items(documents(spark, texts), table)
+    assert again.columns == [*documents(spark, []).columns, "leaks"]
+    assert {d.doc_id: [x.item_id for x in d.leaks] for d in again.collect()} == got
     assert decontamination.find_items(odd_documents(spark), table.limit(0)).where("size(leaks) > 0").count() == 0
 
 

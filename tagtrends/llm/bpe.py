@@ -1,6 +1,6 @@
 """Byte-pair encoding of texts to token ids, and decoding of ids to texts.
 
-New words of a batch go into a trie.  A walk through it, depth first, keeps for
+New words of a batch form a trie.  A walk through it, depth first, keeps for
 every prefix the last token of its encoding; an encoding is then read backwards
 from the word's end.  Words with a common prefix share its states.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from hashlib import sha256
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -21,15 +22,11 @@ from tagtrends.llm.arrow import with_columns
 from tagtrends.llm.tokenizer_files import PieceReader, SharedReader, Tokenizer, read_tokenizer
 
 SLICE_BYTES = 4 << 20  # more text at a time has more words that share a trie
-_END = -1  # the trie's key for "a word ends here"
-_BYTES = [bytes([b]) for b in range(256)]
 
 
 class TrieEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokens = tokenizer.tokens
-        self.longest = max(map(len, self.tokens))
-        self.size = {i: len(t) for t, i in self.tokens.items()}
         self.ranks = {pair: rank for pair, (rank, _) in tokenizer.merges.items()}
         #: what a token was merged from, and when
         self.parts = {merged: (rank, *pair) for pair, (rank, merged) in tokenizer.merges.items()}
@@ -64,48 +61,56 @@ class TrieEncoder:
         return result
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """Token ids of each word."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for byte in word:
-                after = node.get(byte)
-                if after is None:
-                    after = node[byte] = {}
-                node = after
-            node[_END] = word
+        """Token ids of each word.
+
+        Sorted words are the trie in depth-first order: what a word has in common with
+        the one before it is the path that both share, and its states stay.
+        """
+        words = sorted(words)
+        token_of, known, fits = self.tokens.get, self.fitting.get, self.fits
         found: dict[bytes, list[int]] = {}
-        last: list[int] = []
-        todo = [(_BYTES[byte], node) for byte, node in root.items() if byte != _END]
-        while todo:
-            path, node = todo.pop()
-            del last[len(path) - 1:]
-            last.append(self.last_token(path, last))
-            for byte, after in node.items():
-                if byte != _END:
-                    todo.append((path + _BYTES[byte], after))
-                    continue
-                ids, at = [], len(path)
-                while at:
-                    ids.append(last[at - 1])
-                    at -= self.size[ids[-1]]
-                found[path] = ids[::-1]
+        last: list[int] = []   # per prefix of the word: the last token of its encoding,
+        begin: list[int] = []  # and the byte where that token begins
+        for word, shared in zip(words, common_prefixes(words)):
+            del last[shared:], begin[shared:]
+            for end in range(shared + 1, len(word) + 1):
+                # Only one token fits.  Often it is the last one, longer by a byte, and
+                # else a short one.
+                at, shorter = begin[-1] if begin else 0, end
+                while True:
+                    token = token_of(word[at:end])
+                    if token is not None:
+                        if not at:
+                            break
+                        fit = known((last[at - 1], token))
+                        if fit or fit is None and fits(last[at - 1], token):
+                            break
+                    shorter -= 1
+                    at = shorter
+                    if at < 0:
+                        raise ValueError(f"no token ends {word[:end]!r}")
+                last.append(token)
+                begin.append(at)
+            ids, at = [], len(word)
+            while at:
+                ids.append(last[at - 1])
+                at = begin[at - 1]
+            found[word] = ids[::-1]
         return found
 
-    def last_token(self, path: bytes, last: list[int]) -> int:
-        """The last token of the path's encoding, given those of its prefixes.
 
-        Only one token fits, and most are short, so the shortest is tried first.
-        """
-        n, tokens, fitting = len(path), self.tokens, self.fitting
-        for start in range(n - 1, max(0, n - self.longest) - 1, -1):
-            token = tokens.get(path[start:])
-            if token is None:
-                continue
-            fits = not start or fitting.get((last[start - 1], token))
-            if fits or fits is None and self.fits(last[start - 1], token):
-                return token
-        raise ValueError(f"no token ends {path!r}")
+def common_prefixes(words: list[bytes]) -> list[int]:
+    """How many first bytes each word shares with the one before it."""
+    data = np.frombuffer(b"".join(words), np.uint8)
+    size = np.array([len(w) for w in words], np.int64)
+    start, shared = np.cumsum(size) - size, np.zeros(len(words), np.int64)
+    going, n = np.arange(1, len(words)), 0
+    while len(going):
+        going = going[np.minimum(size[going], size[going - 1]) > n]
+        going = going[data[start[going] + n] == data[start[going - 1] + n]]
+        n += 1
+        shared[going] = n
+    return shared.tolist()
 
 
 def text_encoder(tokenizer: Tokenizer) -> PieceReader:
@@ -113,7 +118,7 @@ def text_encoder(tokenizer: Tokenizer) -> PieceReader:
     trie = TrieEncoder(tokenizer)
 
     def encode(pieces: Iterable[bytes]) -> dict[bytes, bytes]:
-        return {p: np.array(ids, "<u4").tobytes() for p, ids in trie.encode(pieces).items()}
+        return {p: pack(f"<{len(ids)}I", *ids) for p, ids in trie.encode(pieces).items()}
 
     return PieceReader(encode, b"".join,
                        {t: np.array([i], "<u4").tobytes() for t, i in tokenizer.special.items()})

@@ -19,6 +19,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", name, F.coalesce(text_col, F.lit(""))).cast("binary")))
 
 
+def unused_name(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -14,10 +14,13 @@ from tagtrends.llm import (
     language,
     near_duplicates,
     passages,
+    phrases,
     quality,
     shards,
     token_counts,
+    toxicity,
     url_filter,
+    whitening,
 )
 
 LONGEST_SEQUENCE = 512
@@ -116,3 +119,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = shards.assign_shards(table(spark, folder, "documents"), [1.0] * SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
                         shards.shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List the 2,000 phrases of each language whose words go together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, with its offending sentences, by four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, folder, "labels").where(fold(5) != 0))
+    return toxicity.score(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted", "offending")
+
+
+def white_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project every embedding on the 32 directions of greatest spread, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

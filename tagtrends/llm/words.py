@@ -53,13 +53,14 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, letters: np.ndarray = _VALUES) -> Words:
+    """The words of all texts; ``letters`` has a value per byte, 0 for those between words."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), offsets)
-    values = _VALUES[data]
+    values = letters[data]
     inside = values != 0
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]

@@ -6,14 +6,16 @@ one.  Every distinct chunk is kept once with its number of occurrences, and phra
 counted in the distinct chunks, weighted by that number.  A phrase belongs to the chunk that it
 begins in, so none is counted twice.
 
-A frequent phrase has only frequent parts.  A filter of fixed size over the frequent phrases
-of one length tells which longer ones are worth counting; what it lets through by mistake is
-counted and then dropped.
+A frequent phrase has only frequent parts.  A filter of bounded size over the frequent phrases
+of one length tells which longer ones are worth counting.  They are first counted by 64-bit
+codes, and then the frequent ones by their words, so what a filter lets through by
+mistake is counted and dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -125,11 +127,16 @@ def build_filter(phrases: DataFrame) -> np.ndarray:
     return table
 
 
-def count_phrases(dictionary: DataFrame, length: int, shorter: np.ndarray | None) -> DataFrame:
-    """Occurrences of every phrase of so many words, as far as ``shorter`` passes both its shorter parts."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(shorter)
+def count(dictionary: DataFrame, length: int, parts: np.ndarray | None = None, whole: np.ndarray | None = None) -> DataFrame:
+    """Occurrences of the phrases of so many words, by their codes.
+
+    With the filter ``parts``, only phrases whose both shorter parts it passes.  With the filter
+    ``whole``, only those that it passes, and with their words, so that equal codes can't mix.
+    """
+    shared = dictionary.sparkSession.sparkContext.broadcast((parts, whole))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, whole = shared.value
         for batch in batches:
             for part, texts in slices(batch, "chunk", SLICE_BYTES):
                 words, data = split_words(texts, LETTERS), text_bytes(texts)[0]
@@ -141,25 +148,29 @@ def count_phrases(dictionary: DataFrame, length: int, shorter: np.ndarray | None
                 n = len(codes)
                 border = np.concatenate(([0], np.cumsum(data == _BORDER)))[words.start]
                 place = np.arange(len(chunk)) - words.first[chunk]
-                good = ((place < part.column(2).to_numpy()[chunk])[:n] & (chunk[:n] == chunk[length - 1:])
-                        & (border[:n] == border[length - 1:]))
-                at = np.flatnonzero(good)
-                if length > 1:
-                    parts = phrase_codes(words.hashes, group, length - 1)
-                    at = at[listed(parts[at], shared.value)]
-                    at = at[listed(parts[at + 1], shared.value)]
+                at = np.flatnonzero((place < part.column(2).to_numpy()[chunk])[:n] & (chunk[:n] == chunk[length - 1:])
+                                    & (border[:n] == border[length - 1:]))
+                if parts is not None:
+                    shorter = phrase_codes(words.hashes, group, length - 1)
+                    at = at[listed(shorter[at], parts)]
+                    at = at[listed(shorter[at + 1], parts)]
+                if whole is not None:
+                    at = at[listed(codes[at], whole)]
                 if not len(at):
                     continue
                 at = at[np.argsort(codes[at], kind="stable")]
                 new = np.flatnonzero(np.concatenate(([True], codes[at[1:]] != codes[at[:-1]])))
-                count = np.add.reduceat(part.column(3).to_numpy()[chunk[at]], new)
+                times = pa.array(np.add.reduceat(part.column(3).to_numpy()[chunk[at]], new))
                 at = at[new]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(chunk[at])), cut_out(data, words.start[at], words.end[at + length - 1]),
-                    pa.array(codes[at].view(np.int64)), pa.array(count)], names=["group", "phrase", "code", "n"])
+                columns = {"code": pa.array(codes[at].view(np.int64)), "n": times}
+                if whole is not None:
+                    columns |= {"group": part.column(0).take(pa.array(chunk[at])),
+                                "phrase": cut_out(data, words.start[at], words.end[at + length - 1])}
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return (dictionary.mapInArrow(run, "group string, phrase string, code long, n long")
-            .groupBy("group", "phrase", "code").agg(F.sum("n").alias("n")))
+    named = whole is not None
+    return (dictionary.mapInArrow(run, "code long, n long" + ", group string, phrase string" * named)
+            .groupBy(*(["group", "phrase"] if named else ["code"])).agg(F.sum("n").alias("n")))
 
 
 def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
@@ -177,15 +188,12 @@ def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
     named ``und``.  Other columns are not read.
     """
     dictionary = store(parse(df, text_col, group_col))
-    words = store(count_phrases(dictionary, 1, None))
-    totals = words.groupBy("group").agg(F.sum("n").alias("total"))
-    frequent = [words.where(F.col("n") >= least_count)]
-    for length in range(2, LONGEST + 1):
-        frequent.append(store(count_phrases(dictionary, length, build_filter(frequent[-1])).where(F.col("n") >= least_count)))
-    counts = frequent[0].withColumn("size", F.lit(1))
-    for length, level in enumerate(frequent[1:], 2):
-        counts = counts.union(level.withColumn("size", F.lit(length)))
-    counts = store(counts.drop("code"))
+    totals = dictionary.groupBy("group").agg(F.sum(F.col("own") * F.col("times")).alias("total"))
+    often, known, levels = F.col("n") >= least_count, None, []
+    for length in range(1, LONGEST + 1):
+        known = build_filter(store(count(dictionary, length, parts=known).where(often)))
+        levels.append(count(dictionary, length, whole=known).where(often).withColumn("size", F.lit(length)))
+    counts = store(reduce(DataFrame.union, levels))
     longer = counts.where("size > 2").select("group", "n", F.explode(F.array(
         F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase"))
     found = counts.where("size > 1").join(longer, ["group", "phrase", "n"], "left_anti")

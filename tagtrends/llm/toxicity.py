@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from tagtrends.llm.arrow import text_bytes, with_columns
 from tagtrends.llm.words import Words, mix, split_words
 
-SAMPLE_ROWS = 6_000      # labelled texts of either kind that training takes at most
-SAMPLE_SIGNS = 6_000_000  # and their words with their beginnings
+SAMPLE_ROWS = 3_000      # labelled texts of either kind that training takes at most
+SAMPLE_SIGNS = 4_000_000  # and their words with their beginnings
 SLOTS = 1 << 18          # weights; words share them by hash
 KNOWN = 20_000           # words with a weight, those that tell most
 STEPS, RATE, SHRINK = 300, 0.05, 1e-4
@@ -105,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
     """Learn from the labelled texts of ``docs``.
 
     At most ``sample_rows`` ids of either label are used, those with the smallest hashes, and of these as
-    many as hold six million signs, three to a word; that bounds what the driver holds.  An id with several labels
+    many as hold four million signs, three to a word; that bounds what the driver holds.  An id with several labels
     is toxic if one of them says so.  Null ids, labels and texts are passed over.  Without labels of
     both kinds all sentences score alike.
     """

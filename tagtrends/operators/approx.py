@@ -1,9 +1,8 @@
 """Estimates with bounded error for very large post volumes.
 
-* Distinct posters use HyperLogLog++ (``approx_count_distinct``): a fixed
-  sketch per group, merged map-side, so a group with a third of all rows
-  costs the same as any other.  The default relative standard deviation of
-  1% keeps every estimate far inside a 5% error bound.
+* Distinct posters use HLL sketches of 2^14 buckets, merged map-side, so a group
+  with a third of all rows costs the same as any other.  Their error of about 0.8%
+  keeps every estimate inside a 5% bound.
 * The top tags of a region are counted with the map-side combined
   aggregation of the exact job and ranked with a per-task
   ``WindowGroupLimit``, so the reported counts carry no error.  A sketch

@@ -98,10 +98,11 @@ def region_detail_lookup(requests: DataFrame, features: DataFrame, regions: Data
     """Typed region names answered with latest cases and deaths, or 'No Data'.
 
     A name matches a map feature by exact equality; the feature's region is
-    the one with ``region_id = id``; of features with
-    one name the smallest id counts.  Everything missing becomes 'No Data'.
+    the one with ``region_id = id``; of features with one name the first counts, by
+    file name and then by place in the file.  Everything missing becomes 'No Data'.
     """
-    names = features.groupBy(F.col("name").alias("region_name")).agg(F.min("id").alias("region_id"))
+    names = features.groupBy(F.col("name").alias("region_name")).agg(
+        F.min_by("id", F.struct("file_name", "feature_no")).alias("region_id"))
     by_name = names.join(regions.select("region_id", "abbr"), "region_id", "left")
     totals = latest.select(F.col("state").alias("abbr"), "confirmed_cases", "deaths")
     answers = by_name.join(totals, "abbr", "left").select("region_name", "confirmed_cases",

@@ -9,6 +9,8 @@ must write (exports, publication, table loads) write below the session's
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tagtrends.operators import counts as count_ops
 from tagtrends.operators import posts as post_ops
 from tagtrends.operators import regions as region_ops
 from tagtrends.operators import stored as stored_ops
-from tagtrends.operators import shapes, trends
+from tagtrends.operators import periods, places, shapes, trends
 from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
 from tagtrends.session import apply_runtime_conf, materialize, scratch_path
@@ -580,3 +582,55 @@ def approx_top_hashtags_per_region(spark: SparkSession, base_dir: str) -> DataFr
     from tagtrends.operators.approx import approx_top_hashtags
     _prep(spark)
     return approx_top_hashtags(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+# --- over time and place ----------------------------------------------------
+
+def topic_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a region uses a tag without a pause of over half an hour."""
+    _prep(spark)
+    return periods.topic_bursts(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+def cases_known_at_post_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's hourly posts beside the case numbers known at that time."""
+    _prep(spark)
+    return periods.cases_known_at_post_time(t.posts(spark, base_dir), t.regions(spark, base_dir), t.case_reports(spark, base_dir))
+
+
+def smoothed_case_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's new cases, smoothed over seven calendar days."""
+    _prep(spark)
+    return periods.smoothed_case_curves(t.case_reports(spark, base_dir))
+
+
+def report_time_lapse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's topics and cases as they stood at the end of every day."""
+    _prep(spark)
+    return periods.report_time_lapse(t.tag_window_counts(spark, base_dir), t.case_reports(spark, base_dir), t.regions(spark, base_dir))
+
+
+def tag_reach_any_period(spark: SparkSession, base_dir: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Estimated authors per region and tag over any days, from summaries stored per day."""
+    _prep(spark)
+    path = scratch_path(spark, "daily_reach")
+    periods.store_daily_reach(t.posts(spark, base_dir), t.regions(spark, base_dir), path)
+    return periods.reach_of_period(spark, path, first_day, last_day)
+
+
+def tag_totals_every_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag counts by region, day and language with all subtotals."""
+    _prep(spark)
+    return places.tag_totals_every_level(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+def posts_to_home_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts without a point, placed in their author's home region."""
+    _prep(spark)
+    return places.posts_to_home_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+def nearest_region_for_stray_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest region of every post that lies in none."""
+    _prep(spark)
+    return places.nearest_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))

@@ -43,16 +43,19 @@ def parse_created_at(text: Column) -> Column:
 
 
 def _classified(messages: DataFrame) -> DataFrame:
-    v = F.try_parse_json("payload")
+    # ``inline`` keeps filters on what is parsed from moving below it, which would parse again.
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        F.try_parse_json("payload").alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull().alias("_in_array"),
+        F.try_parse_json(F.concat(F.lit('{"m":'), "payload", F.lit("}"))).isNotNull().alias("_in_object")))))
+    v = F.col("_v")
     # The parser stops at the end of the first value.  Text behind it shows when the
     # payload stands inside an array and inside an object: one of the two then breaks.
-    alone = (F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"m":'), "payload", F.lit("}"))).isNotNull())
-    is_object = v.isNotNull() & F.col("payload").rlike(r"^\s*\{") & alone
+    is_object = v.isNotNull() & F.col("payload").rlike(r"^\s*\{") & F.col("_in_array") & F.col("_in_object")
     text_type = F.schema_of_variant(F.variant_get(v, "$.text", "variant"))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
               .when(F.coalesce(text_type, F.lit("VOID")) != F.lit("STRING"), F.lit("no_text")))
-    return messages.select("*", v.alias("_v"), reason.alias("_reason"))
+    return parsed.select(*messages.columns, "_v", reason.alias("_reason"))
 
 
 def _field(path: str) -> Column:
@@ -97,6 +100,23 @@ def feed_posts(messages: DataFrame) -> DataFrame:
         F.try_element_at(coords, F.lit(1)).alias("lon"), _field("text").alias("text"))
 
 
+def feed_posts_and_deletions(messages: DataFrame) -> DataFrame:
+    """Messages with text in the posts layout, and delete notices: the same columns with ``deleted``.
+
+    A notice names its post in ``post_id`` and has no other values.  A message may be both.
+    """
+    coords, gone = _field("coordinates.coordinates"), F.try_variant_get("_v", "$.delete.status.id_str", "string")
+    post = F.struct(
+        F.lit(False).alias("deleted"), _field("id_str").alias("post_id"), parse_created_at(_field("created_at")).alias("ts"),
+        _field("lang").alias("lang"), F.try_element_at(coords, F.lit(2)).alias("lat"),
+        F.try_element_at(coords, F.lit(1)).alias("lon"), _field("text").alias("text"))
+    missing = {"ts": "timestamp", "lang": "string", "lat": "double", "lon": "double", "text": "string"}
+    notice = F.struct(F.lit(True).alias("deleted"), gone.alias("post_id"), *(F.lit(None).cast(t).alias(c) for c, t in missing.items()))
+    events = F.array(F.when(F.col("_reason").isNull(), post), F.when(gone.isNotNull(), notice))
+    return (_classified(messages).where("_reason is null or _reason = 'no_text'")
+            .select(F.explode(events).alias("event")).where("event is not null").select("event.*"))
+
+
 def feed_coverage_hours(messages: DataFrame) -> DataFrame:
     """What the feed delivered in each hour, from its first message's to its last one's.
 

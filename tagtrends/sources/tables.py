@@ -15,8 +15,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables large enough that every core should work on them, with the column
-# that identifies a copy of a row (None: no such column).
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of ``base_dir`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))

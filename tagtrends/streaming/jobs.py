@@ -18,7 +18,7 @@ from tagtrends.plans.report import assemble_report, write_report_version
 from tagtrends.session import apply_streaming_conf, materialize, scratch_path
 from tagtrends.sources import feed, maps
 from tagtrends.sources import tables as t
-from tagtrends.streaming import counts, heavy_hitters, regional, report_refresh
+from tagtrends.streaming import corrections, counts, heavy_hitters, regional, report_refresh
 
 
 def _start(spark: SparkSession, name: str) -> str:
@@ -117,3 +117,16 @@ def stream_feed_to_report(spark: SparkSession, base_dir: str, every_s: float = 1
                              latest_case_totals(t.case_reports(spark, base_dir)), examples)
     path = write_report_version(report, f"{work}/reports", 1)
     return spark.read.parquet(f"{path}/rows")
+
+
+def retract_deleted_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional window counts from the raw feed, with deleted posts taken back out."""
+    work = _start(spark, "retractions")
+    return corrections.run_retractions(spark, _stream(spark, base_dir, "feed_messages"), _stream(spark, base_dir, "feed_messages"),
+                                       t.regions(spark, base_dir), work)
+
+
+def feed_archive_gaps(spark: SparkSession, base_dir: str, limit_s: int = 6 * 3600) -> DataFrame:
+    """Posts that the archive or the feed lost, or that came over ``limit_s`` seconds apart."""
+    work = _start(spark, "archive_gaps")
+    return corrections.run_archive_gaps(spark, _stream(spark, base_dir, "posts"), _stream(spark, base_dir, "feed_messages"), work, limit_s)

@@ -18,6 +18,7 @@ from tagtrends.operators.posts import language_filter
 from tagtrends.operators.ranking import by_count_then_tag, rank_within
 from tagtrends.operators.regions import assign_regions
 from tagtrends.sinks.files import write_count_table, write_region_json_snapshot
+from tagtrends.session import materialize
 from tagtrends.sources import feed
 from tagtrends.streaming.common import path_exists, read_batches, run_bounded, write_batch
 from tagtrends.streaming.counts import (
@@ -183,15 +184,26 @@ def run_feed_region_windows(spark: SparkSession, stream: DataFrame, quarantine_s
 
 
 def load_streamed_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Load the counts that ``run_feed_region_windows`` staged into a table partitioned by region.
+    """Load the counts that a stream staged since the last load into a table partitioned by region.
 
-    Counts of one window from several batches are added up.  A region's partition is
-    replaced whole, so loading again after more batches, or after a crash, is safe.
+    Counts of one window from several batches are added up, negative ones too; what falls to
+    0 is not returned.  Only regions with new counts are read and replaced.  Every region's
+    greatest ``batch_id`` tells which batches it has, so loading again after a crash adds nothing twice.
     """
+    table, done = f"{work}/count_table", f"{work}/loaded"
+    stored = read_batches(spark, table, schemas.TAG_WINDOW_COUNTS)
+    last = read_batches(spark, done, T.StructType([T.StructField("batch_id", T.LongType())])).agg(F.max("batch_id")).first()[0]
     staged = read_batches(spark, f"{work}/region_counts", schemas.TAG_WINDOW_COUNTS)
-    stored = staged.groupBy("abbr", "window_start", "window_end", "hashtag").agg(
-        F.sum("cnt").alias("cnt"), F.max("batch_id").alias("batch_id"),
-        F.max("written_at").alias("written_at"))
-    table = f"{work}/count_table"
-    write_count_table(stored, table)
-    return read_batches(spark, table, schemas.TAG_WINDOW_COUNTS)
+    fresh = staged if last is None else staged.where(F.col("batch_id") > last)
+    newest = fresh.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        regions = [r.abbr for r in fresh.select("abbr").distinct().collect()]
+        old = stored.where(F.col("abbr").isin(regions))
+        known = old.groupBy("abbr").agg(F.max("batch_id").alias("known"))
+        new = fresh.join(known, "abbr", "left").where("known is null or batch_id > known").drop("known")
+        merged = materialize(old.unionByName(new).groupBy("abbr", "window_start", "window_end", "hashtag").agg(
+            F.sum("cnt").alias("cnt"), F.max("batch_id").alias("batch_id"), F.max("written_at").alias("written_at")))
+        write_count_table(merged, table)
+        spark.createDataFrame([(newest,)], "batch_id long").write.mode("append").parquet(done)
+        stored = read_batches(spark, table, schemas.TAG_WINDOW_COUNTS)
+    return stored.where("cnt != 0")

@@ -8,6 +8,7 @@ from tagtrends.operators import (
     cases_sql,
     counts_sql,
     examples_sql,
+    periods_sql,
     posts_sql,
     regions_sql,
     stored_sql,
@@ -82,6 +83,12 @@ CASES = {
     "distinctive_tags_per_region": trends_sql.DISTINCTIVE_TAGS_PER_REGION,
     "topics_by_severity_class": trends_sql.TOPICS_BY_SEVERITY_CLASS,
     "backfill_missing_windows": trends_sql.BACKFILL_MISSING_WINDOWS,
+    "topic_bursts": periods_sql.TOPIC_BURSTS,
+    "cases_known_at_post_time": periods_sql.CASES_KNOWN_AT_POST_TIME,
+    "smoothed_case_curves": periods_sql.SMOOTHED_CASE_CURVES,
+    "report_time_lapse": periods_sql.REPORT_TIME_LAPSE,
+    "tag_totals_every_level": periods_sql.TAG_TOTALS_EVERY_LEVEL,
+    "posts_to_home_regions": periods_sql.POSTS_TO_HOME_REGIONS,
 }
 
 

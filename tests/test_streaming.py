@@ -11,7 +11,7 @@ from tagtrends.operators.counts import region_hashtag_counts
 from tagtrends.plans import jobs as batch_jobs
 from tagtrends.sources import tables as t
 from tagtrends.streaming import counts as stream_counts
-from tagtrends.streaming import jobs, streaming_sql
+from tagtrends.streaming import corrections_sql, jobs, streaming_sql
 from tests.conftest import data_root
 from tests.oracle import diff, duck, duck_rows, spark_rows
 
@@ -24,6 +24,8 @@ CASES = {
     "stream_line_tag_windows": streaming_sql.STREAM_LINE_TAG_WINDOWS,
     "stream_region_tag_windows": streaming_sql.STREAM_REGION_TAG_WINDOWS,
     "stream_feed_to_report": streaming_sql.STREAM_FEED_TO_REPORT,
+    "retract_deleted_posts": corrections_sql.RETRACT_DELETED_POSTS,
+    "feed_archive_gaps": corrections_sql.FEED_ARCHIVE_GAPS,
 }
 
 

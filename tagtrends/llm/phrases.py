@@ -7,9 +7,9 @@ counted in the distinct chunks, weighted by that number.  A phrase belongs to th
 begins in, so none is counted twice.
 
 A frequent phrase has only frequent parts.  A filter of bounded size over the frequent phrases
-of one length tells which longer ones are worth counting.  They are first counted by 64-bit
-codes, and then the frequent ones by their words, so what a filter lets through by
-mistake is counted and dropped.
+of one length tells which longer ones are worth counting; what it lets through by mistake is
+counted and then dropped.  Phrases are counted by 64-bit codes, and the frequent ones get their
+words from one chunk each.
 """
 
 from __future__ import annotations
@@ -127,50 +127,70 @@ def build_filter(phrases: DataFrame) -> np.ndarray:
     return table
 
 
-def count(dictionary: DataFrame, length: int, parts: np.ndarray | None = None, whole: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of the phrases of so many words, by their codes.
+class Chunks:
+    """The words of some dictionary rows, and the codes of their phrases."""
 
-    With the filter ``parts``, only phrases whose both shorter parts it passes.  With the filter
-    ``whole``, only those that it passes, and with their words, so that equal codes can't mix.
+    def __init__(self, part: pa.RecordBatch, texts: pa.Array):
+        self.words, self.data = split_words(texts, LETTERS), text_bytes(texts)[0]
+        self.chunk = np.repeat(np.arange(len(texts)), np.diff(self.words.first))
+        names = part.column(0).dictionary_encode()
+        self.group = np.array([int.from_bytes(blake2b(g.encode(), digest_size=8).digest(), "little")
+                               for g in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()][self.chunk]
+        self.border = np.concatenate(([0], np.cumsum(self.data == _BORDER)))[self.words.start]
+        self.own = np.arange(len(self.chunk)) - self.words.first[self.chunk] < part.column(2).to_numpy()[self.chunk]
+
+    def codes(self, length: int) -> np.ndarray:
+        return phrase_codes(self.words.hashes, self.group, length)
+
+    def places(self, length: int) -> np.ndarray:
+        """Where a phrase of so many words begins in the chunk's own part."""
+        n = max(len(self.chunk) - length + 1, 0)
+        return np.flatnonzero(self.own[:n] & (self.chunk[:n] == self.chunk[length - 1:]) & (self.border[:n] == self.border[length - 1:]))
+
+
+def count(dictionary: DataFrame, length: int, parts: np.ndarray | None) -> DataFrame:
+    """Occurrences ``n`` of the phrases of so many words by their codes, and the ``id`` of a chunk with each.
+
+    Only phrases whose both shorter parts pass the filter ``parts``.
     """
-    shared = dictionary.sparkSession.sparkContext.broadcast((parts, whole))
+    shared = dictionary.sparkSession.sparkContext.broadcast(parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, whole = shared.value
         for batch in batches:
             for part, texts in slices(batch, "chunk", SLICE_BYTES):
-                words, data = split_words(texts, LETTERS), text_bytes(texts)[0]
-                chunk = np.repeat(np.arange(len(texts)), np.diff(words.first))
-                names = part.column(0).dictionary_encode()
-                group = np.array([int.from_bytes(blake2b(g.encode(), digest_size=8).digest(), "little")
-                                  for g in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()][chunk]
-                codes = phrase_codes(words.hashes, group, length)
-                n = len(codes)
-                border = np.concatenate(([0], np.cumsum(data == _BORDER)))[words.start]
-                place = np.arange(len(chunk)) - words.first[chunk]
-                at = np.flatnonzero((place < part.column(2).to_numpy()[chunk])[:n] & (chunk[:n] == chunk[length - 1:])
-                                    & (border[:n] == border[length - 1:]))
-                if parts is not None:
-                    shorter = phrase_codes(words.hashes, group, length - 1)
-                    at = at[listed(shorter[at], parts)]
-                    at = at[listed(shorter[at + 1], parts)]
-                if whole is not None:
-                    at = at[listed(codes[at], whole)]
+                rows = Chunks(part, texts)
+                codes, at = rows.codes(length), rows.places(length)
+                if length > 1:
+                    shorter = rows.codes(length - 1)
+                    at = at[listed(shorter[at], shared.value)]
+                    at = at[listed(shorter[at + 1], shared.value)]
                 if not len(at):
                     continue
                 at = at[np.argsort(codes[at], kind="stable")]
                 new = np.flatnonzero(np.concatenate(([True], codes[at[1:]] != codes[at[:-1]])))
-                times = pa.array(np.add.reduceat(part.column(3).to_numpy()[chunk[at]], new))
-                at = at[new]
-                columns = {"code": pa.array(codes[at].view(np.int64)), "n": times}
-                if whole is not None:
-                    columns |= {"group": part.column(0).take(pa.array(chunk[at])),
-                                "phrase": cut_out(data, words.start[at], words.end[at + length - 1])}
-                yield pa.RecordBatch.from_pydict(columns)
+                times, ids = (part.column(i).to_numpy()[rows.chunk[at]] for i in (3, 4))
+                yield pa.RecordBatch.from_arrays([pa.array(codes[at[new]].view(np.int64)), pa.array(np.add.reduceat(times, new)),
+                                                  pa.array(ids[new])], names=["code", "n", "id"])
+
+    return dictionary.mapInArrow(run, "code long, n long, id long").groupBy("code").agg(F.sum("n").alias("n"), F.min("id").alias("id"))
+
+
+def with_words(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The counted phrases with their ``group`` and words, each read from the one chunk that ``id`` names."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(build_filter(counts.select(F.col("code").bitwiseXOR(F.col("id")).alias("code"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "chunk", SLICE_BYTES):
+                rows, ids = Chunks(part, texts), part.column(4).to_numpy()
+                for length in range(1, LONGEST + 1):
+                    codes, at = rows.codes(length), rows.places(length)
+                    at = at[listed(codes[at] ^ ids[rows.chunk[at]].view(np.uint64), shared.value)]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(codes[at].view(np.int64)), pa.array(ids[rows.chunk[at]]), part.column(0).take(pa.array(rows.chunk[at])),
+                        cut_out(rows.data, rows.words.start[at], rows.words.end[at + length - 1])], names=["code", "id", "group", "phrase"])
 
-    named = whole is not None
-    return (dictionary.mapInArrow(run, "code long, n long" + ", group string, phrase string" * named)
-            .groupBy(*(["group", "phrase"] if named else ["code"])).agg(F.sum("n").alias("n")))
+    return counts.join(dictionary.mapInArrow(run, "code long, id long, group string, phrase string"), ["code", "id"]).distinct()
 
 
 def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
@@ -187,13 +207,14 @@ def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
     Null and empty texts have no words, repeated rows count each time, and a null group is
     named ``und``.  Other columns are not read.
     """
-    dictionary = store(parse(df, text_col, group_col))
+    dictionary = store(parse(df, text_col, group_col).withColumn("id", F.monotonically_increasing_id()))
     totals = dictionary.groupBy("group").agg(F.sum(F.col("own") * F.col("times")).alias("total"))
-    often, known, levels = F.col("n") >= least_count, None, []
+    known, levels = None, []
     for length in range(1, LONGEST + 1):
-        known = build_filter(store(count(dictionary, length, parts=known).where(often)))
-        levels.append(count(dictionary, length, whole=known).where(often).withColumn("size", F.lit(length)))
-    counts = store(reduce(DataFrame.union, levels))
+        frequent = store(count(dictionary, length, known).where(F.col("n") >= least_count))
+        known = build_filter(frequent)
+        levels.append(frequent.withColumn("size", F.lit(length)))
+    counts = store(with_words(reduce(DataFrame.union, levels), dictionary).drop("code", "id"))
     longer = counts.where("size > 2").select("group", "n", F.explode(F.array(
         F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase"))
     found = counts.where("size > 1").join(longer, ["group", "phrase", "n"], "left_anti")

@@ -22,6 +22,7 @@ from tagtrends.llm.words import shingles, split_words
 SCALE = 8  # one shingle in so many is kept
 HASH_BITS = 48
 ROWS_PER_RANGE = 5_000
+MOST_RANGES_PER_PARTITION = 4
 
 
 def sketches(texts: pa.Array) -> pa.ListArray:
@@ -77,13 +78,15 @@ def with_next(df: DataFrame, id_col: str, text_col: str, next_col: str) -> DataF
     """``df`` (these two columns) with the text that follows in descending order of id.
 
     After the last row comes the first.  Null ids are last, equal ids in order of
-    their texts.  The ids are cut into ranges of about 5,000 rows, and a range
+    their texts.  The ids are cut into ranges of about 5,000 rows, or more where that would
+    make over four ranges to a shuffle partition, and a range
     also gets a copy of the next one's first row, so each range is worked on
     alone and every text is shuffled once.
     """
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     ids = rows.select("id").where("id is not null")
-    ranges = ids.count() // ROWS_PER_RANGE + 1
+    most = MOST_RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(ids.count() // ROWS_PER_RANGE + 1, most)  # the driver holds one id for each
     heads = (ids.repartitionByRange(ranges, F.desc("id")).groupBy(F.spark_partition_id())
              .agg(F.max("id").alias("head")).select("head").distinct().collect())
     starts = np.sort(np.array([r.head for r in heads], np.int64))  # the first id of every range

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tagtrends.llm.storage import unused_name
+
 WORDS = 8            # 64-bit words of a block; a key sets one bit in each
 BITS_PER_KEY = 16
 MOST_BLOCKS = 1 << 20  # 64 MB; a longer list only lets more false keys through
@@ -79,9 +81,11 @@ def judge(df: DataFrame, rules: DataFrame, url_col: str = "url", default: str =
         F.length("host").alias("host_length"), F.length("path").alias("path_length")).distinct()
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect())
     table = build_filter(rules.select("key").distinct())
+    # no longer ending than the listed host of most labels can match
+    most = rules.agg(F.max(F.size(F.split(F.substring_index("key", "\n", 1), r"\.")))).first()[0] or 1
     labels = F.split("host", r"\.")
-    endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    endings = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most))),
+                          lambda i: F.array_join(F.slice(labels, -i, i), "."))
     starts = F.array_compact(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths))) \
         if lengths else F.array().cast("array<string>")
     keys = (df.select(F.col(url_col).alias("judged")).where("judged is not null").distinct()
@@ -93,8 +97,9 @@ def judge(df: DataFrame, rules: DataFrame, url_col: str = "url", default: str =
     decided = hits.groupBy("judged").agg(F.max(F.struct(
         (F.col("host_length") + F.col("path_length")).alias("length"), "host_length", "rule", "verdict")).alias("found"))
     kept = [c for c in df.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return (df.select(*(F.col(f"`{c}`") for c in kept), F.col(url_col).alias("_judged"))
-            .join(decided, F.col("_judged") == F.col("judged"), "left")
-            .select(*(F.col(f"`{c}`") for c in kept), host_of(F.col("_judged")).alias("host"),
-                    path_of(F.col("_judged")).alias("path"), F.col("found.rule").alias("rule"),
-                    F.coalesce("found.verdict", F.lit(default)).alias("verdict")))
+    url, found = unused_name("judged", df), unused_name("found", df)
+    return (df.select(*(F.col(f"`{c}`") for c in kept), F.col(url_col).alias(url))
+            .join(decided.select(F.col("judged").alias(url), F.col("found").alias(found)), url, "left")
+            .select(*(F.col(f"`{c}`") for c in kept), host_of(F.col(url)).alias("host"),
+                    path_of(F.col(url)).alias("path"), F.col(f"{found}.rule").alias("rule"),
+                    F.coalesce(f"{found}.verdict", F.lit(default)).alias("verdict")))

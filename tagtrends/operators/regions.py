@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtrends.config import DEFAULT_RULES, CleanerRules
+from tagtrends.functions.hashtags import keyword_match, post_token_array
+
 GRID_CELL_DEGREES = 1.0
 
 _BOX = ("south", "west", "north", "east")
@@ -65,6 +68,25 @@ def outside_all_regions(points: DataFrame, regions: DataFrame, lat: str = "lat",
                         _holds(F.col(lat), F.col(lon), GRID_CELL_DEGREES), "left_anti")
 
 
+def keyword_or_boxed_posts(posts: DataFrame, regions: DataFrame, combine: str = "any",
+                           rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
+    """post_id of the posts that mention a keyword or lie in a region's box, or both with ``combine="all"``.
+
+    One pass over the posts: of each post's tokens, the first and those that are keywords
+    go on, and meet the boxes once.
+    """
+    if combine not in ("any", "all"):
+        raise ValueError(f"combine must be 'any' or 'all', not {combine!r}")
+    tokens = posts.select("post_id", "lat", "lon", F.posexplode_outer(post_token_array("text")).alias("_pos", "_token"))
+    keyword = F.coalesce(keyword_match(F.col("_token"), rules), F.lit(False))
+    kept = tokens.select("post_id", "lat", "lon", keyword.alias("_keyword"), F.coalesce("_pos", F.lit(0)).alias("_pos"))
+    if combine == "all":
+        return in_any_region(kept.where("_keyword"), regions).select("post_id").distinct()
+    met = kept.where("_keyword or _pos = 0").join(
+        _cells(regions, (), GRID_CELL_DEGREES), _holds(F.col("lat"), F.col("lon"), GRID_CELL_DEGREES), "left")
+    return met.where("_keyword or _cy is not null").select("post_id").distinct()
+
+
 def posts_to_regions(posts: DataFrame, regions: DataFrame, mode: str = "box",
                      keyword_ids: DataFrame | None = None) -> DataFrame:
     """(post_id, abbr) for every post and region it belongs to.

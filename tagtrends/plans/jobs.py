@@ -110,17 +110,8 @@ def feed_filter_posts(spark: SparkSession, base_dir: str, languages=("en",),
                       combine: str = "any") -> DataFrame:
     """Language AND (keyword OR box) - or AND, with ``combine='all'``."""
     _prep(spark)
-    posts = t.posts(spark, base_dir)
-    regions = t.regions(spark, base_dir)
-    chosen = posts.where(post_ops.language_filter(languages))
-    keyword = post_ops.keyword_posts(chosen)
-    boxed = region_ops.in_any_region(chosen.select("post_id", "lat", "lon"), regions).select(
-        "post_id").distinct()
-    if combine == "any":
-        return keyword.unionByName(boxed).distinct()
-    if combine == "all":
-        return keyword.join(boxed, "post_id", "inner")
-    raise ValueError(f"combine must be 'any' or 'all', not {combine!r}")
+    posts = t.posts(spark, base_dir).where(post_ops.language_filter(languages))
+    return region_ops.keyword_or_boxed_posts(posts, t.regions(spark, base_dir), combine)
 
 
 def duplicate_post_report(spark: SparkSession, base_dir: str) -> DataFrame:

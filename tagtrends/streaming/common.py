@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.sinks.publish import _fs
+from tagtrends.sinks.publish import _fs, published_versions, remove_own_path, version_path
 
 
 def run_bounded(stream: DataFrame, checkpoint: str,
@@ -81,7 +81,6 @@ def read_compacted_log(spark: SparkSession, out: str, root: str, schema,
     batch up to its number; only later batches are read, and the filter on
     ``batch_id`` prunes the older partitions.
     """
-    from tagtrends.sinks.publish import published_versions, version_path
     versions = [v for v in published_versions(spark, root) if upto is None or v <= upto]
     recent = read_batches(spark, out, schema)
     if versions:
@@ -100,7 +99,7 @@ def compact_log(spark: SparkSession, out: str, root: str, schema,
                 combine: Callable[[DataFrame], DataFrame], batch_id: int, every: int) -> None:
     """Every ``every`` batches, fold the log up to ``batch_id`` into
     ``root/version=batch_id`` (published atomically; a replay finds it done)."""
-    from tagtrends.sinks.publish import mark_complete, publish_version, staging_path, version_path
+    from tagtrends.sinks.publish import mark_complete, publish_version, staging_path
     if every <= 0 or (batch_id + 1) % every != 0:
         return
     if path_exists(spark, version_path(root, batch_id)):
@@ -111,3 +110,45 @@ def compact_log(spark: SparkSession, out: str, root: str, schema,
         *schema.fieldNames()).write.mode("overwrite").parquet(stage)
     mark_complete(spark, stage)
     publish_version(spark, root, batch_id)
+
+
+class BatchLog:
+    """What a stream writes batch by batch, folded together every ``every`` batches.
+
+    ``combine`` folds log rows (with their ``batch_id``) into the result, as in
+    ``read_compacted_log``.  A fold replaces the batches before it.  They stay until the
+    next fold, for readers that started earlier, and are then removed, so a stream that
+    never ends keeps a bounded number of files.  Only what this object wrote is removed:
+    after a restart, at most ``2 * every`` older batches stay behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, combine: Callable[[DataFrame], DataFrame],
+                 every: int = 100) -> None:
+        self._spark, self._schema, self._combine, self._every = spark, schema, combine, every
+        self._batches, self._folds = f"{path}/batches", f"{path}/folds"
+        self._written: set[int] = set()
+        self._folded: set[int] = set()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store one batch; a replayed batch replaces its earlier attempt."""
+        write_batch(df, self._batches, batch_id)
+        self._written.add(batch_id)
+        if self._every > 0 and (batch_id + 1) % self._every == 0:
+            compact_log(self._spark, self._batches, self._folds, self._schema, self._combine, batch_id, self._every)
+            self._folded.add(batch_id)
+            self._remove_replaced()
+
+    def _remove_replaced(self) -> None:
+        kept = published_versions(self._spark, self._folds)[-2:]
+        if len(kept) < 2:
+            return
+        for batch in sorted(b for b in self._written if b <= kept[0]):
+            remove_own_path(self._spark, f"{self._batches}/batch_id={batch}")
+            self._written.remove(batch)
+        for fold in sorted(f for f in self._folded if f < kept[0]):
+            remove_own_path(self._spark, version_path(self._folds, fold))
+            self._folded.remove(fold)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The combined rows of all batches, or of those up to ``upto``."""
+        return read_compacted_log(self._spark, self._batches, self._folds, self._schema, self._combine, upto)

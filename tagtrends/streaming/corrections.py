@@ -14,7 +14,7 @@ from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, post_token_array
 from tagtrends.operators.regions import assign_regions
 from tagtrends.sources import feed
-from tagtrends.streaming.common import compact_log, read_compacted_log, run_bounded, write_batch
+from tagtrends.streaming.common import BatchLog, run_bounded, write_batch
 from tagtrends.streaming.counts import window_counts
 from tagtrends.streaming.regional import countable_posts, load_streamed_counts
 
@@ -113,12 +113,6 @@ def run_archive_gaps(spark: SparkSession, archive: DataFrame, messages: DataFram
     sides = both.where("post_id is not null").groupBy("post_id").agg(F.min("ts").alias("archived_ts"), F.collect_set("received_at").alias("times"))
     apart = F.exists("times", lambda t: F.abs(F.unix_micros(t) - F.unix_micros("archived_ts")) <= limit_s * 1_000_000)
     found = sides.select("post_id", "archived_ts", F.array_min("times").alias("received_at"), F.coalesce(apart, F.lit(False)).alias("matched"))
-    out, compacted = f"{work}/sides", f"{work}/compacted"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-        compact_log(spark, out, compacted, GAP_SCHEMA, _newest_sides, batch_id, compact_every)
-
-    run_bounded(found, f"{work}/checkpoint", on_batch, output_mode="update")
-    return read_compacted_log(spark, out, compacted, GAP_SCHEMA, _newest_sides).where("not matched").select(
-        "post_id", "archived_ts", "received_at")
+    log = BatchLog(spark, f"{work}/sides", GAP_SCHEMA, _newest_sides, compact_every)
+    run_bounded(found, f"{work}/checkpoint", log.write, output_mode="update")
+    return log.read().where("not matched").select("post_id", "archived_ts", "received_at")

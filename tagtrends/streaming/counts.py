@@ -21,13 +21,7 @@ from pyspark.sql import types as T
 from tagtrends import schemas
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, post_token_array
-from tagtrends.streaming.common import (
-    compact_log,
-    read_batches,
-    read_compacted_log,
-    run_bounded,
-    write_batch,
-)
+from tagtrends.streaming.common import BatchLog, read_batches, run_bounded, write_batch
 
 WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -86,17 +80,13 @@ def run_window_counts(spark: SparkSession, stream: DataFrame, work: str,
     seen so far.
     """
     posts = dedup_posts(stream.where(F.col("text").contains("#")).select("post_id", "ts", "text"))
-    out, compacted = f"{work}/increments", f"{work}/compacted"
+    log = BatchLog(spark, f"{work}/increments", WINDOW_COUNT_SCHEMA, _sum_log, compact_every)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = window_counts(tag_occurrences(batch, rules), length, slide)
-        write_batch(counts, out, batch_id)
-        compact_log(spark, out, compacted, WINDOW_COUNT_SCHEMA, _sum_log, batch_id,
-                    compact_every)
+        log.write(window_counts(tag_occurrences(batch, rules), length, slide), batch_id)
 
     run_bounded(posts, f"{work}/checkpoint", on_batch)
-    return read_compacted_log(spark, out, compacted, WINDOW_COUNT_SCHEMA,
-                              _sum_log).drop("batch_id")
+    return log.read().drop("batch_id")
 
 
 def run_dedup_posts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -128,14 +118,9 @@ def run_running_totals(spark: SparkSession, stream: DataFrame, work: str,
     posts = dedup_posts(stream.where(F.col("text").contains("#")).select("post_id", "ts", "text"))
     totals = tag_occurrences(posts, rules, keep=()).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("cnt"))
-    out, compacted = f"{work}/updates", f"{work}/compacted"
     schema = T.StructType([T.StructField("hashtag", T.StringType()),
                            T.StructField("cnt", T.LongType()),
                            T.StructField("batch_id", T.LongType())])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-        compact_log(spark, out, compacted, schema, _newest_totals, batch_id, compact_every)
-
-    run_bounded(totals, f"{work}/checkpoint", on_batch, output_mode="update")
-    return read_compacted_log(spark, out, compacted, schema, _newest_totals).drop("batch_id")
+    log = BatchLog(spark, f"{work}/updates", schema, _newest_totals, compact_every)
+    run_bounded(totals, f"{work}/checkpoint", log.write, output_mode="update")
+    return log.read().drop("batch_id")

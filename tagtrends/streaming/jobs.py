@@ -18,7 +18,7 @@ from tagtrends.plans.report import assemble_report, write_report_version
 from tagtrends.session import apply_streaming_conf, materialize, scratch_path
 from tagtrends.sources import feed, maps
 from tagtrends.sources import tables as t
-from tagtrends.streaming import corrections, counts, heavy_hitters, regional, report_refresh
+from tagtrends.streaming import alerts, corrections, counts, heavy_hitters, regional, report_refresh
 
 
 def _start(spark: SparkSession, name: str) -> str:
@@ -130,3 +130,9 @@ def feed_archive_gaps(spark: SparkSession, base_dir: str, limit_s: int = 6 * 360
     """Posts that the archive or the feed lost, or that came over ``limit_s`` seconds apart."""
     work = _start(spark, "archive_gaps")
     return corrections.run_archive_gaps(spark, _stream(spark, base_dir, "posts"), _stream(spark, base_dir, "feed_messages"), work, limit_s)
+
+
+def stream_topic_alerts(spark: SparkSession, base_dir: str, min_cnt: int = 5, factor: float = 3) -> DataFrame:
+    """One alert whenever a hashtag suddenly takes off in a region."""
+    work = _start(spark, "topic_alerts")
+    return alerts.run_topic_alerts(spark, _stream(spark, base_dir, "posts"), t.regions(spark, base_dir), work, min_cnt, factor)

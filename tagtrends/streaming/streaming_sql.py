@@ -76,3 +76,17 @@ _FEED_LEADS = f"SELECT abbr, hashtag AS lead_hashtag FROM ({_FEED_RANKED}) WHERE
 STREAM_FEED_TO_REPORT = report_sql(_FEED_TOPICS, f"""WITH posts AS (
   SELECT post_id, created_at AS ts, text FROM ({DECODE_FEED_MESSAGES}) WHERE post_id IS NOT NULL)
 SELECT * FROM ({examples_sql(10, None, _FEED_LEADS)})""")
+
+# A tag is still disarmed if an earlier hour was high and every hour since has stayed above usual.
+STREAM_TOPIC_ALERTS = f"""WITH {tag_rows_ctes('post_id, ts, lat, lon, text', "lang IN ('en') AND lat IS NOT NULL AND lon IS NOT NULL")},
+c AS (SELECT r.abbr, t.hashtag, epoch_us(t.ts) // 3600000000 AS h, count(*)::BIGINT AS cnt
+      FROM tags t JOIN regions r ON t.lat BETWEEN r.south AND r.north AND t.lon BETWEEN r.west AND r.east GROUP BY ALL),
+u AS (SELECT *, coalesce(sum(cnt) OVER (PARTITION BY abbr, hashtag ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24 AS usual
+      FROM c),
+e AS (SELECT *, cnt > usual AS above, cnt >= 5 AND cnt > 3 * usual
+        AND h >= (SELECT epoch_us(min(ts)) // 3600000000 FROM posts) + 24 AS high FROM u),
+disarmed AS (SELECT a.abbr, a.hashtag, a.h FROM e a JOIN e b ON a.abbr = b.abbr AND a.hashtag = b.hashtag AND b.h < a.h
+             LEFT JOIN e m ON m.abbr = a.abbr AND m.hashtag = a.hashtag AND m.h > b.h AND m.h < a.h AND m.above
+             WHERE a.high AND b.high GROUP BY a.abbr, a.hashtag, a.h, b.h HAVING count(m.h) = a.h - b.h - 1)
+SELECT abbr, hashtag, make_timestamptz(h * 3600000000) AS hour_start, cnt, usual::DOUBLE AS usual
+FROM e ANTI JOIN disarmed USING (abbr, hashtag, h) WHERE high"""

@@ -24,6 +24,7 @@ CASES = {
     "stream_line_tag_windows": streaming_sql.STREAM_LINE_TAG_WINDOWS,
     "stream_region_tag_windows": streaming_sql.STREAM_REGION_TAG_WINDOWS,
     "stream_feed_to_report": streaming_sql.STREAM_FEED_TO_REPORT,
+    "stream_topic_alerts": streaming_sql.STREAM_TOPIC_ALERTS,
     "retract_deleted_posts": corrections_sql.RETRACT_DELETED_POSTS,
     "feed_archive_gaps": corrections_sql.FEED_ARCHIVE_GAPS,
 }
@@ -144,7 +145,7 @@ def test_compacted_logs_give_the_same_results(spark, sf_small):
 
     work = os.path.join(folder, "windows")
     windows = stream_counts.run_window_counts(spark, stream(), work, compact_every=2)
-    assert len(os.listdir(os.path.join(work, "compacted"))) >= 2
+    assert len(os.listdir(os.path.join(work, "increments", "folds"))) >= 2
     con = duck(sf_small)
     assert spark_rows(windows) == duck_rows(con, streaming_sql.STREAM_TUMBLING_TAG_COUNTS)
     totals = stream_counts.run_running_totals(spark, stream(), os.path.join(folder, "totals"),

@@ -147,7 +147,8 @@ def test_cell_join_equals_a_test_of_every_box(spark, sf_small):
 
 def test_features_with_one_name_answer_once(spark):
     from tagtrends.operators.cases import region_detail_lookup
-    features = spark.createDataFrame([("02", "West"), ("01", "West")], "id string, name string")
+    features = spark.createDataFrame([("a.js", 2, "02", "West"), ("a.js", 1, "01", "West")],
+                                     "file_name string, feature_no int, id string, name string")
     latest = spark.createDataFrame([("AA", 5, 1)], "state string, confirmed_cases long, deaths long")
     asked = spark.createDataFrame([(1, "West")], "request_id long, region_name string")
     got = region_detail_lookup(asked, features, _regions(spark), latest).collect()

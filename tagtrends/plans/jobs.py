@@ -20,7 +20,7 @@ from tagtrends.operators import counts as count_ops
 from tagtrends.operators import posts as post_ops
 from tagtrends.operators import regions as region_ops
 from tagtrends.operators import stored as stored_ops
-from tagtrends.operators import periods, places, shapes, trends
+from tagtrends.operators import periods, places, shapes, themes, trends
 from tagtrends.operators.examples import example_posts, rotating_sample
 from tagtrends.plans import corpus, regional, report
 from tagtrends.session import apply_runtime_conf, materialize, scratch_path
@@ -625,3 +625,11 @@ def nearest_region_for_stray_posts(spark: SparkSession, base_dir: str) -> DataFr
     """The nearest region of every post that lies in none."""
     _prep(spark)
     return places.nearest_regions(t.posts(spark, base_dir), t.regions(spark, base_dir))
+
+
+# --- themes -----------------------------------------------------------------
+
+def topic_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags grouped into themes by the posts that use them together."""
+    _prep(spark)
+    return themes.topic_groups(count_ops.tag_cooccurrence_pairs(t.posts(spark, base_dir)))

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagtrends.config import DEFAULT_RULES, CleanerRules
 from tagtrends.functions.hashtags import is_valid_hashtag, normalise_hashtag, post_token_array
@@ -18,41 +14,13 @@ from tagtrends.streaming.common import BatchLog, run_bounded, write_batch
 from tagtrends.streaming.counts import window_counts
 from tagtrends.streaming.regional import countable_posts, load_streamed_counts
 
-_CHANGE = "ts timestamp, lat double, lon double, tags array<string>, sign int"
-_STATE = "deleted boolean, ts timestamp, lat double, lon double, tags array<string>"
-
-
-def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One post's changes to the counts: +1 when it comes first, -1 when it is deleted.
-
-    The state is what was counted, or only that the post is deleted, which also holds
-    for posts that are yet to come.
-    """
-    held = state.get if state.exists else None
-    gone, post = held is not None and held[0], None
-    for rows in parts:
-        gone = gone or bool(rows["deleted"].any())
-        kept = rows[~rows["deleted"]]
-        if post is None and len(kept):
-            post = kept.iloc[0]
-    columns = ["ts", "lat", "lon", "tags"]
-    if gone:
-        if held is None or not held[0]:
-            state.update((True, None, None, None, None))
-        if held is not None and not held[0]:
-            yield pd.DataFrame([[*held[1:], -1]], columns=[*columns, "sign"])
-    elif held is None and post is not None:
-        values = [post["ts"].to_pydatetime(), float(post["lat"]), float(post["lon"]), list(post["tags"])]
-        state.update((False, *values))
-        yield pd.DataFrame([[*values, 1]], columns=[*columns, "sign"])
-
-
 def surviving_posts(stream: DataFrame, languages=("en",), rules: CleanerRules = DEFAULT_RULES) -> DataFrame:
     """Changes to the counts by posts and delete notices of the feed: ts, lat, lon, tags, sign.
 
     Each post counts once and is taken back once, whichever of post and notice comes first.
     Messages without an id all count and stay.  The state has one entry per countable post and
-    notice, with the post's tags instead of its text.
+    notice, with the post's tags instead of its text, and when post and notice first came: all
+    rows of a batch have its time.  What this batch brought is the change.  For output mode "update".
     """
     events = feed.feed_posts_and_deletions(stream)
     tags = F.transform(F.filter(post_token_array("text"), lambda x: is_valid_hashtag(x, "standard", rules)),
@@ -60,9 +28,13 @@ def surviving_posts(stream: DataFrame, languages=("en",), rules: CleanerRules =
     posts = countable_posts(events.where("not deleted"), languages).select(
         "post_id", "ts", "lat", "lon", tags.alias("tags"), F.lit(False).alias("deleted")).where("size(tags) > 0")
     notices = events.where("deleted").select("post_id", "ts", "lat", "lon", F.lit(None).cast("array<string>").alias("tags"), "deleted")
-    followed = posts.where("post_id is not null").unionByName(notices).groupBy("post_id").applyInPandasWithState(
-        _follow, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return followed.unionByName(posts.where("post_id is null").select("ts", "lat", "lon", "tags", F.lit(1).alias("sign")))
+    now = F.current_timestamp()
+    followed = posts.where("post_id is not null").unionByName(notices).withColumn("at", now).groupBy("post_id").agg(
+        F.min(F.when(~F.col("deleted"), F.struct("at", "ts", "lat", "lon", "tags"))).alias("post"),
+        F.min(F.when(F.col("deleted"), F.col("at"))).alias("gone")).withColumn("now", now)
+    sign = F.when(F.expr("post.at = now and gone is null"), 1).when(F.expr("post.at < now and gone = now"), -1)
+    changes = followed.select("post.ts", "post.lat", "post.lon", "post.tags", sign.alias("sign")).where("sign is not null")
+    return changes.unionByName(posts.where("post_id is null").select("ts", "lat", "lon", "tags", F.lit(1).alias("sign")))
 
 
 def run_retractions(spark: SparkSession, stream: DataFrame, quarantine_stream: DataFrame, regions: DataFrame,
@@ -81,7 +53,7 @@ def run_retractions(spark: SparkSession, stream: DataFrame, quarantine_stream: D
         write_batch(changes.where("cnt != 0").withColumn("written_at", F.current_timestamp()), f"{work}/region_counts", batch_id,
                     partition_cols=("abbr",))
 
-    run_bounded(surviving_posts(stream), f"{work}/checkpoint_counts", on_changes)
+    run_bounded(surviving_posts(stream), f"{work}/checkpoint_counts", on_changes, output_mode="update")
     run_bounded(feed.feed_message_quarantine(quarantine_stream), f"{work}/checkpoint_quarantine",
                 lambda batch, batch_id: write_batch(batch, f"{work}/quarantine", batch_id))
     return load_streamed_counts(spark, work).select("abbr", "window_start", "window_end", "hashtag", "cnt")

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -63,6 +63,20 @@ def order_sketches(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
 
 
+def word_pairs(texts: pa.Array) -> pa.ListArray:
+    """Every two words in a row of each text, labelled with their occurrence; a text's only word stands alone."""
+    words = split_words(texts)
+    count = np.diff(words.first)
+    text = np.repeat(np.arange(len(count)), count)
+    last = np.zeros(len(text), bool)
+    last[words.first[1:][count > 0] - 1] = True
+    pairs = np.where(last, words.hashes, words.hashes * np.uint64(3) + np.append(words.hashes[1:], np.uint64(0))[:len(text)])
+    kept = ~last | (count[text] == 1)
+    pairs, text = pairs[kept], text[kept]
+    labelled = mix(pairs + _occurrences(pairs, text) * np.uint64(0x9E3779B97F4A7C15), 5)
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(count) + 1)).astype(np.int32), labelled.view(np.int64))
+
+
 def edit_distance(a: list[int], b: list[int], most: int) -> int | None:
     """Words to insert, delete or replace to make ``b`` from ``a``; None if over ``most``.
 
@@ -114,29 +128,60 @@ def aligned(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _linked_classes(shared: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _divided(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts of keys that hold several classes, with their own class, the key's largest and its number of texts."""
+    member = shared.join(found, F.col("text_key") == F.col("node"), "left").select(
+        "key", "text_key", F.coalesce("component", "text_key").alias("class"))
+    largest = (member.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max(F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"), F.sum("n").alias("texts"))
+               .where("classes > 1"))
+    return store(member.join(largest, "key").select("key", "text_key", "class", F.col("largest.class").alias("largest"), "texts"))
+
+
+def _rarest(grams: DataFrame) -> DataFrame:
+    """The rarest word pairs of each text: as many that texts alike must have one of them in common.
+
+    An edit changes two word pairs at most, so that alike texts share all but a part of them.
+    """
+    each = grams.select("text_key", (F.size("grams") + 1).alias("words"), F.explode("grams").alias("gram"))
+    ranked = each.join(each.groupBy("gram").agg(F.count("*").alias("n")), "gram").withColumn(
+        "place", F.row_number().over(Window.partitionBy("text_key").orderBy("n", "gram")))
+    return ranked.where(F.col("place") <= F.floor(2 * (1 - LEAST_SIMILARITY) * F.col("words") + 1e-6) + 1).select("text_key", "words", "gram")
+
+
+def _linked_classes(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], grams: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of the texts that share keys, as ``connected`` returns them.
 
     First every text is compared with its keys' centres.  Then texts outside the largest
     class of a key are compared with ``MORE_CENTRES`` others of that key, chosen by an order
-    of its own.  So the number of pairs grows with the number of texts.
+    of its own.  Keys with more texts that still hold several classes are searched in full: texts of
+    different classes are compared if they share one of their rarest word pairs, as alike ones do.
     """
-    pairs = store(shared.where("centre != text_key")
-                  .select(F.col("centre").alias("a"), F.col("text_key").alias("b")).distinct())
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    pairs = store(shared.where("centre != text_key").select(*ordered("centre", "text_key")).distinct())
     links = linked(pairs)
     found = connected(links)
-    member = shared.select("key", "text_key").join(found, F.col("text_key") == F.col("node"), "left").select(
-        "key", "text_key", F.coalesce("component", "text_key").alias("class"))
-    largest = (member.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.max(F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1"))
-    member = store(member.join(largest, "key").select("key", "text_key", "class", F.col("largest.class").alias("largest")))
+    member = _divided(shared, found)
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("key", "text_key"), "text_key"))
     centres = (member.withColumn("place", place).where(F.col("place") <= MORE_CENTRES)
                .select("key", F.col("text_key").alias("centre"), F.col("class").alias("own")))
     more = store(member.where("class != largest").join(centres, "key").where("class != own")
-                 .select(F.least("centre", "text_key").alias("a"), F.greatest("centre", "text_key").alias("b"))
-                 .distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    return found if more.isEmpty() else connected(links.union(linked(more)))
+                 .select(*ordered("centre", "text_key")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        links = links.union(linked(more))
+        found = connected(links)
+    large = member.where(F.col("texts") > MORE_CENTRES).select("key", "text_key")
+    if large.isEmpty():
+        return found
+    rest = _divided(large, found)
+    marked = store(rest.join(_rarest(store(grams(rest.select("text_key").distinct()))), "text_key"))
+    others = marked.select("key", "gram", F.col("text_key").alias("other"), F.col("class").alias("own"), F.col("words").alias("length"))
+    near = (F.col("class") != F.col("own")) & (F.least("words", "length") >= LEAST_SIMILARITY * F.greatest("words", "length") - 1)
+    last = store(marked.where("class != largest").join(others, ["key", "gram"]).where(near)
+                 .select(*ordered("other", "text_key")).distinct().join(pairs.union(more), ["a", "b"], "left_anti"))
+    return found if last.isEmpty() else connected(links.union(linked(last)))
 
 
 def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,7 +196,8 @@ def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
     A key's texts are each compared with one of them, its centre, and those that this leaves
     outside the key's largest class with a few more.  So a group of near duplicates costs in
-    proportion to its size.  Copies are compared once.
+    proportion to its size.  What is still apart is compared wherever rare words allow a link, so
+    none between texts of one key is missed.  Copies are compared once.
     """
     own = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                     row_key(id_col, text_col).alias("row_key"), text_key(text_col).alias("text_key"))
@@ -161,14 +207,20 @@ def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     centres = keyed.groupBy("key").agg(F.min("text_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = store(keyed.join(centres, "key").select("key", "text_key", "centre"))
 
+    def texts_of(keys: DataFrame) -> DataFrame:
+        wanted = distinct.select("text_key", "row_key").join(keys, "text_key", "left_semi")
+        return own.select("row_key", "text").join(wanted, "row_key").select("text_key", "text")
+
     def linked(pairs: DataFrame) -> DataFrame:
-        wanted = distinct.select("text_key", "row_key").join(
-            pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "text_key", "left_semi")
-        texts = own.select("row_key", "text").join(wanted, "row_key").select("text_key", "text")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
         return store(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                      .where(aligned("text_a", "text_b") >= LEAST_SIMILARITY).select("a", "b"))
 
-    found = _linked_classes(shared, linked)
+    def grams(keys: DataFrame) -> DataFrame:
+        return with_columns(texts_of(keys), "text", {"grams": ArrayType(LongType())}, lambda t: [word_pairs(t)]).select(
+            "text_key", "grams").dropDuplicates(["text_key"])
+
+    found = _linked_classes(shared, linked, grams)
     member = rows.select("id", "row_key", "text_key").join(found, F.col("text_key") == F.col("node"), "left").select(
         "id", "row_key", F.coalesce("component", "text_key").alias("class"))
     first = F.struct(F.col("id").isNull().alias("missing"), "id", "row_key")

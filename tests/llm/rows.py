@@ -15,6 +15,15 @@ def documents(spark, texts, first=0):
     return spark.createDataFrame([(first + i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
 
 
+def copies_with_a_common_passage():
+    """Sixty texts that begin alike, each followed by its edited copy."""
+    passage, texts = prose(7000, 60), []
+    for k in range(60):
+        tail = prose(7100 + k, 40).split()
+        texts += [" ".join([passage, *tail]), " ".join([passage, *("edited" if i % 5 in (1, 3) else w for i, w in enumerate(tail))])]
+    return texts
+
+
 def odd_documents(spark):
     """Null ids and texts, empty, blank and very long texts, repeated rows and ids."""
     long = prose(9, 60_000)

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagtrends.llm import near_duplicates, passages
 from tagtrends.llm.components import connected
 
-from .rows import SCHEMA, documents, odd_documents, prose
+from .rows import SCHEMA, copies_with_a_common_passage, documents, odd_documents, prose
 
 
 def with_edits(text, seed, edits):
@@ -71,6 +72,14 @@ def test_copies_that_lack_different_parts_join_their_page(spark):
     assert [r.doc_id for r in got if r.class_id != r.doc_id // 6 * 6] == []
 
 
+def test_texts_that_only_share_a_common_passage_still_find_their_copy(spark):
+    texts = copies_with_a_common_passage()
+    keys = [set(k) for k in near_duplicates.order_sketches(pa.array(texts, pa.large_string())).to_pylist()]
+    got = {r.doc_id: r.class_id for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    pairs = [k for k in range(0, 120, 2) if keys[k] & keys[k + 1]]
+    assert len(pairs) > 30 and [k for k in pairs if got[k] != got[k + 1]] == []
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = odd_documents(spark)
     kept = near_duplicates.keep_one(docs)

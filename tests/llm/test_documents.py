@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tagtrends.llm import decontamination, fingerprints, language, quality, queries, shards, url_filter
 
-from .rows import SCHEMA, documents, odd_documents, prose
+from .rows import SCHEMA, copies_with_a_common_passage, documents, odd_documents, prose
 
 
 def test_languages_of_held_out_documents(spark, sf_medium):
@@ -167,6 +167,11 @@ def test_pipeline_stages_keep_the_columns(spark, sf_small, odd):
     assert "token_ids" in corpus_pipeline.STAGES[-1][1](spark, docs, sf_small).columns
 
 
+def test_pipeline_drops_copies_that_share_a_common_passage_with_many(spark):
+    docs = documents(spark, copies_with_a_common_passage())
+    assert corpus_pipeline.one_of_each(spark, docs, "").count() < 90
+
+
 def test_pipeline_takes_an_empty_table(spark, sf_small):
     docs = spark.createDataFrame([], SCHEMA)
     assert [stage(spark, docs, sf_small).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

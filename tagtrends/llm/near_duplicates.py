@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from tagtrends.llm.arrow import with_columns
 from tagtrends.llm.components import connected
@@ -25,6 +25,8 @@ from tagtrends.llm.words import mix, shingles, split_words
 
 ORDERS = 12
 MORE_CENTRES = 6
+PART = 128  # texts of a key that a task compares with as many others
+BUCKETS = 512
 LEAST_SIMILARITY = 0.8
 _LAST = np.uint64(2**64 - 1)
 
@@ -63,18 +65,13 @@ def order_sketches(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
 
 
-def word_pairs(texts: pa.Array) -> pa.ListArray:
-    """Every two words in a row of each text, labelled with their occurrence; a text's only word stands alone."""
+def word_counts(texts: pa.Array) -> pa.Array:
+    """How many words of each text fall into each of ``BUCKETS`` buckets, a byte each, 255 if more."""
     words = split_words(texts)
-    count = np.diff(words.first)
-    text = np.repeat(np.arange(len(count)), count)
-    last = np.zeros(len(text), bool)
-    last[words.first[1:][count > 0] - 1] = True
-    pairs = np.where(last, words.hashes, words.hashes * np.uint64(3) + np.append(words.hashes[1:], np.uint64(0))[:len(text)])
-    kept = ~last | (count[text] == 1)
-    pairs, text = pairs[kept], text[kept]
-    labelled = mix(pairs + _occurrences(pairs, text) * np.uint64(0x9E3779B97F4A7C15), 5)
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(count) + 1)).astype(np.int32), labelled.view(np.int64))
+    bucket = (words.hashes % np.uint64(BUCKETS)).astype(np.int64)
+    counts = [np.minimum(np.bincount(bucket[i:j], minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+              for i, j in zip(words.first[:-1], words.first[1:])]
+    return pa.array(counts, pa.binary())
 
 
 def edit_distance(a: list[int], b: list[int], most: int) -> int | None:
@@ -101,20 +98,48 @@ def edit_distance(a: list[int], b: list[int], most: int) -> int | None:
     return None
 
 
+def whole_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Words to insert, delete or replace to make ``b`` from ``a``, however many.
+
+    The bits of two numbers say where a column of the alignment's table rises or falls by one,
+    so that a step takes a whole column.  Equal words at both ends need no table.
+    """
+    for _ in range(2):
+        shorter = min(len(a), len(b))
+        unlike = np.flatnonzero(a[:shorter] != b[:shorter])
+        begin = unlike[0] if len(unlike) else shorter
+        a, b = a[begin:][::-1], b[begin:][::-1]
+    if not len(a) or not len(b):
+        return max(len(a), len(b))
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    rise, fall = every, 0
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        across = ((equal & rise) + rise ^ rise) | equal
+        up, down = fall | every & ~(across | rise), rise & across
+        edits += bool(up & last) - bool(down & last)
+        up, down, equal = up << 1 | 1, down << 1, equal | fall
+        rise, fall = (down | ~(equal | up)) & every, up & equal & every
+    return edits
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
     """Share of the longer text's words that an alignment leaves alone, or 0 if below ``least``."""
     longer = max(len(a), len(b))
     if not longer:
         return 1.0
     most = int((1 - least) * longer + 1e-9)
-    edits = edit_distance(x := a.tolist(), y := b.tolist(), min(most, 24))
+    edits = edit_distance(a.tolist(), b.tolist(), min(most, 24))
     if edits is None and most > 24:
         words, counts = np.unique(a, return_counts=True)
         others, theirs = np.unique(b, return_counts=True)
         _, i, j = np.intersect1d(words, others, assume_unique=True, return_indices=True)
         if longer - np.minimum(counts[i], theirs[j]).sum() <= most:  # else too few words are shared in any order
-            edits = edit_distance(x, y, most)
-    return 0.0 if edits is None else 1 - edits / longer
+            edits = whole_distance(a, b)
+    return 0.0 if edits is None or edits > most else 1 - edits / longer
 
 
 @F.arrow_udf(DoubleType())
@@ -138,24 +163,82 @@ def _divided(shared: DataFrame, found: DataFrame) -> DataFrame:
     return store(member.join(largest, "key").select("key", "text_key", "class", F.col("largest.class").alias("largest"), "texts"))
 
 
-def _rarest(grams: DataFrame) -> DataFrame:
-    """The rarest word pairs of each text: as many that texts alike must have one of them in common.
+def _close(block: pa.Table) -> pa.Table:
+    """Pairs of texts of different classes that have enough words in common to be alike.
 
-    An edit changes two word pairs at most, so that alike texts share all but a part of them.
+    ``block`` holds two parts of a key's texts, or one; texts of two parts are compared with each other.
+    Texts that share several keys are compared for the smallest.
     """
-    each = grams.select("text_key", (F.size("grams") + 1).alias("words"), F.explode("grams").alias("gram"))
-    ranked = each.join(each.groupBy("gram").agg(F.count("*").alias("n")), "gram").withColumn(
-        "place", F.row_number().over(Window.partitionBy("text_key").orderBy("n", "gram")))
-    return ranked.where(F.col("place") <= F.floor(2 * (1 - LEAST_SIMILARITY) * F.col("words") + 1e-6) + 1).select("text_key", "words", "gram")
-
-
-def _linked_classes(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], grams: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    key, low, high = (block.column(c)[0].as_py() for c in ("key", "low", "high"))
+    part, length = (block.column(c).to_numpy() for c in ("part", "length"))
+    counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, BUCKETS)
+    _, own = np.unique(np.array([c.hex() for c in block.column("class").to_pylist()]), return_inverse=True)
+    keys = [set(k) for k in block.column("keys").to_pylist()]
+    found = []
+    for i in np.flatnonzero(part == low):
+        others = np.flatnonzero((part == high) & (own != own[i]) & (
+            np.minimum(length, length[i]) >= LEAST_SIMILARITY * np.maximum(length, length[i]) - 1e-6))
+        if low == high:
+            others = others[others > i]
+        common = np.minimum(counts[others], counts[i])
+        lost = np.maximum((counts[others] - common).sum(1, dtype=np.int64), (counts[i] - common).sum(1, dtype=np.int64))
+        near = others[lost <= (1 - LEAST_SIMILARITY) * np.maximum(length[others], length[i]) + 1e-6]
+        found += [(i, j) for j in near.tolist() if min(keys[i] & keys[j]) == key]
+    a, b = (pa.array([x[k] for x in found], pa.int64()) for k in range(2))
+    return pa.table({
+        **{c: pa.repeat(block.column(c)[0], len(found)) for c in ("key", "low", "high")},
+        **{c + end: block.column(c).take(x) for end, x in (("_a", a), ("_b", b)) for c in ("text_key", "class")}})
+
+
+def _links(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """Links between the texts of ``pairs`` that are alike, but none within what other links already join."""
+    words = split_words(texts.column("text").combine_chunks().cast(pa.large_string()))
+    place = {k: i for i, k in enumerate(texts.column("text_key").to_pylist())}
+    joined: dict[bytes, bytes] = {}
+
+    def top(x: bytes) -> bytes:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    found = []
+    for a, b, *own in zip(*(pairs.column(c).to_pylist() for c in ("text_key_a", "text_key_b", "class_a", "class_b"))):
+        one, other = map(top, own)
+        if one != other:
+            x, y = (words.hashes[words.first[i]:words.first[i + 1]] for i in (place[a], place[b]))
+            if similarity(x, y) >= LEAST_SIMILARITY:
+                joined[one] = other
+                found.append((a, b))
+    return pa.table({c: pa.array([x[i] for x in found], pa.binary()) for i, c in enumerate("ab")})
+
+
+def _links_of_the_rest(rest: DataFrame, counts: Callable[[DataFrame], DataFrame], texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links between all texts of different classes that share a key.
+
+    A key's texts are dealt into parts of about ``PART`` texts, and each task compares two parts, so that
+    none holds a whole key.  Word counts rule out most pairs, and only texts of the others are read.
+    """
+    known = store(counts(rest.select("text_key").distinct())).join(
+        rest.groupBy("text_key").agg(F.collect_set("key").alias("keys")), "text_key")
+    parts = F.ceil(F.col("texts") / PART)
+    dealt = (rest.join(known, "text_key").withColumn("part", F.pmod(F.xxhash64("text_key"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+    block = ["key", "low", "high"]
+    pairs = store(dealt.select(*block, "part", "text_key", "class", "keys", "length", "counts").groupBy(*block).applyInArrow(
+        _close, "key long, low long, high long, text_key_a binary, class_a binary, text_key_b binary, class_b binary"))
+    wanted = store(pairs.select(*block, F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct())
+    texts = wanted.join(texts_of(wanted.select("text_key").distinct()).dropDuplicates(["text_key"]), "text_key")
+    return store(pairs.groupBy(*block).cogroup(texts.groupBy(*block)).applyInArrow(_links, "a binary, b binary"))
+
+
+def _linked_classes(shared: DataFrame, linked: Callable[[DataFrame], DataFrame],
+                    links_of_the_rest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of the texts that share keys, as ``connected`` returns them.
 
     First every text is compared with its keys' centres.  Then texts outside the largest
     class of a key are compared with ``MORE_CENTRES`` others of that key, chosen by an order
-    of its own.  Keys with more texts that still hold several classes are searched in full: texts of
-    different classes are compared if they share one of their rarest word pairs, as alike ones do.
+    of its own.  Keys with more texts that still hold several classes are searched in full.
     """
     def ordered(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -176,12 +259,10 @@ def _linked_classes(shared: DataFrame, linked: Callable[[DataFrame], DataFrame],
     if large.isEmpty():
         return found
     rest = _divided(large, found)
-    marked = store(rest.join(_rarest(store(grams(rest.select("text_key").distinct()))), "text_key"))
-    others = marked.select("key", "gram", F.col("text_key").alias("other"), F.col("class").alias("own"), F.col("words").alias("length"))
-    near = (F.col("class") != F.col("own")) & (F.least("words", "length") >= LEAST_SIMILARITY * F.greatest("words", "length") - 1)
-    last = store(marked.where("class != largest").join(others, ["key", "gram"]).where(near)
-                 .select(*ordered("other", "text_key")).distinct().join(pairs.union(more), ["a", "b"], "left_anti"))
-    return found if last.isEmpty() else connected(links.union(linked(last)))
+    if rest.isEmpty():
+        return found
+    last = links_of_the_rest(rest)
+    return found if last.isEmpty() else connected(links.union(last))
 
 
 def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,8 +277,9 @@ def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
     A key's texts are each compared with one of them, its centre, and those that this leaves
     outside the key's largest class with a few more.  So a group of near duplicates costs in
-    proportion to its size.  What is still apart is compared wherever rare words allow a link, so
-    none between texts of one key is missed.  Copies are compared once.
+    proportion to its size.  Texts of a key that are still apart are compared with each other, by
+    their word counts and, where these allow a link, word by word, so none between texts of one key
+    is missed.  That part grows with the square of their number.  Copies are compared once.
     """
     own = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                     row_key(id_col, text_col).alias("row_key"), text_key(text_col).alias("text_key"))
@@ -216,11 +298,11 @@ def classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         return store(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                      .where(aligned("text_a", "text_b") >= LEAST_SIMILARITY).select("a", "b"))
 
-    def grams(keys: DataFrame) -> DataFrame:
-        return with_columns(texts_of(keys), "text", {"grams": ArrayType(LongType())}, lambda t: [word_pairs(t)]).select(
-            "text_key", "grams").dropDuplicates(["text_key"])
+    def counts(keys: DataFrame) -> DataFrame:
+        return with_columns(texts_of(keys), "text", {"counts": BinaryType(), "length": LongType()}, lambda t: [
+            word_counts(t), pa.array(np.diff(split_words(t).first))]).select("text_key", "counts", "length").dropDuplicates(["text_key"])
 
-    found = _linked_classes(shared, linked, grams)
+    found = _linked_classes(shared, linked, lambda rest: _links_of_the_rest(rest, counts, texts_of))
     member = rows.select("id", "row_key", "text_key").join(found, F.col("text_key") == F.col("node"), "left").select(
         "id", "row_key", F.coalesce("component", "text_key").alias("class"))
     first = F.struct(F.col("id").isNull().alias("missing"), "id", "row_key")

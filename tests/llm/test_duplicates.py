@@ -47,6 +47,7 @@ def test_edit_distance_matches_the_full_table():
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         assert near_duplicates.edit_distance(a, b, 14) == row[-1]
         assert near_duplicates.edit_distance(a, b, row[-1] - 1) is None
+        assert near_duplicates.whole_distance(np.array(a, np.uint64), np.array(b, np.uint64)) == row[-1]
 
 
 def test_classes_hold_copies_and_near_copies(spark):
@@ -80,6 +81,26 @@ def test_texts_that_only_share_a_common_passage_still_find_their_copy(spark):
     assert len(pairs) > 30 and [k for k in pairs if got[k] != got[k + 1]] == []
 
 
+def test_texts_with_a_long_common_passage_are_linked_as_if_all_were_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 16)
+    r, passage = random.Random(8), prose(1, 150)
+    own = [prose(100 + k, 60).split() for k in range(9)]
+    texts = [f"{passage} {' '.join(r.choice(own)[:r.randrange(30, 60)])} {prose(200 + k, r.randrange(5, 30))}" for k in range(90)]
+    words = [near_duplicates.split_words(pa.array([t], pa.large_string())).hashes for t in texts]
+    keys = [set(k) for k in near_duplicates.order_sketches(pa.array(texts, pa.large_string())).to_pylist()]
+    top = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if keys[i] & keys[j] and near_duplicates.similarity(words[i], words[j]):
+                top = [min(top[i], top[j]) if t in (top[i], top[j]) else t for t in top]
+    compared = []
+    search = near_duplicates._links_of_the_rest
+    monkeypatch.setattr(near_duplicates, "_links_of_the_rest", lambda *a: compared.append(1) or search(*a))
+    got = {x.doc_id: x.class_id for x in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert compared and 1 < len(set(top)) < len(texts)
+    assert [got[i] for i in range(len(texts))] == top
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = odd_documents(spark)
     kept = near_duplicates.keep_one(docs)

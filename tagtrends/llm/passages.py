@@ -5,6 +5,8 @@ alike if their five-word shingles have a Jaccard similarity of 0.8.  Candidates
 MinHash bands: each 25 words in a row have a signature of their smallest shingle hashes,
 and texts that agree in a band are compared.  Alike paragraphs differ by one edit at most,
 so that they have 25 equal words in a row, whose signatures are equal: no such pair is missed.
+Where many texts agree in a band, each is compared with a few of them, and then with the first
+text that has the same 50 words but for one edit, for all words not yet known to be repeats.
 Candidates are verified word by word.  Passages that share bands form classes; the
 first text keeps its copy and the others lose theirs.
 """
@@ -22,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 from tagtrends.llm.arrow import text_bytes, with_columns
 from tagtrends.llm.components import connected
 from tagtrends.llm.storage import row_key, store, text_key, unused_name
-from tagtrends.llm.words import SHINGLE, mix, shingles, split_words
+from tagtrends.llm.words import SHINGLE, mix, powers, shingles, split_words
 
 LEAST_WORDS = 50
 # Alike paragraphs have at least 41 of their 46 shingles in common: 41 / (46 + 46 - 41) > 0.8.
@@ -30,7 +32,8 @@ LEAST_COMMON = 41
 BAND_WORDS = LEAST_WORDS // 2
 BANDS = 1  # more would find nothing new, since equal words agree in every band
 REACH = LEAST_WORDS + 2  # words to either side of a band's place that can belong to its passage
-CENTRES = 2  # texts that each text of a key is compared with, besides the first
+CENTRES = 3  # texts that each text of a key is compared with at first
+GAP = 10  # words of a paragraph left out at first, when texts that share the others are sought
 FLAT_WORDS = 1 << 20
 _NONE = np.uint64(2**64 - 1)
 INNER = "array<struct<start:int,end:int,low:bigint,high:bigint>>"
@@ -222,18 +225,105 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc", "first_doc", "start", "end", "low", "high"])
 
 
+def outlines(words: np.ndarray, at: np.ndarray, gap: np.ndarray, left_out: np.ndarray, kept: int) -> np.ndarray:
+    """Hashes of ``kept`` words from ``at`` on, passing over ``left_out`` words after the first ``gap``."""
+    n = len(words) + 1
+    power, back = powers(n), powers(n, inverse=True)
+    total = np.zeros(n, np.uint64)
+    np.cumsum(mix(words.astype(np.uint64)) * power[:-1], out=total[1:])
+    middle, again, end = at + gap, at + gap + left_out, at + kept + left_out
+    return mix((total[middle] - total[at]) * back[at] + (total[end] - total[again]) * back[again] * power[gap], kept)
+
+
+def open_paragraphs(length: np.ndarray, first: np.ndarray, spots: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """First words of the paragraphs that hold one of ``spots`` and lie in no range from ``begin`` to ``end``.
+
+    All places count through the words of all texts; ``first`` and ``length`` say for each word where its text lies.
+    """
+    n = len(first) + 1
+
+    def within(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        some = low <= high
+        return np.cumsum(np.bincount(low[some], minlength=n + 1) - np.bincount(high[some] + 1, minlength=n + 1)) > 0
+
+    last = first[spots] + length[spots] - LEAST_WORDS
+    near = within(np.maximum(spots - LEAST_WORDS + SHINGLE, first[spots]), np.minimum(spots, last))
+    return np.flatnonzero(near & ~within(begin, end - LEAST_WORDS))
+
+
+def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outlines of all open paragraphs: whole ones, and those without a part of ``GAP`` words.
+
+    An inserted word makes a part longer than its partner's, so each part is also left out with a word less.
+    ``form`` is 0 for whole paragraphs, or tells the part and what is left out.
+    """
+    for batch in batches:
+        column = {c: batch.column(c) for c in batch.schema.names}
+        data, at = text_bytes(column["words"].cast(pa.large_binary()))
+        words, begins = data.view("<u4"), at // 4
+        if not len(words):
+            continue
+        size = np.diff(begins)
+
+        def places(name: str, field: str | None = None) -> np.ndarray:
+            lists = column[name]
+            values = lists.flatten() if field is None else lists.flatten().field(field)
+            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            return values.to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(begins[:-1], counts)
+
+        start = open_paragraphs(np.repeat(size, size), np.repeat(begins[:-1], size), places("spots"),
+                                places("known", "start"), places("known", "end"))
+        text = np.searchsorted(begins, start, "right") - 1
+        none = np.zeros(len(start), np.int64)
+        for form in range(1 + 2 * (LEAST_WORDS // GAP)):
+            part, less = divmod(form - 1, 2)
+            made = (outlines(words, start, none, none, LEAST_WORDS) if not form else
+                    outlines(words, start, none + part * GAP, none + GAP - less, LEAST_WORDS - GAP))
+            yield pa.RecordBatch.from_arrays([
+                column["doc"].take(pa.array(text)), pa.array((start - begins[text]).astype(np.int32)),
+                pa.array(np.full(len(start), form, np.int32)), pa.array(made.view(np.int64))], names=["doc", "at", "form", "outline"])
+
+
+def _narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outlines of the given paragraphs that leave out one word of their part, or none."""
+    for batch in batches:
+        column = {c: batch.column(c) for c in batch.schema.names}
+        data, at = text_bytes(column["words"].cast(pa.large_binary()))
+        words, begins = data.view("<u4"), at // 4
+        counts = column["forms"].value_lengths().to_numpy()
+        forms = column["forms"].flatten()
+        text = np.repeat(np.arange(len(counts)), counts)
+        start, form = (forms.field(c).to_numpy().astype(np.int64) for c in ("at", "form"))
+        start = start + begins[text]
+        part, less = np.divmod(form - 1, 2)
+        whole, shorter, cut = (np.flatnonzero(x) for x in (form == 0, (form > 0) & (less == 1), (form > 0) & (less == 0)))
+        gap = (part[cut][:, None] * GAP + np.arange(GAP)).ravel()
+        cut = np.repeat(cut, GAP)
+        inside = (gap >= 2) & (gap < LEAST_WORDS - 2)  # a passage ends with two common words at least
+        gap, cut = gap[inside], cut[inside]
+        zero = np.zeros(len(start), np.int64)
+        for rows, made in (
+                (whole, outlines(words, start[whole], zero[whole], zero[whole], LEAST_WORDS)),
+                (shorter, outlines(words, start[shorter], zero[shorter], zero[shorter], LEAST_WORDS - 1)),
+                (cut, outlines(words, start[cut], gap, zero[cut] + 1, LEAST_WORDS - 1))):
+            yield pa.RecordBatch.from_arrays([column["doc"].take(pa.array(text[rows])), column["rank"].take(pa.array(text[rows])),
+                                              pa.array(made.view(np.int64))], names=["doc", "rank", "outline"])
+
+
 def _candidates(hits: DataFrame) -> DataFrame:
-    """Pairs of texts that agree in a band, with the way to place them side by side.
+    """Texts of a band to compare: each with the band's first and last text, and with one at random.
 
-    Every text of a key is compared with the key's first text, and with the first ones in two
-    random orders: where the first text only quotes a part, the others still meet.
+    These are all pairs of up to three texts.
     """
-    orders = [F.col("rank"), *(F.xxhash64("doc", F.lit(i)) for i in range(CENTRES))]
-    centres = hits.groupBy("key").agg(
-        *(F.min_by(c, o).alias(f"{c}{i}") for i, o in enumerate(orders) for c in ("doc", "rank", "place")))
-    chosen = F.array_distinct(F.array(*(F.struct(*(F.col(f"{c}{i}").alias(f"other_{c}") for c in ("doc", "rank", "place")))
-                                        for i in range(len(orders)))))
-    met = hits.join(centres.select("key", chosen.alias("centres")), "key").select("key", "doc", "rank", "place", F.inline("centres"))
+    place = F.struct("rank", "place", "doc")
+    centres = hits.groupBy("key").agg(F.array_distinct(F.array(
+        F.min(place), F.max(place), F.min_by(place, F.xxhash64("doc", "place")))).alias("centres"))
+    return _placed(hits.join(centres, "key").select("key", "doc", "rank", "place", F.inline("centres").alias(
+        "other_rank", "other_place", "other_doc")))
+
+
+def _placed(met: DataFrame) -> DataFrame:
+    """Pairs of texts that agree in a band, with the way to place them side by side."""
     later = F.col("rank") > F.col("other_rank")
     return (met.where("rank != other_rank").select(
         F.when(later, F.col("doc")).otherwise(F.col("other_doc")).alias("doc"),
@@ -244,11 +334,46 @@ def _candidates(hits: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("begin"), F.max("place").alias("end"), F.min("key").alias("low"), F.max("key").alias("high")))
 
 
+def _other_candidates(hits: DataFrame, words: DataFrame, known: DataFrame) -> DataFrame:
+    """Further texts to compare where a band has more than ``CENTRES``.
+
+    Every paragraph there that is not in a ``known`` range is looked up among the others, first
+    without any ten words, and if another text has the rest, without any single word.  Texts
+    that share such an outline have the paragraph in common, so that the first of them is enough.
+    """
+    crowded = hits.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CENTRES).select("key")
+    spots = hits.join(crowded, "key").groupBy("doc", "rank").agg(F.collect_set("place").alias("spots"))
+    ranges = known.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("known"))
+    outlined = store(spots.join(ranges, "doc", "left").join(words, "doc").select("doc", "words", "spots", "known")
+                     .mapInArrow(_outlined, "doc long, at int, form int, outline long"))
+    shared = outlined.groupBy("outline").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("outline")
+    forms = outlined.join(shared, "outline").groupBy("doc").agg(F.collect_list(F.struct("at", "form")).alias("forms"))
+    narrow = store(forms.join(spots.select("doc", "rank"), "doc").join(words, "doc").select("doc", "rank", "words", "forms")
+                   .mapInArrow(_narrowed, "doc long, rank long, outline long").distinct())
+    firsts = narrow.groupBy("outline").agg(F.min(F.struct("rank", "doc")).alias("top"), F.count("*").alias("n")).where("n > 1")
+    pairs = (narrow.join(firsts, "outline").where("rank != top.rank")
+             .select("doc", F.col("top.doc").alias("other_doc")).distinct())
+    others = hits.select("key", F.col("doc").alias("other_doc"), F.col("rank").alias("other_rank"), F.col("place").alias("other_place"))
+    return _placed(pairs.join(hits, "doc").join(others, ["other_doc", "key"]))
+
+
 def _words(column: str, begin: str, end: str) -> F.Column:
     """The 32-bit hashes of a range of words."""
     return F.expr(f"substring({column}, 4 * {begin} + 1, 4 * ({end} - {begin}))")
 
 
+def _shared(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The ranges of ``doc`` that ``first_doc`` has too, for all candidates."""
+    pieces = (pairs.withColumn("begin", F.greatest(F.col("begin") - REACH, F.lit(0))).withColumn("end", F.col("end") + REACH)
+              .join(words, "doc").withColumn("piece", _words("words", "begin", "end")).drop("words")
+              .withColumn("partner_begin", F.greatest(F.expr("begin - shift - 1"), F.lit(0)))
+              .withColumn("partner_end", F.expr("greatest(end - shift + 1, partner_begin)"))
+              .withColumnsRenamed({"doc": "later", "first_doc": "doc"}).join(words, "doc")
+              .withColumn("partner", _words("words", "partner_begin", "partner_end")).drop("words")
+              .withColumnsRenamed({"doc": "first_doc", "later": "doc"}))
+    return pieces.mapInArrow(_verify, "doc long, first_doc long, start int, end int, low long, high long")
+
+
 def repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``df`` that repeat an earlier one, one row each.
 
@@ -274,21 +399,14 @@ def repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         F.col("mark.keys").alias("key"), "doc", F.col("mark.places").alias("place"))
     common = marks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     hits = store(marks.join(common, "key").join(firsts.select("doc", "rank"), "doc"))
-    pairs = store(_candidates(hits))
     words = rows.select("doc", "words")
-    pieces = (pairs.withColumn("begin", F.greatest(F.col("begin") - REACH, F.lit(0))).withColumn("end", F.col("end") + REACH)
-              .join(words, "doc").withColumn("piece", _words("words", "begin", "end")).drop("words")
-              .withColumn("partner_begin", F.greatest(F.expr("begin - shift - 1"), F.lit(0)))
-              .withColumn("partner_end", F.expr("greatest(end - shift + 1, partner_begin)"))
-              .withColumnsRenamed({"doc": "later", "first_doc": "doc"}).join(words, "doc")
-              .withColumn("partner", _words("words", "partner_begin", "partner_end")).drop("words")
-              .withColumnsRenamed({"doc": "first_doc", "later": "doc"}))
-    shared = pieces.mapInArrow(_verify, "doc long, first_doc long, start int, end int, low long, high long")
     inner = rows.join(firsts.select("doc"), "doc", "left_semi").select("doc", F.col("doc").alias("first_doc"), F.inline("inner"))
+    known = store(_shared(store(_candidates(hits)), words).union(inner))
+    others = _shared(store(_other_candidates(hits, words, known)), words)
     copies = (rows.where("low is not null").select("doc", "text_key", "row_key", "length", "low", "high")
               .join(firsts.select("text_key", F.col("doc").alias("first_doc"), F.col("row_key").alias("first_key")), "text_key")
               .where("row_key != first_key").select("doc", "first_doc", F.lit(0).alias("start"), F.col("length").alias("end"), "low", "high"))
-    found = store(shared.union(inner).union(copies).join(firsts.select(F.col("doc").alias("first_doc"), "rank"), "first_doc")
+    found = store(known.union(others).union(copies).join(firsts.select(F.col("doc").alias("first_doc"), "rank"), "first_doc")
                   .groupBy("doc", "start", "end").agg(F.min("rank").alias("rank"), F.min("low").alias("low"), F.max("high").alias("high")))
     # ranges found beside several texts are one passage if they overlap
     along = Window.partitionBy("doc").orderBy("start", "end")

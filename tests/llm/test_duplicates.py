@@ -162,6 +162,23 @@ def test_texts_that_quote_parts_do_not_hide_a_common_passage(spark):
     assert spans(spark, texts) == {(3, 2, 40, 100)}
 
 
+def test_a_passage_is_found_among_many_texts_that_quote_a_part_of_it(spark):
+    quote = prose(31, 40).split()
+    texts = [f"{prose(7000 + k, 30)} {' '.join(quote)} {prose(8000 + k, 30)}" for k in range(150)]
+    want = set()
+    for k in range(12):  # pairs that go on alike after the quote: as it is, or with a word changed, added or left out
+        rest = prose(9000 + k, 25).split()
+        other = [rest, [*rest[:4], "edited", *rest[5:]], [*rest[:4], "edited", *rest[4:]], [*rest[:4], *rest[5:]]][k % 4]
+        for words in (rest, other):
+            texts.insert(20 + 9 * k, " ".join([prose(9100 + len(texts), 30), *quote, *words, prose(9500 + len(texts), 30)]))
+    for i, text in enumerate(texts):
+        for k in range(12):
+            if " ".join(prose(9000 + k, 25).split()[-15:]) in text:
+                want.add((k, i))
+    later = {max(i for k, i in want if k == n) for n in range(12)}
+    assert len(want) == 24 and {doc for doc, *_ in spans(spark, texts)} == later
+
+
 def test_a_passage_with_an_inserted_word_is_one_passage(spark):
     words = prose(11, 80).split()
     texts = [f"{prose(12, 40)} {' '.join(words)} {prose(13, 40)}",

@@ -86,11 +86,15 @@ class PieceReader:
 
     def learn_stretches(self, new: set[str]) -> None:
         """A stretch that starts with two white-space characters, or is a lone
-        space, may belong to a longer run of white space: it gets no value."""
-        parts = {s: PIECES.findall(s) for s in new if s[:1] != " " or len(s) > 1 and not s[1].isspace()}
-        self.learn_pieces({p for ps in parts.values() for p in ps})
+        space, may belong to a longer run of white space: it gets no value.  Letters
+        alone, with or without a space before them, are one piece."""
+        words = {s for s in new if s[1:].isalpha() and (s[0] == " " or s[0].isalpha())}
+        rest = new - words
+        parts = {s: PIECES.findall(s) for s in rest if s[:1] != " " or len(s) > 1 and not s[1].isspace()}
+        self.learn_pieces(words.union(*parts.values()))
         known, join = self.pieces, self.join
-        for s in new:
+        self.stretches.update((s, known[s]) for s in words)
+        for s in rest:
             self.stretches[s] = join([known[p] for p in parts[s]]) if s in parts else None
 
     def learn_pieces(self, wanted: set[str]) -> None:

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tagtrends.llm import bpe
 from tagtrends.llm.queries import tokenizer_path
-from tagtrends.llm.token_counts import count_tokens
+from tagtrends.llm.token_counts import LONG_PIECE, count_after_merges, count_tokens, piece_counter
+from tagtrends.llm.tokenizer_files import read_tokenizer
 
 from .rows import SCHEMA, documents, odd_documents, prose
 
@@ -40,6 +41,16 @@ def test_counts_and_ids_match_the_library(spark, texts):
         assert (counted[r.doc_id].n_tokens, counted[r.doc_id].n_bytes) == (len(ids), len(text.encode()))
 
 
+def test_pieces_merged_together_count_as_one_by_one():
+    tokenizer, r = read_tokenizer(tokenizer_path()), random.Random(5)
+    start = [tokenizer.tokens[bytes([b])] for b in range(256)]
+    pieces = {bytes(r.choice(letters) for _ in range(r.randrange(1, LONG_PIECE + 4)))
+              for letters in (b"a", b"ab", b" etaoinshr", bytes(range(256))) for _ in range(500)}
+    together = piece_counter(tokenizer).encode(pieces)
+    assert together == {p: count_after_merges([start[b] for b in p], tokenizer.merges) for p in pieces}
+    assert piece_counter(tokenizer).encode([]) == {}
+
+
 def test_odd_rows_and_clashing_names(spark):
     docs = odd_documents(spark).withColumn("N_Tokens", F.lit("old")).withColumn("token_ids", F.lit(1))
     assert count_tokens(docs, tokenizer_path()).count() == bpe.encode(docs, tokenizer_path()).count() == docs.count()

@@ -251,45 +251,79 @@ def open_paragraphs(length: np.ndarray, first: np.ndarray, spots: np.ndarray, be
     return np.flatnonzero(near & ~within(begin, end - LEAST_WORDS))
 
 
-def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Outlines of all open paragraphs: whole ones, and those without a part of ``GAP`` words.
+def _word_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit word hashes of all rows in one array, and the n + 1 offsets that part them."""
+    data, at = text_bytes(column.cast(pa.large_binary()))
+    return data.view("<u4"), at // 4
 
-    An inserted word makes a part longer than its partner's, so each part is also left out with a word less.
-    ``form`` is 0 for whole paragraphs, or tells the part and what is left out.
-    """
+
+def _list_places(lists: pa.Array, begins: np.ndarray, field: str | None = None) -> np.ndarray:
+    """Places within each row's words as places within the words of all rows."""
+    values = lists.flatten() if field is None else lists.flatten().field(field)
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return values.to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(begins[:-1], counts)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of open paragraphs; those that begin one word after the other make one stretch."""
     for batch in batches:
         column = {c: batch.column(c) for c in batch.schema.names}
-        data, at = text_bytes(column["words"].cast(pa.large_binary()))
-        words, begins = data.view("<u4"), at // 4
+        words, begins = _word_lists(column["words"])
         if not len(words):
             continue
         size = np.diff(begins)
+        start = open_paragraphs(np.repeat(size, size), np.repeat(begins[:-1], size), _list_places(column["spots"], begins),
+                                _list_places(column["known"], begins, "start"), _list_places(column["known"], begins, "end"))
+        first = start[np.diff(start, prepend=-2) > 1]
+        end = start[np.diff(start, append=len(words) + 1) > 1] + LEAST_WORDS
+        text = np.searchsorted(begins, first, "right") - 1
+        yield pa.RecordBatch.from_arrays([
+            column["doc"].take(pa.array(text)), column["rank"].take(pa.array(text)), pa.array((first - begins[text]).astype(np.int32)),
+            pa.array([words[i:j].tobytes() for i, j in zip(first, end)], pa.binary())], names=["doc", "rank", "begin", "words"])
+
 
-        def places(name: str, field: str | None = None) -> np.ndarray:
-            lists = column[name]
-            values = lists.flatten() if field is None else lists.flatten().field(field)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            return values.to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(begins[:-1], counts)
+def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of every half paragraph, that is ``BAND_WORDS`` words in a row."""
+    for batch in batches:
+        words, begins = _word_lists(batch.column("words"))
+        row = np.repeat(np.arange(len(batch)), np.diff(begins))
+        at = np.flatnonzero(np.arange(len(words)) + BAND_WORDS <= begins[row + 1])
+        none, row = np.zeros(len(at), np.int64), row[at]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc").take(pa.array(row)), batch.column("begin").take(pa.array(row)), pa.array((at - begins[row]).astype(np.int32)),
+            pa.array(outlines(words, at, none, none, BAND_WORDS).view(np.int64))], names=["doc", "begin", "at", "half"])
 
-        start = open_paragraphs(np.repeat(size, size), np.repeat(begins[:-1], size), places("spots"),
-                                places("known", "start"), places("known", "end"))
-        text = np.searchsorted(begins, start, "right") - 1
-        none = np.zeros(len(start), np.int64)
+
+def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outlines of the paragraphs with a half in ``halves``: whole ones, and those without a part of ``GAP`` words.
+
+    An inserted word makes a part longer than its partner's, so each part is also left out with a word less.
+    ``form`` is 0 for whole paragraphs, or tells the part and what is left out.
+    """
+    for batch in batches:
+        column = {c: batch.column(c) for c in batch.schema.names}
+        words, begins = _word_lists(column["words"])
+        half = np.zeros(len(words), bool)
+        half[_list_places(column["halves"], begins)] = True
+        row = np.repeat(np.arange(len(batch)), np.diff(begins))
+        start = np.flatnonzero(np.arange(len(words)) + LEAST_WORDS <= begins[row + 1])
+        # the last half begins a word earlier beside a text that has a word more before it
+        start = start[half[start] | half[start + LEAST_WORDS - BAND_WORDS - 1] | half[start + LEAST_WORDS - BAND_WORDS]]
+        row, none = row[start], np.zeros(len(start), np.int64)
         for form in range(1 + 2 * (LEAST_WORDS // GAP)):
             part, less = divmod(form - 1, 2)
             made = (outlines(words, start, none, none, LEAST_WORDS) if not form else
                     outlines(words, start, none + part * GAP, none + GAP - less, LEAST_WORDS - GAP))
             yield pa.RecordBatch.from_arrays([
-                column["doc"].take(pa.array(text)), pa.array((start - begins[text]).astype(np.int32)),
-                pa.array(np.full(len(start), form, np.int32)), pa.array(made.view(np.int64))], names=["doc", "at", "form", "outline"])
+                column["doc"].take(pa.array(row)), column["begin"].take(pa.array(row)), pa.array((start - begins[row]).astype(np.int32)),
+                pa.array(np.full(len(start), form, np.int32)), pa.array(made.view(np.int64))], names=["doc", "begin", "at", "form", "outline"])
 
 
 def _narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Outlines of the given paragraphs that leave out one word of their part, or none."""
     for batch in batches:
         column = {c: batch.column(c) for c in batch.schema.names}
-        data, at = text_bytes(column["words"].cast(pa.large_binary()))
-        words, begins = data.view("<u4"), at // 4
+        words, begins = _word_lists(column["words"])
         counts = column["forms"].value_lengths().to_numpy()
         forms = column["forms"].flatten()
         text = np.repeat(np.arange(len(counts)), counts)
@@ -334,21 +368,31 @@ def _placed(met: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("begin"), F.max("place").alias("end"), F.min("key").alias("low"), F.max("key").alias("high")))
 
 
+def _in_several(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of ``column`` more than one text has."""
+    several = rows.groupBy(column).agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select(column)
+    return rows.join(several, column)
+
+
 def _other_candidates(hits: DataFrame, words: DataFrame, known: DataFrame) -> DataFrame:
     """Further texts to compare where a band has more than ``CENTRES``.
 
-    Every paragraph there that is not in a ``known`` range is looked up among the others, first
-    without any ten words, and if another text has the rest, without any single word.  Texts
-    that share such an outline have the paragraph in common, so that the first of them is enough.
+    Every paragraph there that is not in a ``known`` range is looked up among the others.  One edit
+    leaves a half as it is, so that only paragraphs with a half that another text has are looked up without
+    any ten words, and if another text has the rest, without any single word.  Texts that share
+    such an outline have the paragraph in common, so that the first of them is enough.
     """
     crowded = hits.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CENTRES).select("key")
     spots = hits.join(crowded, "key").groupBy("doc", "rank").agg(F.collect_set("place").alias("spots"))
     ranges = known.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("known"))
-    outlined = store(spots.join(ranges, "doc", "left").join(words, "doc").select("doc", "words", "spots", "known")
-                     .mapInArrow(_outlined, "doc long, at int, form int, outline long"))
-    shared = outlined.groupBy("outline").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("outline")
-    forms = outlined.join(shared, "outline").groupBy("doc").agg(F.collect_list(F.struct("at", "form")).alias("forms"))
-    narrow = store(forms.join(spots.select("doc", "rank"), "doc").join(words, "doc").select("doc", "rank", "words", "forms")
+    stretches = store(spots.join(ranges, "doc", "left").join(words, "doc").select("doc", "rank", "words", "spots", "known")
+                      .mapInArrow(_stretches, "doc long, rank long, begin int, words binary"))
+    halves = store(_in_several(stretches.select("doc", "begin", "words").mapInArrow(_halves, "doc long, begin int, at int, half long"), "half")
+                   .groupBy("doc", "begin").agg(F.collect_list("at").alias("halves")))
+    outlined = store(stretches.join(halves, ["doc", "begin"]).select("doc", "begin", "words", "halves")
+                     .mapInArrow(_outlined, "doc long, begin int, at int, form int, outline long"))
+    forms = _in_several(outlined, "outline").groupBy("doc", "begin").agg(F.collect_list(F.struct("at", "form")).alias("forms"))
+    narrow = store(stretches.join(forms, ["doc", "begin"]).select("doc", "rank", "words", "forms")
                    .mapInArrow(_narrowed, "doc long, rank long, outline long").distinct())
     firsts = narrow.groupBy("outline").agg(F.min(F.struct("rank", "doc")).alias("top"), F.count("*").alias("n")).where("n > 1")
     pairs = (narrow.join(firsts, "outline").where("rank != top.rank")

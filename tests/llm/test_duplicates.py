@@ -179,6 +179,14 @@ def test_a_passage_is_found_among_many_texts_that_quote_a_part_of_it(spark):
     assert len(want) == 24 and {doc for doc, *_ in spans(spark, texts)} == later
 
 
+def test_texts_that_share_less_than_half_a_paragraph_are_not_looked_up_word_by_word(spark, monkeypatch):
+    stored, store = [], passages.store
+    monkeypatch.setattr(passages, "store", lambda df: stored.append(store(df)) or stored[-1])
+    assert spans(spark, [f"{prose(7000 + k, 40)} {prose(31, 22)} {prose(8000 + k, 40)}" for k in range(20)]) == set()
+    assert any("rank" in t.columns and "words" in t.columns and t.count() >= 20 for t in stored)
+    assert [t.count() for t in stored if "outline" in t.columns] == [0, 0]
+
+
 def test_a_passage_with_an_inserted_word_is_one_passage(spark):
     words = prose(11, 80).split()
     texts = [f"{prose(12, 40)} {' '.join(words)} {prose(13, 40)}",

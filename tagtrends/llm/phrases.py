@@ -31,7 +31,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 MOST_PHRASES = 2_000
 CHUNK_WORDS = 32        # on average
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18   # working arrays of this size stay in the processor's cache
+MERGED_CODES = 1 << 21  # codes of phrases that a task adds up at a time
 MOST_BLOCK_BITS = 18    # 16 MB; more phrases only let more rare ones through to the count
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BORDER = ord("\n")
@@ -110,9 +111,9 @@ def phrase_codes(hashes: np.ndarray, group: np.ndarray, length: int) -> np.ndarr
 def listed(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """False only for codes that the filter was not built from."""
     block = codes >> np.uint64(64 - int(len(table)).bit_length() + 1) if len(table) > 1 else np.zeros(len(codes), np.int64)
-    rows, hit = table[block.astype(np.int64)], np.ones(len(codes), bool)
+    at, flat, hit = block.astype(np.int64) * 8, table.ravel(), np.ones(len(codes), bool)
     for i in range(8):
-        hit &= rows[:, i] >> (codes >> np.uint64(6 * i) & np.uint64(63)) & np.uint64(1) == 1
+        hit &= (flat[at + i] >> (codes >> np.uint64(6 * i) & np.uint64(63)) & np.uint64(1)).astype(bool)
     return hit
 
 
@@ -148,6 +149,16 @@ class Chunks:
         return np.flatnonzero(self.own[:n] & (self.chunk[:n] == self.chunk[length - 1:]) & (self.border[:n] == self.border[length - 1:]))
 
 
+def added_up(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Each code once, with the sum of its numbers ``n`` and its least ``id``."""
+    codes, times, ids = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+    return pa.RecordBatch.from_arrays([pa.array(codes[new].view(np.int64)), pa.array(np.add.reduceat(times[order], new)),
+                                       pa.array(np.minimum.reduceat(ids[order], new))], names=["code", "n", "id"])
+
+
 def count(dictionary: DataFrame, length: int, parts: np.ndarray | None) -> DataFrame:
     """Occurrences ``n`` of the phrases of so many words by their codes, and the ``id`` of a chunk with each.
 
@@ -156,21 +167,22 @@ def count(dictionary: DataFrame, length: int, parts: np.ndarray | None) -> DataF
     shared = dictionary.sparkSession.sparkContext.broadcast(parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for part, texts in slices(batch, "chunk", SLICE_BYTES):
                 rows = Chunks(part, texts)
-                codes, at = rows.codes(length), rows.places(length)
+                at = rows.places(length)
                 if length > 1:
-                    shorter = rows.codes(length - 1)
-                    at = at[listed(shorter[at], shared.value)]
-                    at = at[listed(shorter[at + 1], shared.value)]
-                if not len(at):
-                    continue
-                at = at[np.argsort(codes[at], kind="stable")]
-                new = np.flatnonzero(np.concatenate(([True], codes[at[1:]] != codes[at[:-1]])))
-                times, ids = (part.column(i).to_numpy()[rows.chunk[at]] for i in (3, 4))
-                yield pa.RecordBatch.from_arrays([pa.array(codes[at[new]].view(np.int64)), pa.array(np.add.reduceat(times, new)),
-                                                  pa.array(ids[new])], names=["code", "n", "id"])
+                    known = listed(rows.codes(length - 1), shared.value)
+                    at = at[known[at] & known[at + 1]]
+                if len(at):
+                    found.append((rows.codes(length)[at], *(part.column(i).to_numpy()[rows.chunk[at]] for i in (3, 4))))
+                    size += len(at)
+                if size >= MERGED_CODES:
+                    yield added_up(found)
+                    found, size = [], 0
+        if found:
+            yield added_up(found)
 
     return dictionary.mapInArrow(run, "code long, n long, id long").groupBy("code").agg(F.sum("n").alias("n"), F.min("id").alias("id"))
 
@@ -178,6 +190,7 @@ def count(dictionary: DataFrame, length: int, parts: np.ndarray | None) -> DataF
 def with_words(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The counted phrases with their ``group`` and words, each read from the one chunk that ``id`` names."""
     shared = dictionary.sparkSession.sparkContext.broadcast(build_filter(counts.select(F.col("code").bitwiseXOR(F.col("id")).alias("code"))))
+    named = dictionary.join(store(counts.select("id").distinct()), "id", "left_semi").select(dictionary.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +203,7 @@ def with_words(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
                         pa.array(codes[at].view(np.int64)), pa.array(ids[rows.chunk[at]]), part.column(0).take(pa.array(rows.chunk[at])),
                         cut_out(rows.data, rows.words.start[at], rows.words.end[at + length - 1])], names=["code", "id", "group", "phrase"])
 
-    return counts.join(dictionary.mapInArrow(run, "code long, id long, group string, phrase string"), ["code", "id"]).distinct()
+    return counts.join(named.mapInArrow(run, "code long, id long, group string, phrase string"), ["code", "id"]).distinct()
 
 
 def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",

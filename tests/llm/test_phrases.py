@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tagtrends.llm import phrases, queries
@@ -55,3 +56,9 @@ def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(odd_documents(spark)).count() == 0
     assert phrases.collocations(documents(spark, ["a b"]), least_count=1).first().phrase == "a b"
+
+
+def test_codes_of_several_slices_are_added_up_before_they_are_sent():
+    slices = [([7, 5, 7], [1, 2, 3], [9, 8, 4]), ([5, 6], [10, 20], [3, 2])]
+    batch = phrases.added_up([(np.array(c, np.uint64), np.array(n), np.array(i)) for c, n, i in slices])
+    assert batch.to_pydict() == {"code": [5, 6, 7], "n": [12, 20, 4], "id": [3, 2, 4]}
